@@ -42,6 +42,11 @@ def iso_with_zone(ts: Column, zone: str) -> Column:
     return F.concat(F.date_format(ts, ISO_PATTERN), offset_text(utc_offset_seconds(ts, zone)))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a TIMESTAMP, exact whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def utc_month(ts: Column) -> Column:
-    """A TIMESTAMP as its UTC month 'yyyy-MM', whatever the session time zone."""
-    return F.date_format(F.convert_timezone(F.lit("UTC"), ts), "yyyy-MM")
+    """A TIMESTAMP as its UTC month 'yyyy-MM'."""
+    return F.date_format(utc_date(ts), "yyyy-MM")

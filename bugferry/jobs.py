@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from bugferry import workspace
-from bugferry.operators import audit, bugs, comments, render, snapshot
+from bugferry.operators import audit, boards, bugs, commits, comments, render, snapshot
 from bugferry.options import DEFAULT
 from bugferry.plans import table_migration as tm
 from bugferry.sinks import attachment_files, jsonlines
@@ -170,3 +170,91 @@ def extract_source_ids(spark: SparkSession, base: str) -> DataFrame:
 
 def page_slice(spark: SparkSession, base: str) -> DataFrame:
     return snapshot.page_slice(_t(spark, base).issues)
+
+
+# ---- scans -----------------------------------------------------------------------------
+
+
+def _with_quarantine(spark: SparkSession, job: str, pair) -> DataFrame:
+    """Write a scan's quarantine under a new run folder and return its rows."""
+    good, bad = pair
+    bad.write.mode("errorifexists").parquet(os.path.join(workspace.run_dir(spark, job), "quarantine"))
+    return good
+
+
+def scan_bugs(spark: SparkSession, base: str) -> DataFrame:
+    return _with_quarantine(spark, "scan_bugs", scans.scan_bugs(_t(spark, base).bugs))
+
+
+def scan_comments(spark: SparkSession, base: str) -> DataFrame:
+    return _with_quarantine(spark, "scan_comments", scans.scan_comments(_t(spark, base).longdescs))
+
+
+def scan_attachments(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return scans.scan_attachments(t.attachments, t.attach_data)
+
+
+def scan_dimensions(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return _with_quarantine(
+        spark, "scan_dimensions", scans.scan_dimensions(t.profiles, t.components, t.duplicates)
+    )
+
+
+def scan_xml_export(spark: SparkSession, base: str) -> DataFrame:
+    return _with_quarantine(spark, "scan_xml_export", scans.scan_xml_export(_t(spark, base).xml_bugs))
+
+
+def scan_board_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return scans.scan_board_snapshot(t.board_columns, t.cards)
+
+
+def scan_commits(spark: SparkSession, base: str) -> DataFrame:
+    return scans.scan_commits(_t(spark, base).commits)
+
+
+# ---- boards and commits ------------------------------------------------------------------
+
+
+def resolve_board_column(spark: SparkSession, base: str) -> DataFrame:
+    return boards.resolve_board_column(_t(spark, base).board_columns)
+
+
+def card_issue_refs(spark: SparkSession, base: str) -> DataFrame:
+    return boards.card_issue_refs(_t(spark, base).cards)
+
+
+def card_index(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return boards.card_index(t.board_columns, t.cards)
+
+
+def issues_missing_cards(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return boards.issues_missing_cards(t.issues, t.board_columns, t.cards)
+
+
+def join_cards_to_issues(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return boards.join_cards_to_issues(t.cards, t.board_columns, t.issues)
+
+
+def match_commit_mentions(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return commits.match_commit_mentions(t.issues, t.commits)
+
+
+def find_fix_commits(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return commits.find_fix_commits(t.issues, t.board_columns, t.cards, t.commits)
+
+
+def fixed_but_open_issues(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return commits.fixed_but_open_issues(t.issues, t.commits)
+
+
+def approx_distinct_mentions(spark: SparkSession, base: str) -> DataFrame:
+    return commits.approx_distinct_mentions(_t(spark, base).commits)
