@@ -10,9 +10,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from bugferry import workspace
-from bugferry.operators import audit, boards, bugs, commits, comments, render, snapshot
+from bugferry.operators import audit, boards, bugs, commits, comments, graph, render, snapshot
+from bugferry.operators import xml_export as xe
 from bugferry.options import DEFAULT
+from bugferry.plans import board_run, xml_run
 from bugferry.plans import table_migration as tm
+from bugferry.plans import xml_migration as xm
 from bugferry.sinks import attachment_files, jsonlines
 from bugferry.sources import scans
 from bugferry.sources.tables import Tables
@@ -258,3 +261,144 @@ def fixed_but_open_issues(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_distinct_mentions(spark: SparkSession, base: str) -> DataFrame:
     return commits.approx_distinct_mentions(_t(spark, base).commits)
+
+
+# ---- XML export --------------------------------------------------------------------------
+
+
+def drop_ignored_fields(spark: SparkSession, base: str) -> DataFrame:
+    return xe.drop_ignored_fields(_t(spark, base).xml_bugs)
+
+
+def validate_required_fields(spark: SparkSession, base: str) -> DataFrame:
+    rejects = xe.validate_required_fields(_t(spark, base).xml_bugs)
+    path = os.path.join(workspace.run_dir(spark, "validate_required_fields"), "rejects")
+    rejects.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def match_xml_attachments(spark: SparkSession, base: str) -> DataFrame:
+    return xe.match_xml_attachments(_t(spark, base).xml_bugs)
+
+
+def map_values(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return xe.map_values(t.xml_bugs, t.components)
+
+
+def map_labels(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return xe.map_labels(t.xml_bugs, t.components)
+
+
+def unmapped_values_report(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return xe.unmapped_values_report(t.xml_bugs, t.components)
+
+
+def unconverted_fields_report(spark: SparkSession, base: str) -> DataFrame:
+    return xe.unconverted_fields_report(_t(spark, base).xml_bugs)
+
+
+def map_identities(spark: SparkSession, base: str) -> DataFrame:
+    return xe.map_identities(_t(spark, base).xml_bugs)
+
+
+def render_relations(spark: SparkSession, base: str) -> DataFrame:
+    return xe.render_relations(_t(spark, base).xml_bugs)
+
+
+def rewrite_bug_references(spark: SparkSession, base: str) -> DataFrame:
+    return xe.rewrite_bug_references(_t(spark, base).xml_bugs)
+
+
+def render_xml_comments(spark: SparkSession, base: str) -> DataFrame:
+    return xe.render_xml_comments(_t(spark, base).xml_bugs)
+
+
+def render_xml_bodies(spark: SparkSession, base: str) -> DataFrame:
+    return xe.render_xml_bodies(_t(spark, base).xml_bugs)
+
+
+def assign_issue_numbers(spark: SparkSession, base: str) -> DataFrame:
+    path = os.path.join(workspace.run_dir(spark, "assign_issue_numbers"), "numbers")
+    return xe.saved_issue_numbers(spark, _t(spark, base).xml_bugs, path)
+
+
+def first_id_gap(spark: SparkSession, base: str) -> DataFrame:
+    return xe.first_id_gap(_t(spark, base).xml_bugs)
+
+
+def distinct_field_values(spark: SparkSession, base: str) -> DataFrame:
+    return xe.distinct_field_values(_t(spark, base).xml_bugs)
+
+
+def dependency_closure(spark: SparkSession, base: str) -> DataFrame:
+    return graph.dependency_closure(_t(spark, base).xml_bugs)
+
+
+def duplicate_chain_roots(spark: SparkSession, base: str) -> DataFrame:
+    return graph.duplicate_chain_roots(_t(spark, base).duplicates)
+
+
+# ---- XML migration and reconciliation ------------------------------------------------------
+
+
+def _numbers(spark: SparkSession, t: Tables, job: str) -> DataFrame:
+    path = os.path.join(workspace.run_dir(spark, job), "numbers")
+    return xe.saved_issue_numbers(spark, t.xml_bugs, path)
+
+
+def plan_issue_sync(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return xm.plan_issue_sync(t.xml_bugs, t.issues, _numbers(spark, t, "plan_issue_sync"))
+
+
+def renumber_postponed(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return xm.renumber_postponed(t.xml_bugs, t.issues, _numbers(spark, t, "renumber_postponed"))
+
+
+def migrate_xml(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    out = workspace.run_dir(spark, "migrate_xml")
+    return xml_run.run_xml_migration(spark, t, out)
+
+
+def write_action_outbox(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    out = workspace.run_dir(spark, "write_action_outbox")
+    return xml_run.write_outbox(spark, t, out)
+
+
+def migration_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return xm.migration_reconciliation(t.bugs, t.issues)
+
+
+def check_assigned_numbers(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    records = xm.issue_records(t.xml_bugs, t.issues, t.components, _numbers(spark, t, "check_assigned_numbers"))
+    return xm.check_assigned_numbers(records, t.issues)
+
+
+# ---- boards: backfill, audit log, summary --------------------------------------------------
+
+
+def backfill_board(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    out = workspace.run_dir(spark, "backfill_board")
+    return board_run.run_backfill(spark, t, out, run_id="backfill")
+
+
+def append_audit_log(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    log = os.path.join(workspace.run_dir(spark, "append_audit_log"), "audit_log")
+    board_run.append_audit_log(spark, t.issues, t.board_columns, t.cards, log, "earlier-run")
+    board_run.append_audit_log(spark, t.issues, t.board_columns, t.cards, log, "board-run")
+    return board_run.read_audit_log(spark, log, "board-run")
+
+
+def run_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return board_run.run_summary(t, _numbers(spark, t, "run_summary"))
