@@ -18,7 +18,8 @@ from bugferry.plans import table_migration as tm
 from bugferry.plans import xml_migration as xm
 from bugferry.sinks import attachment_files, jsonlines
 from bugferry.sources import scans
-from bugferry.sources.tables import Tables
+from bugferry.sources.tables import Tables, table_path
+from bugferry.streaming import jobs as streams
 
 
 def _t(spark: SparkSession, base: str) -> Tables:
@@ -402,3 +403,34 @@ def append_audit_log(spark: SparkSession, base: str) -> DataFrame:
 def run_summary(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return board_run.run_summary(t, _numbers(spark, t, "run_summary"))
+
+
+# ---- streams and the kept issue table ------------------------------------------------------
+
+
+def stream_fix_commits(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    run = workspace.run_dir(spark, "stream_fix_commits")
+    return streams.stream_fix_commits(
+        spark,
+        table_path(base, "commits"),
+        t.issues,
+        t.board_columns,
+        t.cards,
+        os.path.join(run, "fix_commits"),
+        os.path.join(run, "checkpoint"),
+    )
+
+
+def stream_comment_migration(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    run = workspace.run_dir(spark, "stream_comment_migration")
+    return streams.stream_comment_migration(
+        spark,
+        table_path(base, "longdescs"),
+        t.attachments,
+        t.profiles,
+        os.path.join(run, "comments"),
+        os.path.join(run, "rejects"),
+        os.path.join(run, "checkpoint"),
+    )

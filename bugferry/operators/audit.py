@@ -95,3 +95,54 @@ def dangling_references_report(
         .unionByName(who)
         .distinct()
     )
+
+
+# ---- reference SQL (DuckDB) over the same tables, used to test the reports above -------------
+
+DANGLING_REFERENCES_REPORT_SQL = """
+WITH b AS (SELECT * FROM bugs WHERE bug_id >= 2)
+SELECT DISTINCT * FROM (
+  SELECT bug_id, 'reporter' AS field, reporter AS ref_id FROM b
+  WHERE reporter IS NULL OR reporter NOT IN (SELECT userid FROM profiles)
+  UNION ALL
+  SELECT bug_id, 'assigned_to', assigned_to FROM b
+  WHERE assigned_to IS NOT NULL AND assigned_to NOT IN (SELECT userid FROM profiles)
+  UNION ALL
+  SELECT bug_id, 'component_id', component_id FROM b
+  WHERE component_id IS NULL OR component_id NOT IN (SELECT id FROM components)
+  UNION ALL
+  SELECT c.bug_id, 'who', c.who FROM longdescs c
+  WHERE c.bug_id IN (SELECT bug_id FROM b) AND coalesce(c.isprivate, 0) <> 1
+    AND NOT EXISTS (SELECT 1 FROM profiles p WHERE p.userid = c.who)
+)"""
+
+ATTACHMENT_INTEGRITY_REPORT_SQL = r"""
+WITH c AS (
+  SELECT comment_id, bug_id, type, extra_data,
+         regexp_replace(extra_data, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS x
+  FROM longdescs
+), ac AS (
+  SELECT comment_id, bug_id, CAST(x AS BIGINT) AS attach_id FROM c
+  WHERE type = 5 AND regexp_matches(x, '^[0-9]{1,18}$')
+), blobs AS (SELECT id, count(*) AS n FROM attach_data GROUP BY id)
+SELECT DISTINCT ON (kind, id) kind, id, bug_id FROM (
+  SELECT 'comment_no_id' AS kind, comment_id AS id, bug_id FROM c
+  WHERE type = 5 AND (extra_data IS NULL OR NOT regexp_matches(x, '^[0-9]{1,18}$'))
+  UNION ALL
+  SELECT 'id_on_other_type', comment_id, bug_id FROM c
+  WHERE coalesce(type <> 5, true) AND extra_data IS NOT NULL
+  UNION ALL
+  SELECT 'unknown_attachment', comment_id, bug_id FROM ac
+  WHERE attach_id NOT IN (SELECT attach_id FROM attachments)
+  UNION ALL
+  SELECT 'other_bug', ac.comment_id, ac.bug_id FROM ac JOIN attachments a ON a.attach_id = ac.attach_id
+  WHERE a.bug_id <> ac.bug_id
+  UNION ALL
+  SELECT 'no_blob', attach_id, bug_id FROM attachments WHERE attach_id NOT IN (SELECT id FROM blobs)
+  UNION ALL
+  SELECT 'blob_conflict', id, NULL FROM blobs WHERE n > 1
+  UNION ALL
+  SELECT 'orphan_blob', id, NULL FROM blobs WHERE id NOT IN (SELECT attach_id FROM attachments)
+  UNION ALL
+  SELECT 'unannounced', attach_id, bug_id FROM attachments WHERE attach_id NOT IN (SELECT attach_id FROM ac)
+)"""

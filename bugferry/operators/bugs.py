@@ -163,3 +163,65 @@ def order_for_import(bugs: DataFrame, options: Options = DEFAULT) -> DataFrame:
     """seq: dense 1-based rank by ascending bug_id over the selected bugs."""
     b = select_bugs(bugs, options.min_bug_id).select("bug_id").dropDuplicates(["bug_id"])
     return rows.number_rows(b, ["bug_id"], rows.id_block(F.col("bug_id"), 16), "seq")
+
+
+# ---- reference SQL (DuckDB) over the same tables, used to test the operators above ----------
+
+PEOPLE_DISPLAY_CTE = r"""p AS (
+  SELECT userid, coalesce(realname, '') || ' \<<' || login_name || '>\>' AS display FROM profiles
+)"""
+
+SELECT_BUGS_SQL = "SELECT bug_id, short_desc, bug_status FROM bugs WHERE bug_id >= 2"
+
+DERIVE_STATE_SQL = """
+SELECT bug_id,
+       coalesce(bug_status = 'RESOLVED', false) AS closed,
+       CASE WHEN bug_status IN ('CONFIRMED', 'IN_PROGRESS') THEN 'open'
+            WHEN bug_status = 'RESOLVED' THEN 'closed' END AS xml_state
+FROM bugs"""
+
+FORMAT_PEOPLE_SQL = f"WITH {PEOPLE_DISPLAY_CTE} SELECT userid, display FROM p"
+
+RESOLVE_PEOPLE_SQL = f"""
+WITH {PEOPLE_DISPLAY_CTE}
+SELECT b.bug_id, r.display AS reporter, a.display AS assignee,
+       r.userid IS NOT NULL AS reporter_found,
+       CASE WHEN b.assigned_to IS NOT NULL THEN a.userid IS NOT NULL END AS assignee_found
+FROM bugs b LEFT JOIN p r ON r.userid = b.reporter LEFT JOIN p a ON a.userid = b.assigned_to
+WHERE b.bug_id >= 2"""
+
+RESOLVE_COMPONENTS_SQL = """
+SELECT b.bug_id, c.name AS component
+FROM bugs b LEFT JOIN components c ON c.id = b.component_id WHERE b.bug_id >= 2"""
+
+FLAG_DUPLICATES_SQL = """
+SELECT b.bug_id, EXISTS (SELECT 1 FROM duplicates d WHERE d.dupe = b.bug_id) AS is_duplicate
+FROM bugs b WHERE b.bug_id >= 2"""
+
+GROUP_DUPLICATES_SQL = """
+SELECT b.bug_id, coalesce(g.dupes, []::BIGINT[]) AS duplicates
+FROM bugs b LEFT JOIN (
+  SELECT dupe_of, list_sort(list_distinct(list(dupe))) AS dupes FROM duplicates GROUP BY dupe_of
+) g ON g.dupe_of = b.bug_id
+WHERE b.bug_id >= 2"""
+
+DERIVE_LABELS_SQL = """
+WITH l AS (
+  SELECT b.bug_id,
+         list_filter([b.bug_severity, b.priority, lower(b.resolution), c.name,
+                      CASE WHEN EXISTS (SELECT 1 FROM duplicates d WHERE d.dupe = b.bug_id)
+                           THEN 'duplicate' END],
+                     lambda x: x IS NOT NULL AND x <> '') AS l
+  FROM bugs b LEFT JOIN components c ON c.id = b.component_id
+  WHERE b.bug_id >= 2
+)
+SELECT bug_id, list_filter(l, lambda x, i: list_position(l, x) = i) AS labels FROM l"""
+
+FORMAT_TIMESTAMPS_SQL = """
+SELECT bug_id,
+       strftime(creation_ts, '%Y-%m-%d %H:%M:%S') AS creation_text,
+       strftime(delta_ts, '%Y-%m-%d %H:%M:%S') AS delta_text,
+       strftime(creation_ts, '%Y-%m-%dT%H:%M:%S') || '+00:00' AS created_at
+FROM bugs WHERE bug_id >= 2"""
+
+ORDER_FOR_IMPORT_SQL = "SELECT bug_id, row_number() OVER (ORDER BY bug_id) AS seq FROM bugs WHERE bug_id >= 2"

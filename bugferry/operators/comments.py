@@ -107,6 +107,19 @@ def comment_body(options: Options) -> Column:
     )
 
 
+def attach_and_render(with_author: DataFrame, attachments: DataFrame, options: Options = DEFAULT) -> DataFrame:
+    """Comments that already carry their ``author`` display, rendered with their attachment
+    block: comment_id, bug_id, bug_when, body."""
+    aid = F.when(F.col("type") == 5, text.trimmed_id(F.col("extra_data")))
+    att = attachment_records(attachments).withColumnRenamed("isprivate", "att_private")
+    j = with_author.withColumn("_ref", aid).join(att, F.col("_ref") == F.col("_aid"), "left")
+    return j.select("comment_id", "bug_id", "bug_when", comment_body(options).alias("body"))
+
+
+def author_displays(profiles: DataFrame) -> DataFrame:
+    return people_display(profiles).select(F.col("userid").alias("_uid"), F.col("display").alias("author"))
+
+
 def rendered_comments(
     longdescs: DataFrame,
     attachments: DataFrame,
@@ -123,17 +136,8 @@ def rendered_comments(
     )
     if distinct:
         c = c.dropDuplicates(["comment_id"])
-    authors = people_display(profiles).select(
-        F.col("userid").alias("_uid"), F.col("display").alias("author")
-    )
-    aid = F.when(F.col("type") == 5, text.trimmed_id(F.col("extra_data")))
-    att = attachment_records(attachments).withColumnRenamed("isprivate", "att_private")
-    j = (
-        c.withColumn("_ref", aid)
-        .join(authors, F.col("who") == F.col("_uid"), "inner")
-        .join(att, F.col("_ref") == F.col("_aid"), "left")
-    )
-    return j.select("comment_id", "bug_id", "bug_when", comment_body(options).alias("body"))
+    with_author = c.join(author_displays(profiles), F.col("who") == F.col("_uid"), "inner")
+    return attach_and_render(with_author, attachments, options)
 
 
 def render_comments(
@@ -168,3 +172,65 @@ def nest_comments(bugs: DataFrame, longdescs: DataFrame, options: Options = DEFA
         .select("bug_id", ids.alias("comment_ids"))
         .withColumn("n", F.size("comment_ids").cast("bigint"))
     )
+
+
+# ---- reference SQL (DuckDB) over the same tables, used to test the operators above ----------
+
+ATTACHMENT_COMMENTS_CTE = r"""ac AS (
+  SELECT comment_id, bug_id, CAST(x AS BIGINT) AS attach_id
+  FROM (SELECT comment_id, bug_id, type,
+               regexp_replace(extra_data, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS x
+        FROM longdescs)
+  WHERE type = 5 AND regexp_matches(x, '^[0-9]{1,18}$')
+)"""
+
+ATTACHMENT_COMMENTS_SQL = f"WITH {ATTACHMENT_COMMENTS_CTE} SELECT comment_id, bug_id, attach_id FROM ac"
+
+JOIN_COMMENT_ATTACHMENTS_SQL = f"""
+WITH {ATTACHMENT_COMMENTS_CTE}
+SELECT ac.comment_id, ac.bug_id, ac.attach_id, a.attach_id IS NOT NULL AS found,
+       a.bug_id AS attachment_bug_id, a.filename, a.description, a.isprivate,
+       CASE WHEN a.attach_id IS NOT NULL THEN a.bug_id = ac.bug_id END AS same_bug
+FROM ac LEFT JOIN attachments a ON a.attach_id = ac.attach_id"""
+
+ATTACHMENT_MANIFEST_SQL = f"""
+WITH {ATTACHMENT_COMMENTS_CTE}, m AS (
+  SELECT ac.comment_id, ac.bug_id, ac.attach_id,
+         ac.bug_id || '_' || ac.comment_id || '_'
+           || replace(replace(coalesce(a.filename, ''), '/', '_'), chr(92), '_') AS stored_name
+  FROM ac JOIN attachments a ON a.attach_id = ac.attach_id
+)
+SELECT comment_id, bug_id, attach_id, stored_name,
+       'https://files.example.invalid/att/' || url_encode(stored_name) AS link
+FROM m"""
+
+RENDER_COMMENTS_SQL = rf"""
+WITH {ATTACHMENT_COMMENTS_CTE}, p AS (
+  SELECT userid, coalesce(realname, '') || ' \<<' || login_name || '>\>' AS display FROM profiles
+)
+SELECT c.comment_id, c.bug_id,
+  'Bugzilla Comment ID: ' || c.comment_id || chr(10)
+  || 'Date: ' || coalesce(strftime(c.bug_when, '%Y-%m-%d %H:%M:%S'), '') || chr(10)
+  || 'From: ' || p.display || chr(10) || chr(10)
+  || coalesce(c.thetext, '') || chr(10) || chr(10)
+  || CASE WHEN a.attach_id IS NOT NULL AND coalesce(a.isprivate, 0) <> 1 THEN
+       chr(10) || '---' || chr(10) || 'Attached file: [' || coalesce(a.filename, '') || ']('
+       || 'https://files.example.invalid/att/'
+       || url_encode(c.bug_id || '_' || c.comment_id || '_'
+                     || replace(replace(coalesce(a.filename, ''), '/', '_'), chr(92), '_'))
+       || ')' || chr(10) || 'File description: ' || coalesce(a.description, '') || chr(10)
+     ELSE '' END AS body
+FROM longdescs c
+JOIN p ON p.userid = c.who
+LEFT JOIN ac ON ac.comment_id = c.comment_id
+LEFT JOIN attachments a ON a.attach_id = ac.attach_id
+WHERE c.bug_id >= 2 AND coalesce(c.isprivate, 0) <> 1"""
+
+NEST_COMMENTS_SQL = """
+SELECT b.bug_id, coalesce(l.ids, []::BIGINT[]) AS comment_ids, len(coalesce(l.ids, []::BIGINT[])) AS n
+FROM bugs b LEFT JOIN (
+  SELECT bug_id, list(comment_id ORDER BY bug_when NULLS FIRST, comment_id) AS ids
+  FROM (SELECT DISTINCT bug_id, comment_id, bug_when FROM longdescs WHERE coalesce(isprivate, 0) <> 1)
+  GROUP BY bug_id
+) l ON l.bug_id = b.bug_id
+WHERE b.bug_id >= 2"""

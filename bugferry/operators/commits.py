@@ -119,3 +119,43 @@ def approx_distinct_mentions(commits: DataFrame, lg_nom_entries: int = 14) -> Da
         F.theta_sketch_estimate(F.theta_sketch_agg("token", lg_nom_entries)).cast("double").alias("mentions"),
         F.count(F.when(first, F.lit(1))).alias("commits"),
     )
+
+
+# ---- reference SQL (DuckDB) over the same tables, used to test the operators above ----------
+
+
+def _sql(body: str) -> str:
+    from bugferry.operators.snapshot import SOURCE_IDS_CTE
+
+    return f"""WITH {SOURCE_IDS_CTE}, tok AS (
+  SELECT DISTINCT sha, committed_at, unnest(regexp_extract_all(message, '#([0-9]+)', 1)) AS token
+  FROM (SELECT * EXCLUDE (rn) FROM (
+          SELECT *, row_number() OVER (PARTITION BY sha ORDER BY committed_at) AS rn FROM commits)
+        WHERE rn = 1)
+){body}"""
+
+
+MATCH_COMMIT_MENTIONS_SQL = _sql("""
+SELECT DISTINCT src.source_id, tok.sha FROM src JOIN tok ON tok.token = src.source_id""")
+
+FIXED_BUT_OPEN_ISSUES_SQL = _sql("""
+SELECT src.issue_id, src.issue_number, src.source_id, count(DISTINCT tok.sha) AS commits,
+       max(tok.committed_at) AS last_committed_at
+FROM src JOIN tok ON tok.token = src.source_id
+WHERE src.state = 'open'
+GROUP BY ALL""")
+
+
+def _board_sql() -> str:
+    from bugferry.operators.boards import PROJECT_CTE
+
+    return _sql(", " + PROJECT_CTE + """, cc AS (
+  SELECT DISTINCT regexp_extract(content_url, '[^/]*$') AS card_number
+  FROM cards WHERE content_url IS NOT NULL AND column_id IN (SELECT column_id FROM col)
+)
+SELECT DISTINCT src.issue_number, src.source_id, tok.sha
+FROM cc JOIN src ON CAST(src.issue_number AS VARCHAR) = cc.card_number
+JOIN tok ON tok.token = src.source_id""")
+
+
+FIND_FIX_COMMITS_SQL = _board_sql()

@@ -70,3 +70,29 @@ def render_issue_bodies(
     """The table profile's issue body of each bug whose reporter is found."""
     b = bugs_with_people(bugs, profiles, duplicates, options).filter(F.col("_r").isNotNull())
     return b.select("bug_id", issue_body(options).alias("body"))
+
+
+# Reference SQL (DuckDB) for the issue bodies, with the default options.
+RENDER_ISSUE_BODIES_SQL = r"""
+WITH p AS (
+  SELECT userid, coalesce(realname, '') || ' \<<' || login_name || '>\>' AS display FROM profiles
+), d AS (
+  SELECT dupe_of,
+         string_agg('Duplicate: [' || dupe || '](https://tracker.example.invalid/show_bug.cgi?id='
+                    || dupe || ')' || chr(10), '' ORDER BY dupe) AS lines
+  FROM (SELECT DISTINCT dupe_of, dupe FROM duplicates) GROUP BY dupe_of
+)
+SELECT b.bug_id,
+  '(Original Bugzilla Bug ID: [' || b.bug_id || '](https://tracker.example.invalid/show_bug.cgi?id='
+  || b.bug_id || '))' || chr(10) || chr(10)
+  || 'Date: ' || coalesce(strftime(b.creation_ts, '%Y-%m-%d %H:%M:%S'), '') || chr(10)
+  || 'From: ' || r.display || chr(10)
+  || CASE WHEN a.userid IS NOT NULL THEN 'To: ' || a.display || chr(10) ELSE '' END
+  || 'Version: ' || coalesce(b.version, '') || chr(10)
+  || coalesce(d.lines, '')
+  || 'Last updated: ' || coalesce(strftime(b.delta_ts, '%Y-%m-%d %H:%M:%S'), '') || chr(10)
+  || chr(10) || '---' || chr(10) || 'Migrated from the old tracker.' || chr(10) AS body
+FROM bugs b JOIN p r ON r.userid = b.reporter
+LEFT JOIN p a ON a.userid = b.assigned_to
+LEFT JOIN d ON d.dupe_of = b.bug_id
+WHERE b.bug_id >= 2"""

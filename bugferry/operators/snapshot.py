@@ -86,3 +86,40 @@ def page_slice(
         F.floor(F.col("_r") / page_size).cast("int").alias("page"),
         (F.col("_r") % page_size).cast("int").alias("pos"),
     ).filter(F.col("page") >= first_page)
+
+
+# ---- reference SQL (DuckDB) over the same tables, used to test the operators above ----------
+
+CURRENT_ISSUES_CTE = """cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, page DESC, pos DESC) AS rn
+    FROM issues) WHERE rn = 1
+)"""
+
+SOURCE_IDS_CTE = CURRENT_ISSUES_CTE + r""", src AS (
+  SELECT id AS issue_id, number AS issue_number, state,
+    CASE WHEN strpos(split_part(body, chr(10), 1), 'Original Bugzilla Bug ID') > 0 THEN
+           CASE WHEN regexp_matches(split_part(body, chr(10), 1), '^[^\[]*\[[^\]]*\]')
+                THEN regexp_extract(split_part(body, chr(10), 1), '^[^\[]*\[([^\]]*)\]', 1) END
+         WHEN starts_with(body, chr(10) || '# Bugzilla Bug ID: ')
+           THEN substr(split_part(body, chr(10), 2), 20) END AS source_id,
+    CASE WHEN strpos(split_part(body, chr(10), 1), 'Original Bugzilla Bug ID') > 0 THEN 'db'
+         WHEN starts_with(body, chr(10) || '# Bugzilla Bug ID: ') THEN 'xml' END AS profile
+  FROM cur
+)"""
+
+SCAN_ISSUE_SNAPSHOT_SQL = """
+SELECT id, number, title, body, state, created_at, pages FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, page DESC, pos DESC) AS rn,
+         count(*) OVER (PARTITION BY id) AS pages
+  FROM issues) WHERE rn = 1"""
+
+EXTRACT_SOURCE_IDS_SQL = f"WITH {SOURCE_IDS_CTE} SELECT issue_id, issue_number, source_id, profile FROM src"
+
+PAGE_SLICE_SQL = f"""
+WITH {CURRENT_ISSUES_CTE}, o AS (
+  SELECT id, number, row_number() OVER (ORDER BY number, id) - 1 AS r FROM cur WHERE state = 'open'
+)
+SELECT id AS issue_id, number AS issue_number, CAST(r // 100 AS INTEGER) AS page,
+       CAST(r % 100 AS INTEGER) AS pos
+FROM o WHERE r // 100 < 6"""

@@ -486,3 +486,103 @@ def unconverted_fields_report(xml: DataFrame) -> DataFrame:
     )
     return out.select(*KEY, "field", "pos", F.char_length("value").cast("int").alias("length"), "value")
 
+
+
+# ---- reference SQL (DuckDB) over the same tables, used to test the operators above ----------
+
+_TRIM = r"regexp_replace({x}, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g')"
+
+DISTINCT_FIELD_VALUES_SQL = """
+SELECT component AS value, count(*) AS n FROM xml_bugs WHERE component IS NOT NULL GROUP BY component"""
+
+FIRST_ID_GAP_SQL = f"""
+WITH ids AS (
+  SELECT DISTINCT CAST(t AS BIGINT) AS id
+  FROM (SELECT {_TRIM.format(x="bug_id")} AS t FROM xml_bugs) WHERE regexp_matches(t, '^[0-9]{{1,18}}$')
+), n AS (SELECT count(*) AS n FROM xml_bugs)
+SELECT n.n, coalesce((SELECT min(k) FROM range(1, n.n + 1) r(k) WHERE k NOT IN (SELECT id FROM ids)), 0) AS first_gap
+FROM n"""
+
+RENDER_RELATIONS_SQL = """
+SELECT export_file, record_pos,
+  CASE WHEN len(dup_id) > 0 THEN array_to_string(list_transform(dup_id, lambda x: '#' || x), ', ') END AS duplicates,
+  CASE WHEN len(dependson) > 0 THEN array_to_string(list_transform(dependson, lambda x: '#' || x), ', ') END AS depends_on,
+  CASE WHEN len(blocked) > 0 THEN array_to_string(list_transform(blocked, lambda x: '#' || x), ', ') END AS blocks,
+  CASE WHEN len(see_also) > 0 THEN array_to_string(see_also, ', ') END AS see_also
+FROM xml_bugs"""
+
+REWRITE_BUG_REFERENCES_SQL = r"""
+SELECT export_file, record_pos, CAST(pos AS INTEGER) AS pos,
+       regexp_replace(coalesce(c.thetext, ''), '([bB][uU][gG])[ \t\n\r\f\v]+([0-9]+)', '\1 #\2', 'g') AS text
+FROM (SELECT export_file, record_pos, unnest(range(len(long_desc))) AS pos, unnest(long_desc) AS c
+      FROM xml_bugs WHERE len(long_desc) > 0)"""
+
+MATCH_XML_ATTACHMENTS_SQL = """
+SELECT export_file, record_pos, CAST(pos AS INTEGER) AS pos, bug_id, a.attachid, a.filename
+FROM (SELECT export_file, record_pos, bug_id, long_desc,
+             unnest(range(len(attachment))) AS pos, unnest(attachment) AS a
+      FROM xml_bugs WHERE len(attachment) > 0)
+WHERE a.attachid IS NULL
+   OR NOT coalesce(len(list_filter(long_desc, lambda c: c.attachid = a.attachid)) > 0, false)"""
+
+VALIDATE_REQUIRED_FIELDS_SQL = f"""
+SELECT * FROM (
+  SELECT export_file, record_pos, bug_id, list_filter([
+    CASE WHEN bug_id IS NULL OR NOT regexp_matches({_TRIM.format(x="bug_id")}, '^[0-9]+$') THEN 'bug_id' END,
+    CASE WHEN short_desc IS NULL THEN 'short_desc' END,
+    CASE WHEN creation_ts IS NULL THEN 'creation_ts' END,
+    CASE WHEN delta_ts IS NULL THEN 'delta_ts' END,
+    CASE WHEN version IS NULL THEN 'version' END,
+    CASE WHEN reporter IS NULL OR reporter._VALUE IS NULL THEN 'reporter' END,
+    CASE WHEN assigned_to IS NULL OR assigned_to._VALUE IS NULL THEN 'assigned_to' END,
+    CASE WHEN component IS NULL THEN 'component' END,
+    CASE WHEN bug_status IS NULL THEN 'bug_status' END,
+    CASE WHEN priority IS NULL THEN 'priority' END,
+    CASE WHEN bug_severity IS NULL THEN 'bug_severity' END,
+    CASE WHEN long_desc IS NULL OR len(long_desc) = 0 THEN 'long_desc' END
+  ], lambda x: x IS NOT NULL) AS missing
+  FROM xml_bugs)
+WHERE len(missing) > 0"""
+
+ASSIGN_ISSUE_NUMBERS_SQL = """
+SELECT export_file, record_pos, row_number() OVER (ORDER BY export_file, record_pos) AS number,
+       bug_id AS source_id, count(*) OVER (PARTITION BY bug_id) AS repeats
+FROM xml_bugs"""
+
+LABEL_LISTS_SQL = """
+  CASE WHEN component IN (SELECT name FROM components) THEN [component] ELSE []::VARCHAR[] END AS component_labels,
+  CASE priority WHEN 'P1' THEN ['low priority'] WHEN 'P2' THEN ['low priority']
+                WHEN 'P5' THEN ['high priority'] ELSE []::VARCHAR[] END AS priority_labels,
+  CASE bug_severity WHEN 'enhancement' THEN ['enhancement'] WHEN 'trivial' THEN ['minor', 'bug']
+       WHEN 'minor' THEN ['minor', 'bug'] WHEN 'normal' THEN ['bug'] WHEN 'major' THEN ['major', 'bug']
+       WHEN 'critical' THEN ['major', 'bug'] WHEN 'blocker' THEN ['major', 'bug']
+       ELSE []::VARCHAR[] END AS severity_labels,
+  CASE resolution WHEN 'INVALID' THEN ['invalid'] WHEN 'DUPLICATE' THEN ['duplicate']
+       ELSE []::VARCHAR[] END AS resolution_labels"""
+
+MAP_VALUES_SQL = f"""
+SELECT export_file, record_pos, priority_labels, severity_labels, resolution_labels, component_labels,
+       CASE WHEN bug_status IN ('CONFIRMED', 'IN_PROGRESS') THEN 'open'
+            WHEN bug_status = 'RESOLVED' THEN 'closed' END AS state
+FROM (SELECT *, {LABEL_LISTS_SQL} FROM xml_bugs)"""
+
+MAP_LABELS_SQL = f"""
+SELECT export_file, record_pos,
+       component_labels || priority_labels || severity_labels || resolution_labels AS labels
+FROM (SELECT *, {LABEL_LISTS_SQL} FROM xml_bugs)"""
+
+UNMAPPED_VALUES_REPORT_SQL = """
+SELECT map, value, count(*) AS n FROM (
+  SELECT 'priority' AS map, priority AS value FROM xml_bugs
+  WHERE priority NOT IN ('P1', 'P2', 'P3', 'P4', 'P5')
+  UNION ALL
+  SELECT 'severity', bug_severity FROM xml_bugs
+  WHERE bug_severity NOT IN ('enhancement', 'trivial', 'minor', 'normal', 'major', 'critical', 'blocker')
+  UNION ALL
+  SELECT 'resolution', resolution FROM xml_bugs
+  WHERE resolution <> '' AND resolution NOT IN ('FIXED', 'INVALID', 'DUPLICATE')
+  UNION ALL
+  SELECT 'component', component FROM xml_bugs WHERE component NOT IN (SELECT name FROM components)
+  UNION ALL
+  SELECT 'status', bug_status FROM xml_bugs WHERE bug_status NOT IN ('CONFIRMED', 'IN_PROGRESS', 'RESOLVED')
+) GROUP BY map, value"""

@@ -292,3 +292,38 @@ def plan_renumber_comments(
         "comment_id",
         body.alias("body"),
     )
+
+
+# ---- reference SQL (DuckDB) over the same tables, used to test the plans above ---------------
+
+
+def _with_sources(body: str) -> str:
+    from bugferry.operators.snapshot import SOURCE_IDS_CTE
+
+    return f"WITH {SOURCE_IDS_CTE}, {body}"
+
+
+PLAN_ISSUE_SYNC_SQL = _with_sources("""r AS (
+  SELECT bug_id, row_number() OVER (ORDER BY export_file, record_pos) AS number,
+         CASE WHEN bug_status IN ('CONFIRMED', 'IN_PROGRESS') THEN 'open'
+              WHEN bug_status = 'RESOLVED' THEN 'closed' END AS state
+  FROM xml_bugs
+)
+SELECT number, bug_id AS source_id, state,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM src WHERE src.issue_number = r.number)
+         THEN CASE WHEN state = 'open' THEN 'create' ELSE 'create_update' END
+       WHEN EXISTS (SELECT 1 FROM src WHERE src.issue_number = r.number AND src.source_id = r.bug_id)
+         THEN 'update'
+       ELSE 'postpone' END AS action
+FROM r""")
+
+MIGRATION_RECONCILIATION_SQL = _with_sources("""per AS (
+  SELECT source_id, count(DISTINCT issue_id) AS n, min(issue_number) AS num, min(state) AS state
+  FROM src WHERE source_id IS NOT NULL GROUP BY source_id
+)
+SELECT b.bug_id, coalesce(per.n, 0) AS issues, CASE WHEN per.n = 1 THEN per.num END AS issue_number,
+  CASE WHEN coalesce(per.n, 0) = 0 THEN 'missing' WHEN per.n > 1 THEN 'repeated'
+       WHEN coalesce(b.bug_status = 'RESOLVED', false) <> coalesce(per.state = 'closed', false) THEN 'state_mismatch'
+       ELSE 'ok' END AS outcome
+FROM bugs b LEFT JOIN per ON per.source_id = CAST(b.bug_id AS VARCHAR)
+WHERE b.bug_id >= 2""")

@@ -187,3 +187,32 @@ def scan_board_snapshot(board_columns: DataFrame, cards: DataFrame) -> DataFrame
 def scan_commits(commits: DataFrame) -> DataFrame:
     """Each commit once, however many refs listed it."""
     return commits.select("sha", "author", "committed_at", "message").dropDuplicates(["sha"])
+
+
+# ---- reference SQL (DuckDB) over the same tables, used to test the scans above ---------------
+
+SCAN_BUGS_SQL = """
+SELECT bug_id, short_desc, bug_status, resolution, bug_severity, priority, version, component_id,
+       reporter, assigned_to, creation_ts, delta_ts
+FROM bugs WHERE bug_id IN (SELECT bug_id FROM bugs WHERE bug_id IS NOT NULL GROUP BY bug_id HAVING count(*) = 1)"""
+
+SCAN_ATTACHMENTS_SQL = """
+WITH blobs AS (SELECT id, count(*) AS n, max(octet_length(thedata)) AS len FROM attach_data GROUP BY id)
+SELECT a.attach_id, a.bug_id, a.filename, a.description, a.mimetype, a.isprivate,
+       CASE WHEN coalesce(b.n, 0) <= 1 THEN b.len END AS blob_bytes, coalesce(b.n > 1, false) AS has_conflict
+FROM attachments a LEFT JOIN blobs b ON b.id = a.attach_id"""
+
+SCAN_BOARD_SNAPSHOT_SQL = """
+SELECT c.card_id, c.column_id, b.project_id, b.project_name, c.content_url,
+       regexp_extract(c.content_url, '[^/]*$') AS card_number
+FROM (SELECT *, row_number() OVER (PARTITION BY card_id ORDER BY page, pos) AS rn FROM cards) c
+LEFT JOIN board_columns b ON b.column_id = c.column_id
+WHERE c.rn = 1"""
+
+SCAN_XML_EXPORT_SQL = r"""
+SELECT export_file, record_pos, bug_id,
+       CASE WHEN regexp_matches(t, '^[0-9]{1,18}$') THEN CAST(t AS BIGINT) END AS numeric_id,
+       CAST(coalesce(len(long_desc), 0) AS INTEGER) AS comments,
+       CAST(coalesce(len(attachment), 0) AS INTEGER) AS attachments,
+       coalesce(regexp_matches(t, '^[0-9]{1,18}$'), false) AS valid
+FROM (SELECT *, regexp_replace(bug_id, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS t FROM xml_bugs)"""
