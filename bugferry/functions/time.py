@@ -21,7 +21,7 @@ def utc_offset_seconds(ts: Column, zone: str) -> Column:
     repeated hour) and gives the matching UTC wall clock; their difference is the offset.
     """
     utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), ts)
-    return F.timestampdiff("SECOND", utc, ts)
+    return F.timestamp_diff("SECOND", utc, ts)
 
 
 def offset_text(seconds: Column) -> Column:

@@ -137,12 +137,11 @@ def resume_table_migration(spark: SparkSession, base: str) -> DataFrame:
 
 def write_import_payloads(spark: SparkSession, base: str) -> DataFrame:
     out = workspace.run_dir(spark, "write_import_payloads")
-    plan = tm.plan_table_migration(tm.TrackerInput.from_tables(_t(spark, base)))
-    docs_path = os.path.join(out, "documents")
-    tm.with_seq(plan.documents.select("bug_id", "document")).write.parquet(docs_path)
-    docs = spark.read.parquet(docs_path)
-    jsonlines.write_ordered(docs, "seq", "document", os.path.join(out, "payloads"))
-    return docs.select("bug_id", "seq")
+    inp = tm.TrackerInput.from_tables(_t(spark, base))
+    outcomes = tm.write_outcomes(inp, os.path.join(out, "outcomes"))
+    docs = tm.split_outcomes(outcomes).documents.select("bug_id", "document")
+    jsonlines.write_ordered(docs, "bug_id", "document", os.path.join(out, "payloads"))
+    return tm.with_seq(docs.select("bug_id"))
 
 
 def write_attachment_files(spark: SparkSession, base: str) -> DataFrame:

@@ -55,8 +55,12 @@ def _bug_level(inp: TrackerInput, options: Options) -> DataFrame:
     return b.join(dupe_ids(inp.duplicates), F.col("bug_id") == F.col("_dupe"), "left")
 
 
-def plan_table_migration(inp: TrackerInput, options: Options = DEFAULT) -> TableMigration:
-    """Documents and rejects of a table migration, as DataFrames (nothing is written)."""
+def plan_outcomes(inp: TrackerInput, options: Options = DEFAULT) -> DataFrame:
+    """One row per selected bug: its import document, or the reasons it is rejected.
+
+    Columns: bug_id, issue, comments, document (null when rejected), reasons (empty when
+    accepted). Everything is computed in one plan, so a run writes it once.
+    """
     bugs = _bug_level(inp, options)
 
     kept = inp.longdescs.filter(
@@ -65,14 +69,11 @@ def plan_table_migration(inp: TrackerInput, options: Options = DEFAULT) -> Table
     users = inp.profiles.select(F.col("userid").alias("_uid")).distinct()
     bad_authors = (
         kept.join(users, F.col("who") == F.col("_uid"), "left_anti")
-        .select("bug_id")
+        .select(F.col("bug_id").alias("_bad"))
         .distinct()
-        .withColumn("reason", F.lit("comment_author_not_found"))
     )
 
-    comments = rendered_comments(
-        inp.longdescs, inp.attachments, inp.profiles, options, distinct=False
-    )
+    comments = rendered_comments(inp.longdescs, inp.attachments, inp.profiles, options, distinct=False)
     sizes = comments.groupBy("bug_id").agg(F.sum(F.octet_length("body")).alias("_bytes"))
     # At most total_bytes / max_document_bytes bugs can pass this filter, so the set is small.
     too_big = sizes.filter(F.col("_bytes") > F.lit(options.max_document_bytes)).select(
@@ -84,18 +85,22 @@ def plan_table_migration(inp: TrackerInput, options: Options = DEFAULT) -> Table
         .agg(F.sort_array(F.collect_list(F.struct("bug_when", "comment_id", "body"))).alias("_cs"))
     )
 
+    j = (
+        bugs.join(bad_authors, F.col("bug_id") == F.col("_bad"), "left")
+        .join(F.broadcast(too_big), F.col("bug_id") == F.col("_big"), "left")
+        .join(gathered, F.col("bug_id") == F.col("_cbug"), "left")
+    )
     reasons = F.filter(
         F.array(
             F.when(F.col("creation_ts").isNull(), F.lit("no_creation_ts")),
             F.when(F.col("_r").isNull(), F.lit("reporter_not_found")),
             F.when(F.col("assigned_to").isNotNull() & F.col("_a").isNull(), F.lit("assignee_not_found")),
             F.when(F.col("_cid").isNull(), F.lit("component_not_found")),
+            F.when(F.col("_bad").isNotNull(), F.lit("comment_author_not_found")),
+            F.when(F.col("_big").isNotNull(), F.lit("document_too_large")),
         ),
         lambda x: x.isNotNull(),
     )
-    bug_rejects = bugs.select("bug_id", F.explode(reasons).alias("reason"))
-    big_rejects = too_big.select(F.col("_big").alias("bug_id"), F.lit("document_too_large").alias("reason"))
-
     issue = F.struct(
         F.col("short_desc").alias("title"),
         issue_body(options).alias("body"),
@@ -105,30 +110,40 @@ def plan_table_migration(inp: TrackerInput, options: Options = DEFAULT) -> Table
     )
     comment_list = F.transform(
         F.coalesce(F.col("_cs"), F.array()),
-        lambda s: F.struct(s["body"].alias("body")),
+        lambda c: F.struct(c["body"].alias("body")),
     )
-    docs = (
-        bugs.filter(F.size(reasons) == 0)
-        .join(bad_authors.select(F.col("bug_id").alias("_bad")), F.col("bug_id") == F.col("_bad"), "left_anti")
-        .join(F.broadcast(too_big), F.col("bug_id") == F.col("_big"), "left_anti")
-        .join(gathered, F.col("bug_id") == F.col("_cbug"), "left")
-        .select("bug_id", issue.alias("issue"), comment_list.alias("comments"))
-        .withColumn(
-            "document",
+    staged = j.select(
+        "bug_id", reasons.alias("_reasons"), issue.alias("issue"), comment_list.alias("comments")
+    ).withColumn(
+        "_doc",
+        F.when(
+            F.size("_reasons") == 0,
             F.to_json(F.struct("issue", "comments"), {"ignoreNullFields": "false"}),
-        )
+        ),
     )
-    late_big = docs.filter(F.octet_length("document") > F.lit(options.max_document_bytes))
-    docs = docs.filter(F.octet_length("document") <= F.lit(options.max_document_bytes))
-    rejects = (
-        bug_rejects.unionByName(bad_authors)
-        .unionByName(big_rejects)
-        .unionByName(late_big.select("bug_id", F.lit("document_too_large").alias("reason")))
-        .distinct()
+    oversize = F.coalesce(F.octet_length("_doc") > F.lit(options.max_document_bytes), F.lit(False))
+    return staged.select(
+        "bug_id",
+        "issue",
+        "comments",
+        F.when(~oversize, F.col("_doc")).alias("document"),
+        F.when(oversize, F.array_append("_reasons", F.lit("document_too_large")))
+        .otherwise(F.col("_reasons"))
+        .alias("reasons"),
     )
+
+
+def split_outcomes(outcomes: DataFrame) -> TableMigration:
+    docs = outcomes.filter(F.col("document").isNotNull())
+    rejects = outcomes.select("bug_id", F.explode("reasons").alias("reason"))
     return TableMigration(docs, rejects)
 
 
+def plan_table_migration(inp: TrackerInput, options: Options = DEFAULT) -> TableMigration:
+    """Documents and rejects of a table migration, as DataFrames (nothing is written)."""
+    return split_outcomes(plan_outcomes(inp, options))
+
+
 def restrict_to_unimported(inp: TrackerInput, issues: DataFrame) -> TrackerInput:
     """Keep only bugs that no current destination issue carries as its source id."""
     carried = (
@@ -151,24 +166,31 @@ def with_seq(docs: DataFrame) -> DataFrame:
     return rows.number_rows(docs, ["bug_id"], rows.id_block(F.col("bug_id"), 16), "seq")
 
 
+def write_outcomes(inp: TrackerInput, path: str, options: Options = DEFAULT) -> DataFrame:
+    """Compute the per-bug outcomes once and keep them as a table; later steps read it."""
+    plan_outcomes(inp, options).select("bug_id", "document", "reasons").write.mode("errorifexists").parquet(path)
+    return inp.bugs.sparkSession.read.parquet(path)
+
+
 def run_table_migration(
     spark: SparkSession, inp: TrackerInput, out_dir: str, options: Options = DEFAULT
 ) -> DataFrame:
     """Run a table migration into ``out_dir`` and return its documents (bug_id, document).
 
-    Writes ``documents/`` (a table of bug_id, seq, document), ``payloads/`` (JSON Lines in
-    ascending bug_id order), ``rejects/`` (bug_id, reason), ``attachments/`` (one file per
-    published attachment comment) and ``attachment_manifest/``.
+    Writes ``outcomes/`` (bug_id, document, reasons: one pass over the inputs), then from it
+    ``payloads/`` (JSON Lines in ascending bug_id order), ``rejects/`` (bug_id, reason),
+    ``attachments/`` (one file per published attachment comment of an accepted bug) and
+    ``attachment_manifest/``.
     """
-    plan = plan_table_migration(inp, options)
-    docs_path = os.path.join(out_dir, "documents")
-    with_seq(plan.documents.select("bug_id", "document")).write.mode("errorifexists").parquet(docs_path)
-    docs = spark.read.parquet(docs_path)
-    jsonlines.write_ordered(docs, "seq", "document", os.path.join(out_dir, "payloads"))
-    plan.rejects.write.mode("errorifexists").parquet(os.path.join(out_dir, "rejects"))
+    outcomes = write_outcomes(inp, os.path.join(out_dir, "outcomes"), options)
+    parts = split_outcomes(outcomes)
+    docs = parts.documents.select("bug_id", "document")
+    jsonlines.write_ordered(docs, "bug_id", "document", os.path.join(out_dir, "payloads"))
+    parts.rejects.write.mode("errorifexists").parquet(os.path.join(out_dir, "rejects"))
+    accepted = docs.select(F.col("bug_id").alias("_d"))
     attachment_files.write_attachment_files(
         spark,
-        inp.longdescs.join(docs.select(F.col("bug_id").alias("_d")), F.col("bug_id") == F.col("_d"), "left_semi"),
+        inp.longdescs.join(accepted, F.col("bug_id") == F.col("_d"), "left_semi"),
         inp.attachments,
         inp.attach_data,
         inp.bugs,
@@ -176,7 +198,7 @@ def run_table_migration(
         os.path.join(out_dir, "attachment_manifest"),
         options,
     )
-    return docs.select("bug_id", "document")
+    return docs
 
 
 def build_import_payloads(inp: TrackerInput, options: Options = DEFAULT) -> DataFrame:
