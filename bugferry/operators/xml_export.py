@@ -387,15 +387,14 @@ def first_id_gap(xml: DataFrame) -> DataFrame:
     candidates are checked: no range of N integers is materialised.
     """
     r = xml_records(xml)
-    n = r.agg(F.count(F.lit(1)).alias("n"))
+    n = r.agg(F.count(F.lit(1))).scalar()
     ids = r.select(text.trimmed_id(F.col("bug_id")).alias("_id")).filter(F.col("_id").isNotNull()).distinct()
     cands = ids.select((F.col("_id") + 1).alias("c")).unionByName(
         r.sparkSession.range(1, 2).select(F.col("id").alias("c"))
     ).distinct()
-    free = cands.join(ids, F.col("c") == F.col("_id"), "left_anti")
-    best = free.crossJoin(F.broadcast(n)).filter(F.col("c") <= F.col("n")).agg(F.min("c").alias("g"))
-    return n.crossJoin(best).select(
-        F.col("n").cast("bigint").alias("n"), F.coalesce(F.col("g"), F.lit(0)).cast("bigint").alias("first_gap")
+    free = cands.join(ids, F.col("c") == F.col("_id"), "left_anti").filter(F.col("c") <= n)
+    return free.agg(F.min("c").alias("g")).select(
+        n.cast("bigint").alias("n"), F.coalesce(F.col("g"), F.lit(0)).cast("bigint").alias("first_gap")
     )
 
 

@@ -74,8 +74,10 @@ def plan_outcomes(inp: TrackerInput, options: Options = DEFAULT) -> DataFrame:
     )
 
     comments = rendered_comments(inp.longdescs, inp.attachments, inp.profiles, options, distinct=False)
-    sizes = comments.groupBy("bug_id").agg(F.sum(F.octet_length("body")).alias("_bytes"))
-    # At most total_bytes / max_document_bytes bugs can pass this filter, so the set is small.
+    # Every document holds all its comment texts, so a bug whose texts alone pass the limit
+    # is rejected before its comments are gathered. The sum reads two columns and needs no
+    # join; at most total_bytes / max_document_bytes bugs pass it, so the set is small.
+    sizes = kept.groupBy("bug_id").agg(F.sum(F.octet_length("thetext")).alias("_bytes"))
     too_big = sizes.filter(F.col("_bytes") > F.lit(options.max_document_bytes)).select(
         F.col("bug_id").alias("_big")
     )

@@ -81,14 +81,14 @@ def renumber_postponed(xml: DataFrame, issues: DataFrame, numbers: DataFrame | N
         "orig_number", "source_id", F.col("_reuse").alias("new_number"), F.lit(True).alias("reused")
     )
     fresh = j.filter(F.col("_reuse").isNull()).select("orig_number", "source_id")
-    last = numbered.agg(F.count(F.lit(1)).alias("_n")).crossJoin(
-        current_issues(issues).agg(F.max("number").alias("_m"))
-    ).select(F.greatest(F.col("_n"), F.coalesce(F.col("_m"), F.lit(0))).alias("_last"))
+    n = numbered.agg(F.count(F.lit(1))).scalar()
+    top = current_issues(issues).agg(F.max("number")).scalar()
+    last = F.greatest(n, F.coalesce(top, F.lit(0)))
     ranked = rows.number_rows(fresh, ["orig_number"], rows.id_block(F.col("orig_number")), "_k")
-    appended = ranked.crossJoin(F.broadcast(last)).select(
+    appended = ranked.select(
         "orig_number",
         "source_id",
-        (F.col("_last") + F.col("_k")).cast("bigint").alias("new_number"),
+        (last + F.col("_k")).cast("bigint").alias("new_number"),
         F.lit(False).alias("reused"),
     )
     return reused.unionByName(appended)
@@ -165,10 +165,10 @@ def action_outbox(records: DataFrame, cards: DataFrame) -> DataFrame:
     req = rows.number_rows(req, ["number", "step"], rows.id_block(F.col("number")), "seq").select(
         "seq", "kind", "path", F.col("number").alias("ref"), "payload"
     )
-    total = req.agg(F.count(F.lit(1)).alias("_total"))
+    total = req.agg(F.count(F.lit(1))).scalar()
     c = rows.number_rows(cards, ["issue_id"], rows.id_block(F.col("issue_id"), 20), "_k")
-    c = c.crossJoin(F.broadcast(total)).select(
-        (F.col("_k") + F.col("_total")).cast("bigint").alias("seq"),
+    c = c.select(
+        (F.col("_k") + total).cast("bigint").alias("seq"),
         F.lit("create_card").alias("kind"),
         F.concat(F.lit("/projects/columns/"), F.col("column_id").cast("string"), F.lit("/cards")).alias("path"),
         F.col("issue_number").alias("ref"),
