@@ -117,8 +117,12 @@ def xml_numeric_id(col) -> "F.Column":
 
 
 def xml_records(xml_bugs: DataFrame) -> DataFrame:
-    """XML records, one per (export_file, record_pos)."""
-    return xml_bugs.dropDuplicates(["export_file", "record_pos"])
+    """XML records, one per (export_file, record_pos).
+
+    A record has exactly one position in its export file, so the pair is a key already and
+    per-record jobs need no shuffle; only numbering and counting regroup records.
+    """
+    return xml_bugs
 
 
 def scan_xml_export(xml_bugs: DataFrame) -> tuple[DataFrame, DataFrame]:
