@@ -60,3 +60,19 @@ def number_rows(
 def id_block(col: Column, bits: int = 16) -> Column:
     """A block of at most 2**bits consecutive integer ids."""
     return F.shiftright(col, bits)
+
+
+def left_join_spread(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, spread: Column
+) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` ON left_key = right_key, for a left key that is often null.
+
+    A shuffle sends every null key to the same task. Here a null-key row joins on its own
+    ``spread`` value (a unique column of the row, of the key's type) plus a flag that no
+    right row carries, so it still matches nothing but lands in a task of its own share.
+    """
+    lk = F.col(left_key)
+    l2 = left.withColumn("_jk", F.coalesce(lk, spread)).withColumn("_jm", lk.isNotNull())
+    r2 = right.withColumn("_jm_r", F.lit(True))
+    cond = (F.col("_jk") == F.col(right_key)) & (F.col("_jm") == F.col("_jm_r"))
+    return l2.join(r2, cond, "left").drop("_jk", "_jm", "_jm_r")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bugferry.functions import text, time
+from bugferry.functions import rows, text, time
 from bugferry.operators.bugs import people_display
 from bugferry.options import DEFAULT, Options
 
@@ -22,10 +22,9 @@ def published(col: Column, options: Options) -> Column:
 def attachment_comments(longdescs: DataFrame) -> DataFrame:
     """Comments that announce an attachment (type 5) and the attachment id each names."""
     aid = text.trimmed_id(F.col("extra_data"))
-    return (
-        longdescs.filter((F.col("type") == 5) & aid.isNotNull())
-        .select("comment_id", "bug_id", aid.alias("attach_id"))
-        .dropDuplicates(["comment_id"])
+    # comment_id is the comments' key (checked by scan_comments), so no regrouping is needed.
+    return longdescs.filter((F.col("type") == 5) & aid.isNotNull()).select(
+        "comment_id", "bug_id", aid.alias("attach_id")
     )
 
 
@@ -112,7 +111,8 @@ def attach_and_render(with_author: DataFrame, attachments: DataFrame, options: O
     block: comment_id, bug_id, bug_when, body."""
     aid = F.when(F.col("type") == 5, text.trimmed_id(F.col("extra_data")))
     att = attachment_records(attachments).withColumnRenamed("isprivate", "att_private")
-    j = with_author.withColumn("_ref", aid).join(att, F.col("_ref") == F.col("_aid"), "left")
+    # Most comments announce nothing (null _ref); they are spread by comment_id.
+    j = rows.left_join_spread(with_author.withColumn("_ref", aid), att, "_ref", "_aid", F.col("comment_id"))
     return j.select("comment_id", "bug_id", "bug_when", comment_body(options).alias("body"))
 
 
@@ -125,17 +125,15 @@ def rendered_comments(
     attachments: DataFrame,
     profiles: DataFrame,
     options: Options = DEFAULT,
-    distinct: bool = True,
 ) -> DataFrame:
     """Published comments of selected bugs whose author is found, with their bodies.
 
-    Keeps bug_when for ordering. ``distinct=False`` keeps repeated comment rows.
+    Keeps bug_when for ordering. comment_id is the comments' key (scan_comments checks it),
+    so rows are not regrouped by it.
     """
     c = longdescs.filter(
         (F.col("bug_id") >= F.lit(options.min_bug_id)) & published(F.col("isprivate"), options)
     )
-    if distinct:
-        c = c.dropDuplicates(["comment_id"])
     with_author = c.join(author_displays(profiles), F.col("who") == F.col("_uid"), "inner")
     return attach_and_render(with_author, attachments, options)
 

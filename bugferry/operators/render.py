@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bugferry.functions import text, time
+from bugferry.functions import rows, text, time
 from bugferry.operators.bugs import duplicate_lists, people_display, select_bugs
 from bugferry.options import DEFAULT, Options
 
@@ -56,12 +56,10 @@ def bugs_with_people(
     disp = people_display(profiles)
     rep = disp.select(F.col("userid").alias("_r"), F.col("display").alias("reporter_display"))
     asg = disp.select(F.col("userid").alias("_a"), F.col("display").alias("assignee_display"))
-    return (
-        select_bugs(bugs, options.min_bug_id)
-        .join(rep, F.col("reporter") == F.col("_r"), "left")
-        .join(asg, F.col("assigned_to") == F.col("_a"), "left")
-        .join(duplicate_lists(duplicates), F.col("bug_id") == F.col("dupe_of"), "left")
-    )
+    b = select_bugs(bugs, options.min_bug_id).join(rep, F.col("reporter") == F.col("_r"), "left")
+    # Unassigned bugs (null assigned_to) are spread by bug_id instead of meeting in one task.
+    b = rows.left_join_spread(b, asg, "assigned_to", "_a", F.col("bug_id"))
+    return b.join(duplicate_lists(duplicates), F.col("bug_id") == F.col("dupe_of"), "left")
 
 
 def render_issue_bodies(

@@ -73,7 +73,7 @@ def plan_outcomes(inp: TrackerInput, options: Options = DEFAULT) -> DataFrame:
         .distinct()
     )
 
-    comments = rendered_comments(inp.longdescs, inp.attachments, inp.profiles, options, distinct=False)
+    comments = rendered_comments(inp.longdescs, inp.attachments, inp.profiles, options)
     # Every document holds all its comment texts, so a bug whose texts alone pass the limit
     # is rejected before its comments are gathered. The sum reads two columns and needs no
     # join; at most total_bytes / max_document_bytes bugs pass it, so the set is small.

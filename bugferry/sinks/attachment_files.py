@@ -63,7 +63,6 @@ def file_manifest(
             & aid.isNotNull()
         )
         .select("comment_id", "bug_id", aid.alias("attach_id"))
-        .dropDuplicates(["comment_id"])
         .join(
             bugs.select(F.col("bug_id").alias("_b")).distinct(),
             F.col("bug_id") == F.col("_b"),

@@ -20,7 +20,7 @@ def test_documents_are_built_from_rendered_parts(spark, sf001):
     bodies = render.render_issue_bodies(t.bugs, t.profiles, t.duplicates).withColumnRenamed("body", "expected")
     mismatched = parsed.join(bodies, "bug_id").filter(F.col("d.issue.body") != F.col("expected"))
     assert mismatched.count() == 0
-    rendered = comments.rendered_comments(t.longdescs, t.attachments, t.profiles, distinct=False)
+    rendered = comments.rendered_comments(t.longdescs, t.attachments, t.profiles)
     expected = rendered.groupBy("bug_id").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("bug_when", "comment_id", "body"))), lambda s: s["body"]).alias("exp")
     )
