@@ -70,3 +70,25 @@ def test_dependency_closure_matches_bfs(spark):
     got = {(r.bug, r.dep): r.depth for r in graph.dependency_closure(df).collect()}
     edges = [(1, 2), (1, 3), (2, 4), (4, 1), (5, 6)]
     assert got == brute_closure(edges)
+
+
+def test_graph_jobs_match_brute_force_on_the_tables(spark, sf001, odd):
+    import re
+
+    from bugferry import jobs
+    from bugferry.sources.tables import Tables
+
+    for base in (sf001, odd):
+        t = Tables(spark, base)
+        edges = [(r.dupe, r.dupe_of) for r in t.duplicates.collect()]
+        got = {r.dupe: (r.root, r.hops, r.cycle) for r in jobs.duplicate_chain_roots(spark, base).collect()}
+        assert got == brute_roots(edges)
+        deps = []
+        for r in t.xml_bugs.select("bug_id", "dependson").collect():
+            b = (r.bug_id or "").strip(" \t\n\r\f\v")
+            for d in r.dependson or []:
+                d = (d or "").strip(" \t\n\r\f\v")
+                if re.fullmatch("[0-9]{1,18}", b) and re.fullmatch("[0-9]{1,18}", d):
+                    deps.append((int(b), int(d)))
+        got_c = {(r.bug, r.dep): r.depth for r in jobs.dependency_closure(spark, base).collect()}
+        assert got_c == brute_closure(deps)
