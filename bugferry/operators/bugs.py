@@ -58,9 +58,10 @@ def resolve_people(
     rep = disp.select(F.col("userid").alias("_r"), F.col("display").alias("reporter"))
     asg = disp.select(F.col("userid").alias("_a"), F.col("display").alias("assignee"))
     b = select_bugs(bugs, options.min_bug_id).select("bug_id", "reporter", "assigned_to")
-    j = b.withColumnRenamed("reporter", "reporter_id").join(rep, F.col("reporter_id") == F.col("_r"), "left")
-    # Unassigned bugs (null assigned_to) are spread by bug_id instead of meeting in one task.
-    j = rows.left_join_spread(j, asg, "assigned_to", "_a", F.col("bug_id"))
+    # A few shared accounts report or own many bugs, and many bugs have no assignee: hot and
+    # null keys are spread by bug_id instead of meeting in one task.
+    j = rows.salted_join(b.withColumnRenamed("reporter", "reporter_id"), rep, "reporter_id", "_r", "left", F.col("bug_id"))
+    j = rows.salted_join(j, asg, "assigned_to", "_a", "left", F.col("bug_id"))
     return j.select(
         "bug_id",
         "reporter",

@@ -134,7 +134,8 @@ def rendered_comments(
     c = longdescs.filter(
         (F.col("bug_id") >= F.lit(options.min_bug_id)) & published(F.col("isprivate"), options)
     )
-    with_author = c.join(author_displays(profiles), F.col("who") == F.col("_uid"), "inner")
+    # A few shared accounts write many comments: their rows are salted across tasks.
+    with_author = rows.salted_join(c, author_displays(profiles), "who", "_uid", "inner", F.col("comment_id"))
     return attach_and_render(with_author, attachments, options)
 
 

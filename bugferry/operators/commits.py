@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bugferry.functions import text, time
+from bugferry.functions.rows import salted_join
 from bugferry.operators.boards import join_cards_to_issues
 from bugferry.operators.snapshot import source_id_of, source_ids, current_issues
 from bugferry.options import DEFAULT
@@ -40,7 +41,11 @@ def match_commit_mentions(issues: DataFrame, commits: DataFrame) -> DataFrame:
     """(source_id, sha) for every commit mentioning a migrated issue's source id."""
     ids = migrated_source_ids(issues)
     tok = commit_tokens(commits).select("sha", "token")
-    return tok.join(ids, F.col("token") == F.col("source_id"), "inner").select("source_id", "sha").distinct()
+    return (
+        salted_join(tok, ids, "token", "source_id", "inner", F.col("sha"))
+        .select("source_id", "sha")
+        .distinct()
+    )
 
 
 def find_fix_commits(
@@ -76,7 +81,7 @@ def board_issue_ids(
 
 def mentions_of(board: DataFrame, tokens: DataFrame) -> DataFrame:
     return (
-        tokens.join(board, F.col("token") == F.col("source_id"), "inner")
+        salted_join(tokens, board, "token", "source_id", "inner", F.col("sha"))
         .select("issue_number", "source_id", "sha")
         .distinct()
     )
@@ -93,7 +98,7 @@ def fixed_but_open_issues(issues: DataFrame, commits: DataFrame) -> DataFrame:
     ids = cur.select(F.col("source_id").alias("_sid")).distinct()
     tok = commit_tokens(commits)
     per_id = (
-        tok.join(ids, F.col("token") == F.col("_sid"), "left_semi")
+        salted_join(tok, ids, "token", "_sid", "left_semi", F.col("sha"))
         .groupBy(F.col("token").alias("_tok"))
         .agg(F.count(F.lit(1)).alias("commits"), F.max("committed_at").alias("last_committed_at"))
     )
