@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The configured checkpoint folder; a new local one when none is configured."""
+    """The configured checkpoint folder. A local session without one gets a new local
+    folder; a cluster session without one is an error, since executors cannot share a
+    machine-local folder."""
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="bugferry-")
         sc.setCheckpointDir(root)
     elif not sc.getCheckpointDir():
