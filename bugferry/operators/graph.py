@@ -20,11 +20,12 @@ def duplicate_chain_roots(duplicates: DataFrame, max_rounds: int = 64) -> DataFr
 
     Pointer jumping: every unresolved dupe points ``hops`` edges ahead and doubles its reach
     each round, so a chain of length L resolves in about log2(L) rounds. A dupe with two
-    targets, or whose chain reaches one, is ambiguous (root null, not a cycle). Whatever is
-    still unresolved when a round resolves nothing more is on or leads into a cycle.
+    targets, or whose chain reaches one, is ambiguous (root null, not a cycle); a link to a
+    null target has root and hops null. Whatever is still unresolved when a round resolves
+    nothing more is on or leads into a cycle.
     """
     spark = duplicates.sparkSession
-    edges = duplicates.select("dupe", "dupe_of").distinct()
+    edges = duplicates.filter(F.col("dupe").isNotNull()).select("dupe", "dupe_of").distinct()
     nodes = edges.groupBy("dupe").agg(
         F.count(F.lit(1)).alias("_outs"), F.first("dupe_of").alias("_to")
     )
@@ -66,7 +67,7 @@ def duplicate_chain_roots(duplicates: DataFrame, max_rounds: int = 64) -> DataFr
     return state.select(
         "dupe",
         F.when(F.col("status") == "root", F.col("ptr")).alias("root"),
-        F.when(F.col("status") == "root", F.col("hops")).cast("int").alias("hops"),
+        F.when((F.col("status") == "root") & F.col("ptr").isNotNull(), F.col("hops")).cast("int").alias("hops"),
         (F.col("status") == "walk").alias("cycle"),
     )
 
@@ -109,3 +110,44 @@ def dependency_closure(xml: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         frontier = new
         depth += 1
     return known.select("bug", "dep", F.col("depth").cast("int").alias("depth"))
+
+
+# ---- reference SQL (DuckDB) over the same tables, used to test the operators above ----------
+
+# Walks each chain one edge at a time, remembering the bugs already on it.
+DUPLICATE_CHAIN_ROOTS_SQL = r"""
+WITH RECURSIVE
+links AS (SELECT DISTINCT dupe, dupe_of FROM duplicates WHERE dupe IS NOT NULL),
+node AS (SELECT dupe, count(*) AS outs, min(dupe_of) AS nxt FROM links GROUP BY dupe),
+walk(start, cur, hops, path, fin) AS (
+  SELECT dupe, dupe, 0, [dupe], CAST(NULL AS VARCHAR) FROM node
+  UNION ALL
+  SELECT w.start, n.nxt, w.hops + 1, list_append(w.path, n.nxt),
+         CASE WHEN n.outs > 1 THEN 'ambiguous'
+              WHEN n.nxt IS NULL THEN 'nowhere'
+              WHEN list_contains(w.path, n.nxt) THEN 'cycle'
+              WHEN m.dupe IS NULL THEN 'root' END
+  FROM walk w JOIN node n ON n.dupe = w.cur LEFT JOIN node m ON m.dupe = n.nxt
+  WHERE w.fin IS NULL)
+SELECT start AS dupe,
+       CASE WHEN fin = 'root' THEN cur END AS root,
+       CAST(CASE WHEN fin = 'root' THEN hops END AS INTEGER) AS hops,
+       fin = 'cycle' AS cycle
+FROM walk WHERE fin IS NOT NULL"""
+
+# Every path length up to the number of edges, then the shortest per pair.
+DEPENDENCY_CLOSURE_SQL = r"""
+WITH RECURSIVE
+ids AS (
+  SELECT regexp_replace(bug_id, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS b,
+         regexp_replace(d, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS d
+  FROM (SELECT bug_id, unnest(dependson) AS d FROM xml_bugs)),
+edges AS (
+  SELECT DISTINCT CAST(b AS BIGINT) AS bug, CAST(d AS BIGINT) AS dep FROM ids
+  WHERE regexp_matches(b, '^[0-9]{1,18}$') AND regexp_matches(d, '^[0-9]{1,18}$')),
+reach(bug, dep, depth) AS (
+  SELECT bug, dep, 1 FROM edges
+  UNION
+  SELECT r.bug, e.dep, r.depth + 1 FROM reach r JOIN edges e ON e.bug = r.dep
+  WHERE r.depth < (SELECT count(*) FROM edges))
+SELECT bug, dep, CAST(min(depth) AS INTEGER) AS depth FROM reach GROUP BY bug, dep"""

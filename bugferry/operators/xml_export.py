@@ -585,3 +585,64 @@ SELECT map, value, count(*) AS n FROM (
   UNION ALL
   SELECT 'status', bug_status FROM xml_bugs WHERE bug_status NOT IN ('CONFIRMED', 'IN_PROGRESS', 'RESOLVED')
 ) GROUP BY map, value"""
+
+
+def _person_sql(s: str, empty: str = "NULL") -> str:
+    """A person STRUCT<_VALUE, _name> as text under the default (empty) login map."""
+    return (
+        f"CASE WHEN {s}._VALUE IS NULL THEN {empty} "
+        f"WHEN coalesce({s}._name, '') <> '' AND NOT contains({s}._name, '@') "
+        f"THEN {s}._name || ' &lt;<' || {s}._VALUE || '>&gt;' ELSE {s}._VALUE END"
+    )
+
+
+def _bug_refs_sql(x: str) -> str:
+    """'bug 12' -> 'bug #12' in DuckDB's dialect."""
+    return rf"regexp_replace({x}, '([bB][uU][gG])[ \t\n\r\f\v]+([0-9]+)', '\1 #\2', 'g')"
+
+
+MAP_IDENTITIES_SQL = f"""
+SELECT export_file, record_pos,
+  {_person_sql("reporter")} AS reporter,
+  {_person_sql("assigned_to")} AS assignee,
+  cc AS ccs,
+  list_transform(long_desc, lambda c: {_person_sql("c.who")}) AS authors,
+  CASE WHEN starts_with({_person_sql("assigned_to")}, '@')
+       THEN [substr(assigned_to._VALUE, 2)] ELSE CAST([] AS VARCHAR[]) END AS assignees
+FROM xml_bugs"""
+
+_ATTACHMENT_SUMMARY_SQL = (
+    "'> Attached file: ' || coalesce(att.filename, '') || ' (' || coalesce(att.type, '') || ', ' "
+    "|| coalesce(att.size, '') || ' bytes)' || chr(10) || '> Description:   ' || coalesce(att.desc, '')"
+)
+
+RENDER_XML_COMMENTS_SQL = f"""
+WITH c AS (
+  SELECT export_file, record_pos, attachment, CAST(pos AS INTEGER) AS pos, c.*,
+         {_person_sql("c.who", "''")} AS author
+  FROM (SELECT export_file, record_pos, attachment, unnest(range(len(long_desc))) AS pos,
+               unnest(long_desc) AS c
+        FROM xml_bugs WHERE len(long_desc) > 0)
+  WHERE coalesce(c._isprivate = '1', false) = false),
+a AS (
+  SELECT *, list_filter(coalesce(attachment, []), lambda x: x.attachid = attachid
+                        AND coalesce(x._isprivate = '1', false) = false)[1] AS att
+  FROM c)
+SELECT export_file, record_pos, pos,
+  '## Bugzilla Comment ID: ' || {_bug_refs_sql("coalesce(commentid, '')")}
+  || chr(10) || 'Date: ' || {_bug_refs_sql("coalesce(bug_when, '')")}
+  || chr(10) || 'From: ' || {_bug_refs_sql("author")}
+  || chr(10) || chr(10) || {_bug_refs_sql("coalesce(thetext, '')")} || chr(10) || chr(10)
+  || CASE WHEN att IS NULL THEN ''
+          ELSE {_bug_refs_sql(_ATTACHMENT_SUMMARY_SQL)} || chr(10) || chr(10) END AS body
+FROM a"""
+
+DROP_IGNORED_FIELDS_SQL = """
+SELECT export_file, record_pos, bug_id, short_desc, component, version, bug_status, resolution, priority,
+  bug_severity, creation_ts, delta_ts, reporter, assigned_to, cc, dup_id, dependson, blocked, see_also,
+  list_transform(long_desc, lambda c: {'commentid': c.commentid, 'attachid': c.attachid, 'who': c.who,
+                                       'bug_when': c.bug_when, 'thetext': c.thetext}) AS long_desc,
+  list_transform(attachment, lambda a: {'attachid': a.attachid, 'desc': a.desc, 'filename': a.filename,
+                                        'type': a.type, 'size': a.size, 'isurl': a.isurl}) AS attachment,
+  cf_browser, keywords
+FROM xml_bugs"""

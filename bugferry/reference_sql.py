@@ -5,11 +5,11 @@ defines ``NAME_SQL``; the tests compare each job with it."""
 from __future__ import annotations
 
 from bugferry import jobs
-from bugferry.operators import audit, boards, bugs, comments, commits, render, snapshot, xml_export
+from bugferry.operators import audit, boards, bugs, comments, commits, graph, render, snapshot, xml_export
 from bugferry.plans import xml_migration
 from bugferry.sources import scans
 
-MODULES = [bugs, render, comments, snapshot, boards, commits, xml_export, audit, xml_migration, scans]
+MODULES = [bugs, render, comments, snapshot, boards, commits, graph, xml_export, audit, xml_migration, scans]
 
 
 def reference_sql() -> dict[str, str]:

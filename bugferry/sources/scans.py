@@ -220,3 +220,23 @@ SELECT export_file, record_pos, bug_id,
        CAST(coalesce(len(attachment), 0) AS INTEGER) AS attachments,
        coalesce(regexp_matches(t, '^[0-9]{1,18}$'), false) AS valid
 FROM (SELECT *, regexp_replace(bug_id, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS t FROM xml_bugs)"""
+
+SCAN_COMMENTS_SQL = """
+SELECT DISTINCT comment_id, bug_id, who, bug_when, thetext, type, extra_data, isprivate
+FROM longdescs
+WHERE bug_id IS NOT NULL AND comment_id IN (
+  SELECT comment_id FROM (
+    SELECT DISTINCT comment_id, bug_id, who, bug_when, thetext, type, extra_data, isprivate
+    FROM longdescs WHERE comment_id IS NOT NULL)
+  GROUP BY comment_id HAVING count(*) = 1)"""
+
+SCAN_DIMENSIONS_SQL = """
+WITH entries AS (
+  SELECT 'person' AS kind, userid AS id, CAST(NULL AS BIGINT) AS ref, realname AS name, login_name AS detail FROM profiles
+  UNION
+  SELECT 'component', id, NULL, name, NULL FROM components
+  UNION
+  SELECT 'duplicate', dupe, dupe_of, NULL, NULL FROM duplicates)
+SELECT kind, id, ref, name, detail
+FROM (SELECT *, count(*) OVER (PARTITION BY kind, id, ref) AS n FROM entries)
+WHERE n = 1"""

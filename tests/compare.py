@@ -39,7 +39,8 @@ def norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
+        # DuckDB returns a STRUCT as a dict in field order; compare it like a Spark Row.
+        return tuple(norm(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(norm(x) for x in v)
     return v

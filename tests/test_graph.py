@@ -39,6 +39,15 @@ def test_chain_roots_match_a_walk(spark):
     assert got == brute_roots(edges)
 
 
+def test_chain_roots_with_null_links(spark):
+    # Invented rows (dupe_of, dupe): 50 links to nothing and 51 chains into it; a row with
+    # no dupe names nothing; 7 is a plain duplicate of 8.
+    rows = [(None, 50), (50, 51), (7, None), (8, 7)]
+    df = spark.createDataFrame(rows, "dupe_of bigint, dupe bigint")
+    got = {r.dupe: (r.root, r.hops, r.cycle) for r in graph.duplicate_chain_roots(df).collect()}
+    assert got == {50: (None, None, False), 51: (None, None, False), 7: (8, 1, False)}
+
+
 def brute_closure(edges):
     adj = {}
     for a, b in set(edges):
