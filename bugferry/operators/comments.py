@@ -203,11 +203,14 @@ SELECT comment_id, bug_id, attach_id, stored_name,
        'https://files.example.invalid/att/' || url_encode(stored_name) AS link
 FROM m"""
 
-RENDER_COMMENTS_SQL = rf"""
+
+def _rendered_comments_sql(extra: str = "") -> str:
+    """Rendered comments, with ``extra`` columns of ``longdescs c`` after bug_id."""
+    return rf"""
 WITH {ATTACHMENT_COMMENTS_CTE}, p AS (
   SELECT userid, coalesce(realname, '') || ' \<<' || login_name || '>\>' AS display FROM profiles
 )
-SELECT c.comment_id, c.bug_id,
+SELECT c.comment_id, c.bug_id,{extra}
   'Bugzilla Comment ID: ' || c.comment_id || chr(10)
   || 'Date: ' || coalesce(strftime(c.bug_when, '%Y-%m-%d %H:%M:%S'), '') || chr(10)
   || 'From: ' || p.display || chr(10) || chr(10)
@@ -225,6 +228,11 @@ LEFT JOIN ac ON ac.comment_id = c.comment_id
 LEFT JOIN attachments a ON a.attach_id = ac.attach_id
 WHERE c.bug_id >= 2 AND coalesce(c.isprivate, 0) <> 1"""
 
+
+RENDER_COMMENTS_SQL = _rendered_comments_sql()
+# The same rows with each comment's time, for ordering a bug's comments.
+TIMED_COMMENTS_QUERY = _rendered_comments_sql(" c.bug_when,")
+
 NEST_COMMENTS_SQL = """
 SELECT b.bug_id, coalesce(l.ids, []::BIGINT[]) AS comment_ids, len(coalesce(l.ids, []::BIGINT[])) AS n
 FROM bugs b LEFT JOIN (

@@ -646,3 +646,28 @@ SELECT export_file, record_pos, bug_id, short_desc, component, version, bug_stat
                                         'type': a.type, 'size': a.size, 'isurl': a.isurl}) AS attachment,
   cf_browser, keywords
 FROM xml_bugs"""
+
+RENDER_XML_BODIES_SQL = rf"""
+WITH rc AS ({RENDER_XML_COMMENTS_SQL}),
+rel AS ({RENDER_RELATIONS_SQL}),
+cm AS (SELECT export_file, record_pos, string_agg(body, chr(10) ORDER BY pos) AS comments
+       FROM rc GROUP BY export_file, record_pos),
+r AS (SELECT *, regexp_replace(bug_id, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS t FROM xml_bugs)
+SELECT r.export_file, r.record_pos,
+  chr(10) || '# Bugzilla Bug ID: ' || coalesce(nullif(ltrim(r.t, '0'), ''), '0')
+  || chr(10) || 'Date: ' || coalesce(r.creation_ts, '')
+  || chr(10) || 'From: ' || coalesce({_person_sql("r.reporter")}, '')
+  || chr(10) || 'To:   ' || coalesce({_person_sql("r.assigned_to")}, '')
+  || chr(10) || 'Version: ' || coalesce(r.version, '') || chr(10)
+  || CASE WHEN len(r.cc) > 0 THEN 'CC:   ' || array_to_string(r.cc, ', ') || chr(10) ELSE '' END
+  || chr(10)
+  || coalesce('Duplicates:   ' || rel.duplicates || chr(10), '')
+  || coalesce('Depends on:   ' || rel.depends_on || chr(10), '')
+  || coalesce('Blocker for:  ' || rel.blocks || chr(10), '')
+  || coalesce('See also:     ' || rel.see_also || chr(10), '')
+  || 'Last updated: ' || coalesce(r.delta_ts, '') || chr(10) || chr(10) || chr(10)
+  || coalesce(cm.comments, '') AS body
+FROM r
+JOIN rel ON rel.export_file = r.export_file AND rel.record_pos = r.record_pos
+LEFT JOIN cm ON cm.export_file = r.export_file AND cm.record_pos = r.record_pos
+WHERE regexp_full_match(r.t, '[0-9]+')"""

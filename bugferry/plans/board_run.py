@@ -104,3 +104,29 @@ def run_backfill(
     append_audit_log(spark, t.issues, t.board_columns, t.cards, os.path.join(out, "audit_log"), run_id, options)
     run_summary(t, None, options).write.mode("errorifexists").parquet(os.path.join(out, "summary"))
     return planned.select("issue_id", "issue_number", "column_id")
+
+
+# ---- reference SQL (DuckDB) over the same tables, default board 'Cleanup' / 'To do' ----------
+
+
+def _summary_sql() -> str:
+    from bugferry.operators.snapshot import CURRENT_ISSUES_CTE
+
+    plan = f"({xm.PLAN_ISSUE_SYNC_SQL})"
+    metrics = [
+        ("issues_seen", f"(WITH {CURRENT_ISSUES_CTE} SELECT count(*) FROM cur WHERE state = 'open')"),
+        ("cards_indexed", f"(SELECT count(*) FROM ({boards.CARD_INDEX_SQL}))"),
+        (
+            "cards_checked",
+            f"(SELECT count(DISTINCT card_id) FROM cards WHERE column_id IN "
+            f"(SELECT column_id FROM ({boards.RESOLVE_BOARD_COLUMN_SQL})))",
+        ),
+        ("cards_planned", f"(SELECT count(*) FROM ({boards.BACKFILL_BOARD_SQL}))"),
+        ("postponed", f"(SELECT count(*) FILTER (WHERE action = 'postpone') FROM {plan})"),
+        ("created", f"(SELECT count(*) FILTER (WHERE action IN ('create', 'create_update')) FROM {plan})"),
+        ("updated", f"(SELECT count(*) FILTER (WHERE action IN ('update', 'create_update')) FROM {plan})"),
+    ]
+    return "\nUNION ALL\n".join(f"SELECT '{m}' AS metric, CAST({v} AS BIGINT) AS value" for m, v in metrics)
+
+
+RUN_SUMMARY_SQL = _summary_sql()

@@ -207,3 +207,37 @@ def build_import_payloads(inp: TrackerInput, options: Options = DEFAULT) -> Data
     """The nested import document of each accepted bug, as columns."""
     return plan_table_migration(inp, options).documents.select("bug_id", "issue", "comments")
 
+
+
+# ---- reference SQL (DuckDB) over the same tables, with the default options ------------------
+
+
+def _payloads_sql() -> str:
+    from bugferry.operators.audit import DANGLING_REFERENCES_REPORT_SQL
+    from bugferry.operators.bugs import DERIVE_LABELS_SQL, FORMAT_TIMESTAMPS_SQL
+    from bugferry.operators.comments import TIMED_COMMENTS_QUERY
+    from bugferry.operators.render import RENDER_ISSUE_BODIES_SQL
+
+    return f"""
+WITH bodies AS ({RENDER_ISSUE_BODIES_SQL}),
+ts AS ({FORMAT_TIMESTAMPS_SQL}),
+lab AS ({DERIVE_LABELS_SQL}),
+cs AS (
+  SELECT bug_id, list({{'body': body}} ORDER BY bug_when NULLS FIRST, comment_id, body) AS comments
+  FROM ({TIMED_COMMENTS_QUERY}) GROUP BY bug_id),
+bad AS (
+  SELECT bug_id FROM ({DANGLING_REFERENCES_REPORT_SQL})
+  UNION SELECT bug_id FROM bugs WHERE creation_ts IS NULL)
+SELECT b.bug_id,
+  {{'title': b.short_desc, 'body': bodies.body, 'created_at': ts.created_at,
+    'closed': coalesce(b.bug_status = 'RESOLVED', false), 'labels': lab.labels}} AS issue,
+  coalesce(cs.comments, CAST([] AS STRUCT(body VARCHAR)[])) AS comments
+FROM bugs b
+JOIN bodies ON bodies.bug_id = b.bug_id
+JOIN ts ON ts.bug_id = b.bug_id
+JOIN lab ON lab.bug_id = b.bug_id
+LEFT JOIN cs ON cs.bug_id = b.bug_id
+WHERE b.bug_id >= 2 AND b.bug_id NOT IN (SELECT bug_id FROM bad)"""
+
+
+BUILD_IMPORT_PAYLOADS_SQL = _payloads_sql()

@@ -327,3 +327,16 @@ SELECT b.bug_id, coalesce(per.n, 0) AS issues, CASE WHEN per.n = 1 THEN per.num
        ELSE 'ok' END AS outcome
 FROM bugs b LEFT JOIN per ON per.source_id = CAST(b.bug_id AS VARCHAR)
 WHERE b.bug_id >= 2""")
+
+RENUMBER_POSTPONED_SQL = _with_sources(f"""p AS (
+  SELECT number, source_id FROM ({PLAN_ISSUE_SYNC_SQL}) WHERE action = 'postpone'
+), reuse AS (
+  SELECT source_id, min(issue_number) AS num FROM src WHERE source_id IS NOT NULL GROUP BY source_id
+), top AS (
+  SELECT greatest((SELECT count(*) FROM xml_bugs), (SELECT coalesce(max(number), 0) FROM cur)) AS last
+)
+SELECT p.number AS orig_number, p.source_id,
+  CASE WHEN reuse.num IS NOT NULL THEN reuse.num
+       ELSE top.last + row_number() OVER (PARTITION BY reuse.num IS NULL ORDER BY p.number) END AS new_number,
+  reuse.num IS NOT NULL AS reused
+FROM p LEFT JOIN reuse ON reuse.source_id = p.source_id CROSS JOIN top""")

@@ -6,10 +6,11 @@ from __future__ import annotations
 
 from bugferry import jobs
 from bugferry.operators import audit, boards, bugs, comments, commits, graph, render, snapshot, xml_export
-from bugferry.plans import xml_migration
+from bugferry.plans import board_run, table_migration, xml_migration
 from bugferry.sources import scans
+from bugferry.streaming import jobs as streams
 
-MODULES = [bugs, render, comments, snapshot, boards, commits, graph, xml_export, audit, xml_migration, scans]
+MODULES = [bugs, render, comments, snapshot, boards, commits, graph, xml_export, audit, xml_migration, board_run, table_migration, scans, streams]
 
 
 def reference_sql() -> dict[str, str]:

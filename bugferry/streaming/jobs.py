@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bugferry.functions import text
 from bugferry.operators.comments import attach_and_render, author_displays, published
-from bugferry.operators.commits import board_issue_ids
+from bugferry.operators.commits import FIND_FIX_COMMITS_SQL, board_issue_ids
 from bugferry.options import DEFAULT, Options
 from bugferry.sources.schemas import COMMITS, LONGDESCS
 
@@ -132,3 +132,9 @@ def stream_comment_migration(
     return spark.read.schema(COMMENT_SCHEMA + ", batch_id bigint").parquet(out_path).select(
         "comment_id", "bug_id", "body"
     )
+
+
+# ---- reference SQL (DuckDB) over the same tables, used to test the jobs above ---------------
+
+# Once the whole commit table has been consumed, the stream's output equals the batch job's.
+STREAM_FIX_COMMITS_SQL = FIND_FIX_COMMITS_SQL
