@@ -76,7 +76,7 @@ def page_slice(
             F.col("number").alias("issue_number"),
             F.lit(0).alias("page"),
             F.lit(0).alias("pos"),
-        ).limit(0)
+        ).filter(F.lit(False))
     top = open_issues(issues).select("id", "number").orderBy("number", "id").limit(end)
     rank = F.row_number().over(Window.orderBy("number", "id")) - 1
     ranked = top.withColumn("_r", rank)

@@ -476,7 +476,7 @@ def unconverted_fields_report(xml: DataFrame) -> DataFrame:
         parts.append(exploded.select(*KEY, F.explode(F.array(*leaves)).alias("e")))
     if not parts:
         return r.select(*KEY, F.lit(None).cast("string").alias("field"), F.lit(None).cast("int").alias("pos"),
-                        F.lit(None).cast("int").alias("length"), F.lit(None).cast("string").alias("value")).limit(0)
+                        F.lit(None).cast("int").alias("length"), F.lit(None).cast("string").alias("value")).filter(F.lit(False))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -671,3 +671,17 @@ FROM r
 JOIN rel ON rel.export_file = r.export_file AND rel.record_pos = r.record_pos
 LEFT JOIN cm ON cm.export_file = r.export_file AND cm.record_pos = r.record_pos
 WHERE regexp_full_match(r.t, '[0-9]+')"""
+
+# The leaves of the export that are neither converted nor ignored: cf_browser and keywords at
+# bug level, isurl in attachments.
+UNCONVERTED_FIELDS_REPORT_SQL = """
+SELECT export_file, record_pos, field, pos, CAST(length(value) AS INTEGER) AS length, value FROM (
+  SELECT export_file, record_pos, 'cf_browser' AS field, CAST(NULL AS INTEGER) AS pos, cf_browser AS value
+  FROM xml_bugs
+  UNION ALL
+  SELECT export_file, record_pos, 'keywords', NULL, keywords FROM xml_bugs
+  UNION ALL
+  SELECT export_file, record_pos, 'attachment.isurl', CAST(pos AS INTEGER), a.isurl
+  FROM (SELECT export_file, record_pos, unnest(range(len(attachment))) AS pos, unnest(attachment) AS a
+        FROM xml_bugs WHERE len(attachment) > 0))
+WHERE value IS NOT NULL AND value <> ''"""

@@ -130,3 +130,18 @@ def _summary_sql() -> str:
 
 
 RUN_SUMMARY_SQL = _summary_sql()
+
+
+def _audit_sql(run_id: str) -> str:
+    from bugferry.operators.snapshot import CURRENT_ISSUES_CTE
+
+    return f"""
+WITH {CURRENT_ISSUES_CTE}
+SELECT '{run_id}' AS run_id, 'issue_seen' AS kind, id AS issue_id, number AS issue_number
+FROM cur WHERE state = 'open'
+UNION ALL
+SELECT '{run_id}', 'card_request', issue_id, issue_number FROM ({boards.BACKFILL_BOARD_SQL})"""
+
+
+# The rows of the run 'board-run', appended after another run to the same log.
+APPEND_AUDIT_LOG_SQL = _audit_sql("board-run")

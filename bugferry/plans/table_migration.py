@@ -241,3 +241,6 @@ WHERE b.bug_id >= 2 AND b.bug_id NOT IN (SELECT bug_id FROM bad)"""
 
 
 BUILD_IMPORT_PAYLOADS_SQL = _payloads_sql()
+
+WRITE_IMPORT_PAYLOADS_SQL = f"""
+SELECT bug_id, row_number() OVER (ORDER BY bug_id) AS seq FROM ({BUILD_IMPORT_PAYLOADS_SQL})"""
