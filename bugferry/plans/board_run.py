@@ -17,16 +17,29 @@ from bugferry.plans.xml_run import write_outbox_table
 AUDIT_SCHEMA = "kind string, issue_id bigint, issue_number bigint, run_id string"
 
 
+def _planned_cards(
+    issues: DataFrame, board_columns: DataFrame, cards: DataFrame, options: Options, planned: DataFrame | None
+) -> DataFrame:
+    """The run's planned cards: ``planned`` when the run already wrote them, else the plan."""
+    if planned is not None:
+        return planned
+    return boards.backfill_board(issues, board_columns, cards, options.project, options.column)
+
+
 def audit_rows(
-    issues: DataFrame, board_columns: DataFrame, cards: DataFrame, options: Options = DEFAULT
+    issues: DataFrame,
+    board_columns: DataFrame,
+    cards: DataFrame,
+    options: Options = DEFAULT,
+    planned: DataFrame | None = None,
 ) -> DataFrame:
     seen = open_issues(issues).select(
         F.lit("issue_seen").alias("kind"), F.col("id").alias("issue_id"), F.col("number").alias("issue_number")
     )
-    planned = boards.backfill_board(issues, board_columns, cards, options.project, options.column).select(
+    requests = _planned_cards(issues, board_columns, cards, options, planned).select(
         F.lit("card_request").alias("kind"), "issue_id", "issue_number"
     )
-    return seen.unionByName(planned)
+    return seen.unionByName(requests)
 
 
 def append_audit_log(
@@ -37,13 +50,15 @@ def append_audit_log(
     log_path: str,
     run_id: str,
     options: Options = DEFAULT,
+    planned: DataFrame | None = None,
 ) -> None:
     """Add one run's rows to the log partitioned by run_id.
 
     Only the run's own partition is (re)written, so other runs stay as they are and a
-    retried run replaces its partial rows instead of doubling them.
+    retried run replaces its partial rows instead of doubling them. ``planned`` is the
+    run's card plan when it has been written already, so it is read rather than recomputed.
     """
-    rows = audit_rows(issues, board_columns, cards, options).withColumn("run_id", F.lit(run_id))
+    rows = audit_rows(issues, board_columns, cards, options, planned).withColumn("run_id", F.lit(run_id))
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -59,8 +74,13 @@ def read_audit_log(spark: SparkSession, log_path: str, run_id: str | None = None
     return log.select("run_id", "kind", "issue_id", "issue_number")
 
 
-def run_summary(t, numbers: DataFrame | None = None, options: Options = DEFAULT) -> DataFrame:
-    """One row per metric of one set of board and XML runs; zero counts are kept."""
+def run_summary(
+    t, numbers: DataFrame | None = None, options: Options = DEFAULT, planned: DataFrame | None = None
+) -> DataFrame:
+    """One row per metric of one set of board and XML runs; zero counts are kept.
+
+    ``numbers`` and ``planned`` are the saved record numbers and card plan, when a run has
+    written them; otherwise they are computed here."""
     bc, cards = t.board_columns, t.cards
 
     def metric(name: str, df: DataFrame, expr=None) -> DataFrame:
@@ -75,7 +95,7 @@ def run_summary(t, numbers: DataFrame | None = None, options: Options = DEFAULT)
         metric("issues_seen", open_issues(t.issues)),
         metric("cards_indexed", boards.card_index(bc, cards, options.project)),
         metric("cards_checked", in_column.select("card_id").distinct()),
-        metric("cards_planned", boards.backfill_board(t.issues, bc, cards, options.project, options.column)),
+        metric("cards_planned", _planned_cards(t.issues, bc, cards, options, planned)),
         metric("postponed", plan, F.count(F.when(a == "postpone", 1))),
         metric("created", plan, F.count(F.when(a.isin("create", "create_update"), 1))),
         metric("updated", plan, F.count(F.when(a.isin("update", "create_update"), 1))),
@@ -101,8 +121,10 @@ def run_backfill(
         "state string, action string"
     )
     write_outbox_table(xm.action_outbox(no_issues, planned), os.path.join(out, "outbox"))
-    append_audit_log(spark, t.issues, t.board_columns, t.cards, os.path.join(out, "audit_log"), run_id, options)
-    run_summary(t, None, options).write.mode("errorifexists").parquet(os.path.join(out, "summary"))
+    append_audit_log(
+        spark, t.issues, t.board_columns, t.cards, os.path.join(out, "audit_log"), run_id, options, planned
+    )
+    run_summary(t, None, options, planned).write.mode("errorifexists").parquet(os.path.join(out, "summary"))
     return planned.select("issue_id", "issue_number", "column_id")
 
 
