@@ -3,7 +3,7 @@
 A mention is '#' followed by a maximal run of ASCII digits, compared as text: '#012' and
 '#123' do not mention 12. Tokens are extracted once per distinct commit and joined to the
 source ids by equality, so the search is a hash join, not a substring scan per issue. A
-hot token (such as '#4') is a skewed join key; adaptive execution splits it.
+hot token (such as '#4') is a skewed join key; its rows are salted over several tasks.
 """
 
 from __future__ import annotations
