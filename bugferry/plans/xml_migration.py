@@ -340,3 +340,26 @@ SELECT p.number AS orig_number, p.source_id,
        ELSE top.last + row_number() OVER (PARTITION BY reuse.num IS NULL ORDER BY p.number) END AS new_number,
   reuse.num IS NOT NULL AS reused
 FROM p LEFT JOIN reuse ON reuse.source_id = p.source_id CROSS JOIN top""")
+
+
+def _records_sql() -> str:
+    return f"""
+WITH n AS (
+  SELECT *, row_number() OVER (ORDER BY export_file, record_pos) AS number FROM xml_bugs
+), body AS ({xe.RENDER_XML_BODIES_SQL}),
+vals AS ({xe.MAP_VALUES_SQL}),
+lab AS ({xe.MAP_LABELS_SQL}),
+ppl AS ({xe.MAP_IDENTITIES_SQL}),
+plan AS ({PLAN_ISSUE_SYNC_SQL})
+SELECT n.number, n.bug_id AS source_id, n.short_desc AS title, body.body, vals.state, lab.labels,
+       ppl.assignees, n.creation_ts AS created_at, n.delta_ts AS updated_at, n.version,
+       ppl.reporter AS author, plan.action
+FROM n
+LEFT JOIN body ON body.export_file = n.export_file AND body.record_pos = n.record_pos
+JOIN vals ON vals.export_file = n.export_file AND vals.record_pos = n.record_pos
+JOIN lab ON lab.export_file = n.export_file AND lab.record_pos = n.record_pos
+JOIN ppl ON ppl.export_file = n.export_file AND ppl.record_pos = n.record_pos
+JOIN plan ON plan.number = n.number"""
+
+
+MIGRATE_XML_SQL = _records_sql()
