@@ -139,3 +139,23 @@ def write_attachment_files(
     written = with_bytes.mapInPandas(_writer(os.path.abspath(files_dir) if "://" not in files_dir else files_dir), MANIFEST_SCHEMA)
     written.write.mode("errorifexists").parquet(manifest_dir)
     return spark.read.parquet(manifest_dir)
+
+
+# ---- reference SQL (DuckDB) over the same tables: the manifest the writer returns ----------
+
+WRITE_ATTACHMENT_FILES_SQL = r"""
+WITH c AS (
+  SELECT DISTINCT comment_id, bug_id,
+         regexp_replace(extra_data, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS x
+  FROM longdescs WHERE bug_id >= 2 AND type = 5 AND coalesce(isprivate, 0) <> 1
+), blob AS (
+  SELECT id, octet_length(any_value(thedata)) AS n FROM attach_data GROUP BY id HAVING count(*) = 1
+), a AS (
+  SELECT DISTINCT attach_id, bug_id, filename FROM attachments WHERE coalesce(isprivate, 0) <> 1
+)
+SELECT c.comment_id, c.bug_id, a.attach_id,
+       c.bug_id || '_' || c.comment_id || '_' || replace(replace(coalesce(a.filename, ''), '/', '_'), chr(92), '_') AS stored_name,
+       blob.n AS bytes
+FROM c JOIN a ON a.attach_id = TRY_CAST(c.x AS BIGINT) AND a.bug_id = c.bug_id
+JOIN blob ON blob.id = a.attach_id
+WHERE regexp_full_match(c.x, '[0-9]{1,18}')"""
