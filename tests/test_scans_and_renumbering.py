@@ -65,3 +65,28 @@ def test_outbox_orders_issue_requests_before_cards(spark, sf001):
             assert payload["content_type"] == "Issue" and r.path.endswith("/cards")
         else:
             assert set(payload) >= {"title", "body", "labels", "assignees"}
+
+
+def test_scan_commits_keeps_one_listed_row_per_sha(spark):
+    import os
+
+    from tests.compare import duck, norm
+
+    # Invented commit rows: one commit listed under two refs, one sha listed with two
+    # different messages (either is right) and a plain commit.
+    t = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    cols = "sha string, author string, committed_at timestamp, message string"
+    rows = [("a" * 40, "x", t, "Fix #12\nline two"), ("a" * 40, "x", t, "Fix #12\nline two"),
+            ("b" * 40, "y", t, "Refs #1"), ("b" * 40, "y", t, "Refs #2 ü"), ("c" * 40, "z", t, "merge")]
+    got = [tuple(norm(x) for x in r) for r in scans.scan_commits(spark.createDataFrame(rows, cols)).collect()]
+    assert sorted(r[0] for r in got) == ["a" * 40, "b" * 40, "c" * 40]
+    assert all(r in {tuple(norm(x) for x in row) for row in rows} for r in got)
+
+    for folder in ("sf0.01", "odd"):
+        base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+        listed = {}
+        for r in duck(base).execute("SELECT sha, author, committed_at, message FROM commits").fetchall():
+            listed.setdefault(r[0], set()).add(tuple(norm(x) for x in r))
+        out = [tuple(norm(x) for x in r) for r in jobs.scan_commits(spark, base).collect()]
+        assert sorted(r[0] for r in out) == sorted(listed)
+        assert all(r in listed[r[0]] for r in out)
