@@ -48,7 +48,10 @@ def scan_comments(longdescs: DataFrame) -> tuple[DataFrame, DataFrame]:
     same = F.col("_lo").eqNullSafe(F.col("_hi"))
     good = agg.filter(same & F.col("_lo.bug_id").isNotNull()).select("comment_id", "_lo.*")
     conflict_ids = agg.filter(~same).select(F.col("comment_id").alias("_cid"))
-    conflicting = keyed.join(conflict_ids, F.col("comment_id") == F.col("_cid"), "left_semi")
+    # A keyless row of a conflicting id is quarantined once, as keyless.
+    conflicting = keyed.filter(F.col("bug_id").isNotNull()).join(
+        conflict_ids, F.col("comment_id") == F.col("_cid"), "left_semi"
+    )
     quarantine = _reason(keyless, "null_key").unionByName(_reason(conflicting, "conflicting_rows"))
     return good.select(*cols), quarantine.dropDuplicates()
 

@@ -24,14 +24,15 @@ def test_scan_bugs_quarantines_null_and_repeated_ids(spark):
 def test_scan_comments_collapses_repeats_and_quarantines_conflicts(spark):
     t = dt.datetime(2020, 1, 1)
     cols = "comment_id bigint, bug_id bigint, who bigint, bug_when timestamp_ntz, thetext string, type int, extra_data string, isprivate int"
-    # Invented comment rows: an exact repeat, a conflicting pair and a keyless row.
+    # Invented comment rows: an exact repeat, a conflicting pair, a keyless row and a keyless
+    # row sharing its id with a keyed one.
     rows = [(1, 10, 1, t, "x\r\n ", 0, None, 0), (1, 10, 1, t, "x\r\n ", 0, None, 0),
             (2, 10, 1, t, "a", 0, None, 0), (2, 10, 1, t, "b", 0, None, 0),
-            (3, None, 1, t, "c", 0, None, 0)]
+            (3, None, 1, t, "c", 0, None, 0), (4, None, 1, t, "d", 0, None, 0), (4, 11, 1, t, "d", 0, None, 0)]
     good, bad = scans.scan_comments(spark.createDataFrame(rows, cols))
     assert [(r.comment_id, r.thetext) for r in good.collect()] == [(1, "x\r\n ")]
     assert sorted((r.comment_id, r.reason) for r in bad.collect()) == [
-        (2, "conflicting_rows"), (2, "conflicting_rows"), (3, "null_key")]
+        (2, "conflicting_rows"), (2, "conflicting_rows"), (3, "null_key"), (4, "conflicting_rows"), (4, "null_key")]
 
 
 def test_renumbering_follows_its_rule(spark, sf001):
