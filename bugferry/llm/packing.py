@@ -128,6 +128,7 @@ def pack(pieces: DataFrame, capacity: int = 1024, per_task: int = PER_TASK) -> D
     final. If its number of sequences meets the lower bound, all but its emptiest one are final
     too; other sequences give their pieces back for the next round. The last round has one
     partition's worth of pieces, or as many as no longer shrink, and keeps all of its sequences.
+    Against one packing of all pieces together, a partition can cost one sequence more.
     An empty input gives an empty result.
     """
     names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
