@@ -41,7 +41,8 @@ class Codec:
         #: The first characters of pieces, so that a search can stop early.
         self.heads = {p[:n] for p in self.ids for n in range(1, len(p))}
         self.of_byte = {i: b for b, i in enumerate(self.bytes)}
-        self.apart: dict[tuple[str, str], bool] = {}
+        #: By piece: whether each text can be the next piece.
+        self.following: dict[str, dict[str, bool]] = {}
         self.words: dict[str, list[int]] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -55,25 +56,29 @@ class Codec:
             i = scores.index(best)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
-    def stays_apart(self, a: str, b: str) -> bool:
-        known = self.apart.get((a, b))
-        if known is None:
-            known = self.apart[a, b] = self.merged(a + b) == [a, b]
-        return known
+    def can_follow(self, before: str, text: str) -> bool:
+        """Whether ``text`` is a piece, or an unknown character, that merging leaves apart from
+        ``before``."""
+        return (len(text) == 1 or text in self.ids) and (not before or self.merged(before + text) == [before, text])
 
     def stream(self, text: str) -> Iterator[str]:
         """The pieces of ``text``, each as soon as no later character can change it."""
         done, last = 0, {0: ""}  # the last piece of the text up to each place in the window
-        heads, ids, n = self.heads, self.ids, len(text)
+        heads, longest, n = self.heads, self.longest, len(text)
         for at in range(n):
             before = last[at]
-            for end in range(at + 1, min(at + self.longest, n) + 1):
+            following = self.following.setdefault(before, {})
+            for end in range(at + 1, min(at + longest, n) + 1):
                 piece = text[at:end]
-                if end not in last and (end == at + 1 or piece in ids) and (not before or self.stays_apart(before, piece)):
-                    last[end] = piece
+                if end not in last:
+                    fits = following.get(piece)
+                    if fits is None:
+                        fits = following[piece] = self.can_follow(before, piece)
+                    if fits:
+                        last[end] = piece
                 if piece not in heads:
                     break
-            if at - done >= 2 * self.longest:
+            if at - done >= 2 * longest:
                 # Follow the paths back from all places that later pieces can start from.
                 ends = {e for e in last if e > at}
                 while len(ends) > 1:
