@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bugferry.llm.frames import stored, text_key
+from bugferry.llm.frames import stored
 
 GRAM = 4
 BASE = 0x9E3779B97F4A7C15
@@ -32,7 +32,7 @@ class Sizes:
     minimiser is taken, which is also the most words a match has to be extended by."""
 
     words: int = 50
-    window: int = 16
+    window: int = 20
 
     @property
     def common(self) -> int:
@@ -84,11 +84,11 @@ def _suffixes(docs: DataFrame, sizes: Sizes) -> DataFrame:
                 if len(at):
                     heads = _runs(words, sizes.common)[at].view(np.int64)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(heads), pa.array([doc_id] * len(at), pa.int64()), pa.array([key] * len(at), pa.int64()), pa.array(at.astype(np.int32))],
+                        [pa.array(heads), pa.array([doc_id] * len(at), pa.int64()), pa.array([key] * len(at), pa.int32()), pa.array(at.astype(np.int32))],
                         names=["head", "doc_id", "key", "at"],
                     )
 
-    return docs.mapInArrow(own, "head bigint, doc_id bigint, key bigint, at int")
+    return docs.mapInArrow(own, "head bigint, doc_id bigint, key int, at int")
 
 
 def _with_context(docs: DataFrame, places: DataFrame, sizes: Sizes) -> DataFrame:
@@ -112,7 +112,7 @@ def _with_context(docs: DataFrame, places: DataFrame, sizes: Sizes) -> DataFrame
                         pa.array([r.tobytes() for r in after]),
                         pa.array([r.tobytes() for r in before]),
                         pa.array([doc_id] * len(at), pa.int64()),
-                        pa.array([key] * len(at), pa.int64()),
+                        pa.array([key] * len(at), pa.int32()),
                         pa.array(at, pa.int32()),
                     ],
                     names=["head", "after", "before", "doc_id", "key", "at"],
@@ -121,7 +121,7 @@ def _with_context(docs: DataFrame, places: DataFrame, sizes: Sizes) -> DataFrame
     wanted = places.groupBy(F.col("doc_id").alias("id"), F.col("key").alias("k")).agg(F.collect_set(F.struct("at", "head")).alias("p"))
     joined = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("key") == F.col("k"))).dropDuplicates(["doc_id", "key"])
     return joined.select("doc_id", "key", "text", "p.at", "p.head").mapInArrow(
-        own, "head bigint, after binary, before binary, doc_id bigint, key bigint, at int"
+        own, "head bigint, after binary, before binary, doc_id bigint, key int, at int"
     )
 
 
@@ -166,13 +166,14 @@ def repeated_passages(docs: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
     row. Repeats within one text count. A null or short text has none. Rows that agree in doc_id
     and text are one document.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint"), text_key().alias("key"), "text")
+    docs = docs.select(F.col("doc_id").cast("bigint"), F.hash("text").alias("key"), "text")
     suffixes = stored(_suffixes(docs, sizes), "suffixes")
-    shared = suffixes.groupBy(F.col("head").alias("h")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("h")
+    # Stored, so that the join deals out both sides anew and can split a frequent head.
+    shared = stored(suffixes.groupBy(F.col("head").alias("h")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("h"), "shared_heads")
     places = suffixes.join(shared, F.col("head") == F.col("h"), "left_semi")
     suffixes = stored(_with_context(docs, places, sizes), "shared_suffixes")
-    pair = "doc_id bigint, key bigint, start int, end int, other_id bigint, other_start int"
-    suffix = "head bigint, after binary, before binary, doc_id bigint, key bigint, at int"
+    pair = "doc_id bigint, key int, start int, end int, other_id bigint, other_start int"
+    suffix = "head bigint, after binary, before binary, doc_id bigint, key int, at int"
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Pairs of neighbours, and the partition's first and last suffix for ``across``."""
@@ -193,7 +194,7 @@ def repeated_passages(docs: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in compare(batches):
-            kinds = {"part": "Int32", "place": "Int32", "head": "Int64", "at": "Int32", "start": "Int32", "end": "Int32", "other_id": "Int64", "other_start": "Int32", "doc_id": "Int64", "key": "Int64"}
+            kinds = {"part": "Int32", "place": "Int32", "head": "Int64", "at": "Int32", "start": "Int32", "end": "Int32", "other_id": "Int64", "other_start": "Int32", "doc_id": "Int64", "key": "Int32"}
             yield rows.reindex(columns=names).astype(kinds)
 
     ordered = suffixes.repartitionByRange("head", "after", "before", "doc_id", "key", "at").sortWithinPartitions(
