@@ -10,20 +10,23 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: A word with all spaces in front of it.
-WORD = re.compile("▁+[^▁]*")
-#: Encoded words that a task remembers.
-REMEMBERED = 500_000
+LETTER = r"[^\W\d_]"
+#: Documents whose ids a task holds at a time.
+SLICE = 500
+#: Encoded words, and answers on neighbouring pieces, that a task remembers.
+REMEMBERED = 1_000_000
+#: What is known of a text after a certain piece, as bits: it is the next piece; longer ones may be.
+NEXT, LONGER = 1, 2
 
 
 class Codec:
@@ -40,10 +43,24 @@ class Codec:
         self.longest = max(map(len, self.ids))
         #: The first characters of pieces, so that a search can stop early.
         self.heads = {p[:n] for p in self.ids for n in range(1, len(p))}
-        self.of_byte = {i: b for b, i in enumerate(self.bytes)}
-        #: By piece: whether each text can be the next piece.
-        self.following: dict[str, dict[str, bool]] = {}
-        self.words: dict[str, list[int]] = {}
+        self.spelled = [p.replace(SPACE, " ").encode() for p in self.names]
+        for b, i in enumerate(self.bytes):
+            self.spelled[i] = bytes([b])
+        #: By piece, what is known of each text after it.
+        self.following: defaultdict[str, dict[str, int]] = defaultdict(dict)
+        self.answers = 0
+        self.words: dict[str, tuple[int, ...]] = {}
+        self.parts = self._cuts()
+
+    def _cuts(self) -> re.Pattern[str]:
+        """Cuts a text where no piece can lie across: before the spaces of a word, and, if no
+        piece says otherwise, after a run of letters and around line ends."""
+        pairs = {p[i : i + 2] for p in self.ids for i in range(len(p) - 1)}
+        joined = {p[1] for p in pairs if re.match(LETTER, p[0]) and not re.match(LETTER, p[1])}
+        letters = f"{SPACE}*{LETTER}++" + (f"(?![{re.escape(''.join(sorted(joined)))}])" if joined else "")
+        if any("\n" in p for p in self.ids):
+            return re.compile(f"{letters}|{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+        return re.compile(f"{letters}|[^{SPACE}\n]*\n+|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
 
     def merged(self, text: str) -> list[str]:
         """Byte-pair merging by its definition, for texts of two pieces."""
@@ -56,27 +73,32 @@ class Codec:
             i = scores.index(best)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
-    def can_follow(self, before: str, text: str) -> bool:
+    def after(self, before: str, text: str) -> int:
         """Whether ``text`` is a piece, or an unknown character, that merging leaves apart from
-        ``before``."""
-        return (len(text) == 1 or text in self.ids) and (not before or self.merged(before + text) == [before, text])
+        ``before``, and whether longer pieces start with it."""
+        whole = len(text) == 1 or text in self.ids
+        fits = whole and (not before or self.merged(before + text) == [before, text])
+        self.answers += 1
+        if self.answers > REMEMBERED:
+            self.following.clear()
+            self.answers = 0
+        answer = self.following[before][text] = NEXT * fits | LONGER * (text in self.heads)
+        return answer
 
     def stream(self, text: str) -> Iterator[str]:
         """The pieces of ``text``, each as soon as no later character can change it."""
         done, last = 0, {0: ""}  # the last piece of the text up to each place in the window
-        heads, longest, n = self.heads, self.longest, len(text)
+        following, longest, n = self.following, self.longest, len(text)
         for at in range(n):
-            before = last[at]
-            following = self.following.setdefault(before, {})
+            known = following[last[at]].get
             for end in range(at + 1, min(at + longest, n) + 1):
                 piece = text[at:end]
-                if end not in last:
-                    fits = following.get(piece)
-                    if fits is None:
-                        fits = following[piece] = self.can_follow(before, piece)
-                    if fits:
-                        last[end] = piece
-                if piece not in heads:
+                answer = known(piece)
+                if answer is None:
+                    answer = self.after(last[at], piece)
+                if answer & NEXT:
+                    last[end] = piece
+                if not answer & LONGER:
                     break
             if at - done >= 2 * longest:
                 # Follow the paths back from all places that later pieces can start from.
@@ -101,13 +123,13 @@ class Codec:
         return path[::-1]
 
     def encode(self, text: str) -> list[int]:
-        """The ids of ``text``. A space begins a word, and no piece goes on past a word's end, so
-        the paths meet there; words are therefore encoded one by one and remembered."""
+        """The ids of ``text``. All paths meet where no piece can lie across, so the parts between
+        such places, mostly words, are encoded one by one and remembered."""
         if not text:
             return []
         out: list[int] = []
         words = self.words
-        for word in WORD.findall(SPACE + text.replace(" ", SPACE)):
+        for word in self.parts.findall(SPACE + text.replace(" ", SPACE)):
             ids = words.get(word)
             if ids is None:
                 ids = []
@@ -117,14 +139,13 @@ class Codec:
                 if len(word) <= 64:
                     if len(words) >= REMEMBERED:
                         words.clear()
-                    words[word] = ids
+                    words[word] = tuple(ids)
             out += ids
         return out
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the space that encoding puts before it."""
-        spelled = b"".join(bytes([self.of_byte[i]]) if i in self.of_byte else self.names[i].encode() for i in ids)
-        return spelled.decode(errors="replace").replace(SPACE, " ")[1:]
+        return b"".join(map(self.spelled.__getitem__, ids)).decode(errors="replace")[1:]
 
 
 @lru_cache(maxsize=1)
@@ -139,13 +160,18 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
     with open(model_file, "rb") as file:
         model = file.read()
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def own(texts: pd.Series) -> pd.DataFrame:
+    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         c = codec(model)
-        ids = [None if t is None else c.encode(t) for t in texts]
-        return pd.DataFrame({"ids": ids, "decoded": [None if i is None else c.decode(i) for i in ids]})
-
-    return docs.select("doc_id", own("text").alias("o")).select("doc_id", "o.ids", "o.decoded")
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE):
+                part = batch.slice(at, SLICE)
+                ids = [None if t is None else c.encode(t) for t in part.column(1).to_pylist()]
+                texts = [None if i is None else c.decode(i) for i in ids]
+                columns = [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(texts, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "decoded"])
+
+    own_id = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(own, f"doc_id {own_id}, ids array<int>, decoded string")
 
 
 def default_model() -> str:
