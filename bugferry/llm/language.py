@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 WORD = re.compile(r"[^\W\d_]+")
-#: Bits that a letter costs at least if no language is known that it belongs to.
+#: Bits of a letter drawn at random: the measure where only one language is known.
 RANDOM_LETTER = float(np.log2(26))
 MAX_LANGUAGES = 1000
 #: Scored words that a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
-def learn(labelled: DataFrame, documents: int = 4000, words: int = 8000) -> dict[str, list[str]]:
+def learn(labelled: DataFrame, documents: int = 4000, words: int = 5000) -> dict[str, list[str]]:
     """For every value of ``lang``, its ``words`` most frequent words in a sample of about
     ``documents`` texts per language (all, if there are fewer). Rows without text or lang teach
     nothing. The result is small: it holds words, not texts."""
@@ -96,39 +96,37 @@ class Classifier:
         self.automata = [suffix_automaton(t) for t in texts]
         self.bits = np.log2([len(t) + 1 for t in texts])
         self.index: dict[str, int] = {}
-        self.costs: list[list[int]] = []
+        #: By word: its letters, then its phrases in each language.
+        self.costs = np.zeros((REMEMBERED, 1 + len(table)), np.int32)
 
     def word(self, word: str) -> int:
-        """The word's place in ``costs``: its letters, then its phrases in each language."""
-        at = self.index[word] = len(self.costs)
+        """Scores a new word and gives its place in ``costs``."""
+        at = self.index[word] = len(self.index)
+        if at == len(self.costs):
+            self.costs = np.concatenate([self.costs, np.zeros_like(self.costs)])
         letters = sum(map(str.isalpha, word))
-        self.costs.append([letters, *(phrases(m, f" {word} ") if letters else 0 for m in self.automata)])
+        self.costs[at] = [letters, *(phrases(m, f" {word} ") if letters else 0 for m in self.automata)]
         return at
 
     def sums(self, text: str | None) -> np.ndarray:
-        if len(self.costs) >= REMEMBERED:
+        if len(self.index) >= REMEMBERED:
             self.index.clear()
-            self.costs.clear()
         get, new = self.index.get, self.word
         places = [new(w) if (i := get(w)) is None else i for w in WORD.findall((text or "").lower())]
-        if not places:
-            return np.zeros(1 + len(self.langs))
-        used, times = np.unique(np.array(places), return_counts=True)
-        costs = self.costs
-        return times @ np.array([costs[i] for i in used.tolist()])
+        return self.costs[places].sum(axis=0, dtype=np.int64)
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         sums = np.array([self.sums(t) for t in texts]).reshape(len(texts), -1)
         letters = sums[:, 0]
         if not self.langs:
-            return pd.DataFrame({"lang": UNKNOWN, "score": 0.0, "bits": np.nan}, index=range(len(texts)))
+            return pd.DataFrame({"lang": UNKNOWN, "score": 0.0}, index=range(len(texts)))
         bits = sums[:, 1:] * self.bits / np.maximum(letters, 1)[:, None]
         order = np.sort(bits, axis=1)
         best = order[:, 0]
         score = 1 - best / np.maximum(order[:, 1], 1e-9) if len(self.langs) > 1 else np.clip(1 - best / RANDOM_LETTER, 0, 1)
         known = letters > 0
         lang = np.where(known, np.array(self.langs, object)[bits.argmin(axis=1)], UNKNOWN)
-        return pd.DataFrame({"lang": lang, "score": np.where(known, score, 0.0), "bits": np.where(known, best, np.nan)})
+        return pd.DataFrame({"lang": lang, "score": np.where(known, score, 0.0)})
 
 
 @lru_cache(maxsize=1)
@@ -138,11 +136,11 @@ def classifier(table: tuple[tuple[str, tuple[str, ...]], ...]) -> Classifier:
 
 def language(text: Column, learned: dict[str, list[str]]) -> Column:
     """A struct for each text: ``lang``, the learned language that needs the fewest bits per
-    letter (``und`` if the text is null or has no letter); ``score``, 0 to 1, by how much the
-    second-best one needs more; and ``bits``. Of equal languages the first by name wins."""
+    letter (``und`` if the text is null or has no letter), and ``score``, 0 to 1, by how much
+    the second-best one needs more. Of equal languages the first by name wins."""
     table = tuple((lang, tuple(words)) for lang, words in sorted(learned.items()))
 
-    @F.pandas_udf("lang string, score double, bits double")
+    @F.pandas_udf("lang string, score double")
     def own(texts: pd.Series) -> pd.DataFrame:
         return classifier(table).predict(texts)
 
@@ -150,8 +148,7 @@ def language(text: Column, learned: dict[str, list[str]]) -> Column:
 
 
 def keep_known_languages(docs: DataFrame, learned: dict[str, list[str]]) -> DataFrame:
-    """``docs`` without texts that have no letter, are null, or look like random letters in every
-    learned language."""
-    own = docs.select(F.struct("*").alias("row"), language(F.col("text"), learned).alias("found"))
-    kept = own.filter((F.col("found.lang") != UNKNOWN) & (F.col("found.bits") < 2 * RANDOM_LETTER))
-    return kept.select("row.*")
+    """``docs`` without those that have no language: texts that are null or hold no letter, and
+    all texts if nothing was learned."""
+    own = docs.select(F.struct("*").alias("row"), language(F.col("text"), learned)["lang"].alias("found"))
+    return own.filter(F.col("found") != UNKNOWN).select("row.*")
