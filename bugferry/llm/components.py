@@ -15,7 +15,8 @@ def components(edges: DataFrame) -> DataFrame:
     Two steps alternate until nothing changes. In the first, every node links its larger
     neighbours to its smallest one; in the second, its smaller neighbours. Components shrink to
     stars in a number of rounds that grows with the logarithm of their size. Each round works on
-    one row per edge, counts minima before it shuffles, and writes its result to shared storage.
+    one row per edge, takes minima before it shuffles, and writes its result to shared storage. The minima are written too: joins with a
+    stored table can split a node that has very many edges.
     """
     edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct(), "edges")
     seen = None
@@ -26,6 +27,7 @@ def components(edges: DataFrame) -> DataFrame:
         seen = tuple(state)
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy(F.col("a").alias("n")).agg(F.min("b").alias("m")).select("n", F.least("n", "m").alias("m"))
+        least = stored(least, "least")
         large = (
             both.filter("b > a").join(least, F.col("a") == F.col("n")).select(F.col("b").alias("a"), F.col("m").alias("b"))
         ).distinct()

@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bugferry.llm.frames import let, text_key
+from bugferry.llm.frames import let, stored, text_key
 
 PRIME = 2_147_483_647
 BASE = 1_000_003
@@ -88,9 +88,11 @@ def drop_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("texts"), F.sum("copies").alias("copies"), F.min("first").alias("first"))
         .filter("texts = 1 AND copies > 1")
     )
+    # Stored, so that the join below deals out both sides anew and can split a frequent chunk.
+    repeated = stored(repeated.select("hash", "first"), "repeated_chunks")
     gone = (
         chunks.select("doc_id", "key", "pos", "place", F.xxhash64("chunk").alias("hash"))
-        .join(repeated.select("hash", "first"), "hash")
+        .join(repeated, "hash")
         .filter("place > first")
         .groupBy("doc_id", "key")
         .agg(F.sort_array(F.collect_set("pos")).alias("gone"))

@@ -144,7 +144,8 @@ def near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFra
     grouped = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
-    names = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
+    # Stored, so that the join can split a very large group.
+    names = stored(grouped.groupBy("root").agg(F.min("first").alias("component_id")), "groups")
     named = grouped.join(names, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
