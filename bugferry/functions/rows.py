@@ -76,52 +76,3 @@ def left_join_spread(
     r2 = right.withColumn("_jm_r", F.lit(True))
     cond = (F.col("_jk") == F.col(right_key)) & (F.col("_jm") == F.col("_jm_r"))
     return l2.join(r2, cond, "left").drop("_jk", "_jm", "_jm_r")
-
-
-def salted_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    fact_key: str,
-    dim_key: str,
-    how: str = "inner",
-    spread: Column | None = None,
-    buckets: int = 32,
-    hot_rows: int = 200_000,
-) -> DataFrame:
-    """Equi-join ``fact`` to ``dim`` when a few fact keys may hold a large share of the rows.
-
-    Keys with more than ``hot_rows`` fact rows are found from a partially aggregated count of
-    the key column; there are at most rows / hot_rows of them, so that set is broadcast.
-    Fact rows of a hot key get a salt in [0, buckets) from a hash of ``spread`` (default: the
-    key), and the dimension rows of a hot key are repeated once per salt; every other row has
-    salt 0. Joining on (key, salt) sends a hot key's rows to ``buckets`` tasks instead of one,
-    and repeats only the few hot dimension rows. A null key matches nothing; its row takes the
-    full hash as salt, so null keys spread over all tasks. ``how`` is inner, left, left_semi
-    or left_anti.
-    """
-    hot = (
-        fact.groupBy(F.col(fact_key).alias("_hk"))
-        .agg(F.count(F.lit(1)).alias("_hn"))
-        .filter(F.col("_hn") > hot_rows)
-        .select("_hk", F.lit(True).alias("_hot"))
-    )
-    hot_b = F.broadcast(hot)
-    spread = F.col(fact_key) if spread is None else spread
-    f = fact.join(hot_b, F.col(fact_key) == F.col("_hk"), "left").drop("_hk")
-    f = f.withColumn(
-        "_fsalt",
-        F.when(F.col(fact_key).isNull(), F.xxhash64(spread))
-        .when(F.col("_hot"), F.pmod(F.xxhash64(spread), F.lit(buckets)))
-        .otherwise(F.lit(0)),
-    ).drop("_hot")
-    d = dim.join(hot_b, F.col(dim_key) == F.col("_hk"), "left").drop("_hk")
-    d = d.withColumn(
-        "_dsalt",
-        F.explode(
-            F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-            .cast("array<bigint>")
-        ),
-    ).drop("_hot")
-    cond = (F.col(fact_key) == F.col(dim_key)) & (F.col("_fsalt") == F.col("_dsalt"))
-    out = f.join(d, cond, how).drop("_fsalt")
-    return out if how in ("left_semi", "left_anti") else out.drop("_dsalt")

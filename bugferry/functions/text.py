@@ -14,13 +14,13 @@ WS = "[ \\t\\n\\r\\f\\u000B]"
 
 def strip_ws(col: Column) -> Column:
     """Remove surrounding white space (not only spaces, unlike ``trim``)."""
-    return F.regexp_replace(col, f"^{WS}+|{WS}+$", "")
+    return F.regexp_replace(col, f"^{WS}+|{WS}+\\z", "")
 
 
 def is_digits(col: Column, max_len: int | None = 18) -> Column:
     """True when ``col`` is 1..max_len ASCII digits (any length when ``max_len`` is None)."""
     rep = "+" if max_len is None else f"{{1,{max_len}}}"
-    return F.coalesce(col.rlike(f"^[0-9]{rep}$"), F.lit(False))
+    return F.coalesce(col.rlike(f"^[0-9]{rep}\\z"), F.lit(False))
 
 
 def digits_to_long(col: Column) -> Column:
@@ -28,6 +28,12 @@ def digits_to_long(col: Column) -> Column:
     return F.when(is_digits(col), col.cast("bigint"))
 
 
+def whole_number(col: Column) -> Column:
+    """ASCII digits of any length as BIGINT, leading zeros or not; null if it is not digits only
+    or too large a number."""
+    return F.when(is_digits(col, None), decimal_text(col).try_cast("bigint"))
+
+
 def trimmed_id(col: Column) -> Column:
     """An id written as text, padded or not: the number, or null when it is not 1..18 digits."""
     return digits_to_long(strip_ws(col))

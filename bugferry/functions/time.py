@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TEXT_PATTERN = "yyyy-MM-dd HH:mm:ss"
-ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss"
-
 
 def as_text(ts: Column) -> Column:
-    """A TIMESTAMP_NTZ as 'yyyy-MM-dd HH:mm:ss', fractions dropped; null stays null."""
-    return F.date_format(ts, TEXT_PATTERN)
+    """A TIMESTAMP_NTZ as 'yyyy-MM-dd HH:mm:ss', fractions dropped; null stays null.
+
+    The value's own text is used: formatting functions go through the session's time zone,
+    which has no such clock time where summer time begins."""
+    return F.left(ts.cast("string"), F.lit(19))
 
 
 def utc_offset_seconds(ts: Column, zone: str) -> Column:
@@ -21,7 +21,7 @@ def utc_offset_seconds(ts: Column, zone: str) -> Column:
     repeated hour) and gives the matching UTC wall clock; their difference is the offset.
     """
     utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), ts)
-    return F.timestamp_diff("SECOND", utc, ts)
+    return (ts - utc).cast("interval second").cast("bigint")
 
 
 def offset_text(seconds: Column) -> Column:
@@ -37,9 +37,10 @@ def offset_text(seconds: Column) -> Column:
 
 def iso_with_zone(ts: Column, zone: str) -> Column:
     """Wall clock ``ts`` as ISO 8601 with ``zone``'s offset attached; the clock is not shifted."""
+    clock = F.replace(as_text(ts), F.lit(" "), F.lit("T"))
     if zone.upper() in ("UTC", "Z", "GMT", "ETC/UTC"):
-        return F.concat(F.date_format(ts, ISO_PATTERN), F.lit("+00:00"))
-    return F.concat(F.date_format(ts, ISO_PATTERN), offset_text(utc_offset_seconds(ts, zone)))
+        return F.concat(clock, F.lit("+00:00"))
+    return F.concat(clock, offset_text(utc_offset_seconds(ts, zone)))
 
 
 def utc_date(ts: Column) -> Column:

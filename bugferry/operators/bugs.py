@@ -60,8 +60,8 @@ def resolve_people(
     b = select_bugs(bugs, options.min_bug_id).select("bug_id", "reporter", "assigned_to")
     # A few shared accounts report or own many bugs, and many bugs have no assignee: hot and
     # null keys are spread by bug_id instead of meeting in one task.
-    j = rows.salted_join(b.withColumnRenamed("reporter", "reporter_id"), rep, "reporter_id", "_r", "left", F.col("bug_id"))
-    j = rows.salted_join(j, asg, "assigned_to", "_a", "left", F.col("bug_id"))
+    j = b.withColumnRenamed("reporter", "reporter_id").join(rep, F.col("reporter_id") == F.col("_r"), "left")
+    j = j.join(asg, F.col("assigned_to") == F.col("_a"), "left")
     return j.select(
         "bug_id",
         "reporter",

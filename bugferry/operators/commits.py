@@ -3,7 +3,7 @@
 A mention is '#' followed by a maximal run of ASCII digits, compared as text: '#012' and
 '#123' do not mention 12. Tokens are extracted once per distinct commit and joined to the
 source ids by equality, so the search is a hash join, not a substring scan per issue. A
-hot token (such as '#4') is a skewed join key; its rows are salted over several tasks.
+hot token (such as '#4') is a skewed join key, which adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -12,19 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bugferry.functions import text, time
-from bugferry.functions.rows import salted_join
 from bugferry.operators.boards import join_cards_to_issues
 from bugferry.operators.snapshot import source_id_of, source_ids, current_issues
 from bugferry.options import DEFAULT
-from bugferry.sources.scans import scan_commits
 
 
 def commit_tokens(commits: DataFrame) -> DataFrame:
     """Distinct (sha, token) with the commit time: every #digits token of each commit."""
-    c = scan_commits(commits)
-    return c.select(
-        "sha", "committed_at", F.explode(F.array_distinct(text.hash_tokens(F.col("message")))).alias("token")
-    )
+    # Only the tokens are shuffled to drop repeated listings, not the messages.
+    c = commits.select("sha", "committed_at", F.array_distinct(text.hash_tokens(F.col("message"))).alias("_t"))
+    return c.dropDuplicates(["sha"]).select("sha", "committed_at", F.explode("_t").alias("token"))
 
 
 def migrated_source_ids(issues: DataFrame) -> DataFrame:
@@ -42,7 +39,7 @@ def match_commit_mentions(issues: DataFrame, commits: DataFrame) -> DataFrame:
     ids = migrated_source_ids(issues)
     tok = commit_tokens(commits).select("sha", "token")
     return (
-        salted_join(tok, ids, "token", "source_id", "inner", F.col("sha"))
+        tok.join(ids, F.col("token") == F.col("source_id"), "inner")
         .select("source_id", "sha")
         .distinct()
     )
@@ -81,7 +78,7 @@ def board_issue_ids(
 
 def mentions_of(board: DataFrame, tokens: DataFrame) -> DataFrame:
     return (
-        salted_join(tokens, board, "token", "source_id", "inner", F.col("sha"))
+        tokens.join(board, F.col("token") == F.col("source_id"), "inner")
         .select("issue_number", "source_id", "sha")
         .distinct()
     )
@@ -98,7 +95,7 @@ def fixed_but_open_issues(issues: DataFrame, commits: DataFrame) -> DataFrame:
     ids = cur.select(F.col("source_id").alias("_sid")).distinct()
     tok = commit_tokens(commits)
     per_id = (
-        salted_join(tok, ids, "token", "_sid", "left_semi", F.col("sha"))
+        tok.join(ids, F.col("token") == F.col("_sid"), "left_semi")
         .groupBy(F.col("token").alias("_tok"))
         .agg(F.count(F.lit(1)).alias("commits"), F.max("committed_at").alias("last_committed_at"))
     )
@@ -114,10 +111,9 @@ def approx_distinct_mentions(commits: DataFrame, lg_nom_entries: int = 14) -> Da
     has a relative standard error of about 0.8% above it. Sketches merge map-side, so the
     estimate needs no shuffle of distinct tokens; commits are counted on their first token.
     """
-    c = scan_commits(commits).select(
-        time.utc_month(F.col("committed_at")).alias("month"),
-        text.hash_tokens(F.col("message")).alias("_t"),
-    )
+    c = commits.select(
+        "sha", time.utc_month(F.col("committed_at")).alias("month"), text.hash_tokens(F.col("message")).alias("_t")
+    ).dropDuplicates(["sha"])
     per_token = c.select("month", F.posexplode_outer("_t").alias("_pos", "token"))
     first = F.col("_pos").isNull() | (F.col("_pos") == 0)
     return per_token.groupBy("month").agg(

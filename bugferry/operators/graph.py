@@ -15,7 +15,7 @@ from bugferry.functions import text
 from bugferry.sources.scans import xml_records
 
 
-def duplicate_chain_roots(duplicates: DataFrame, max_rounds: int = 64) -> DataFrame:
+def duplicate_chain_roots(duplicates: DataFrame) -> DataFrame:
     """Per distinct dupe: the bug its chain ends at, the hops, and whether it loops.
 
     Pointer jumping: every unresolved dupe points ``hops`` edges ahead and doubles its reach
@@ -42,9 +42,7 @@ def duplicate_chain_roots(duplicates: DataFrame, max_rounds: int = 64) -> DataFr
     )
     state = workspace.cut_lineage(spark, state)
     walking = state.filter(F.col("status") == "walk").count()
-    for _ in range(max_rounds):
-        if walking == 0:
-            break
+    while walking:
         nxt = state.select(
             F.col("dupe").alias("_n"),
             F.col("ptr").alias("_nptr"),
@@ -77,39 +75,35 @@ def depends_edges(xml: DataFrame) -> DataFrame:
     r = xml_records(xml).select(
         text.strip_ws(F.col("bug_id")).alias("_b"), F.explode("dependson").alias("_d")
     ).select("_b", text.strip_ws(F.col("_d")).alias("_d"))
-    ok = text.is_digits(F.col("_b")) & text.is_digits(F.col("_d"))
-    return r.filter(ok).select(F.col("_b").cast("bigint").alias("bug"), F.col("_d").cast("bigint").alias("dep")).distinct()
+    pairs = r.select(text.whole_number(F.col("_b")).alias("bug"), text.whole_number(F.col("_d")).alias("dep"))
+    return pairs.filter("bug IS NOT NULL AND dep IS NOT NULL").distinct()
 
 
-def dependency_closure(xml: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def dependency_closure(xml: DataFrame) -> DataFrame:
     """Every (bug, dep) with a depends-on path from bug to dep, and the shortest length.
 
     Semi-naive breadth-first search from all bugs at once: each round extends only the
-    pairs found in the previous round by one edge and keeps those not yet known.
+    pairs found in the previous round by one edge and writes those not yet known. It ends when
+    a round finds none.
     """
     spark = xml.sparkSession
     edges = workspace.cut_lineage(spark, depends_edges(xml))
-    known = edges.select("bug", "dep", F.lit(1).alias("depth"))
-    known = workspace.cut_lineage(spark, known)
-    frontier = known
-    depth = 1
-    while depth < max_rounds:
+    path, depth = workspace.run_dir(spark, "dependency_closure"), 1
+    edges.write.parquet(f"{path}/depth=1")
+    while True:
+        pairs = spark.read.schema("bug bigint, dep bigint")
+        known = pairs.parquet(*[f"{path}/depth={d}" for d in range(1, depth + 1)])
         e = edges.select(F.col("bug").alias("_from"), F.col("dep").alias("_to"))
         step = (
-            frontier.join(e, F.col("dep") == F.col("_from"))
+            pairs.parquet(f"{path}/depth={depth}")
+            .join(e, F.col("dep") == F.col("_from"))
             .select("bug", F.col("_to").alias("dep"))
             .distinct()
         )
-        new = step.join(known.select("bug", "dep"), ["bug", "dep"], "left_anti").withColumn(
-            "depth", F.lit(depth + 1)
-        )
-        new = workspace.cut_lineage(spark, new)
-        if new.isEmpty():
-            break
-        known = workspace.cut_lineage(spark, known.unionByName(new))
-        frontier = new
         depth += 1
-    return known.select("bug", "dep", F.col("depth").cast("int").alias("depth"))
+        step.join(known, ["bug", "dep"], "left_anti").write.parquet(f"{path}/depth={depth}")
+        if pairs.parquet(f"{path}/depth={depth}").isEmpty():
+            return spark.read.schema("bug bigint, dep bigint, depth int").parquet(path)
 
 
 # ---- reference SQL (DuckDB) over the same tables, used to test the operators above ----------
@@ -144,7 +138,7 @@ ids AS (
   FROM (SELECT bug_id, unnest(dependson) AS d FROM xml_bugs)),
 edges AS (
   SELECT DISTINCT CAST(b AS BIGINT) AS bug, CAST(d AS BIGINT) AS dep FROM ids
-  WHERE regexp_matches(b, '^[0-9]{1,18}$') AND regexp_matches(d, '^[0-9]{1,18}$')),
+  WHERE regexp_full_match(b, '[0-9]+') AND regexp_full_match(d, '[0-9]+')),
 reach(bug, dep, depth) AS (
   SELECT bug, dep, 1 FROM edges
   UNION

@@ -58,8 +58,8 @@ def bugs_with_people(
     asg = disp.select(F.col("userid").alias("_a"), F.col("display").alias("assignee_display"))
     # A few shared accounts report or own many bugs, and many bugs have no assignee: hot and
     # null keys are spread by bug_id instead of meeting in one task.
-    b = rows.salted_join(select_bugs(bugs, options.min_bug_id), rep, "reporter", "_r", "left", F.col("bug_id"))
-    b = rows.salted_join(b, asg, "assigned_to", "_a", "left", F.col("bug_id"))
+    b = select_bugs(bugs, options.min_bug_id).join(rep, F.col("reporter") == F.col("_r"), "left")
+    b = b.join(asg, F.col("assigned_to") == F.col("_a"), "left")
     return b.join(duplicate_lists(duplicates), F.col("bug_id") == F.col("dupe_of"), "left")
 
 

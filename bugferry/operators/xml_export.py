@@ -61,7 +61,8 @@ def drop_ignored_fields(xml: DataFrame) -> DataFrame:
     r = r.withColumn(
         "long_desc", F.transform("long_desc", lambda c: c.dropFields(*IGNORED_COMMENT))
     ).withColumn("attachment", F.transform("attachment", lambda a: a.dropFields(*IGNORED_ATTACHMENT)))
-    return r.select(*[c for c in KEPT_COLUMNS if c in r.columns])
+    unknown = [c for c in r.columns if c not in KEPT_COLUMNS and c not in IGNORED_BUG]
+    return r.select(*[c for c in KEPT_COLUMNS if c in r.columns], *unknown)
 
 
 def missing_fields() -> Column:
@@ -388,7 +389,8 @@ def first_id_gap(xml: DataFrame) -> DataFrame:
     """
     r = xml_records(xml)
     n = r.agg(F.count(F.lit(1))).scalar()
-    ids = r.select(text.trimmed_id(F.col("bug_id")).alias("_id")).filter(F.col("_id").isNotNull()).distinct()
+    number = text.whole_number(text.strip_ws(F.col("bug_id")))
+    ids = r.select(number.alias("_id")).filter(F.col("_id").isNotNull()).distinct()
     cands = ids.select((F.col("_id") + 1).alias("c")).unionByName(
         r.sparkSession.range(1, 2).select(F.col("id").alias("c"))
     ).distinct()

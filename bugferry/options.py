@@ -29,8 +29,9 @@ class Options:
     # Board the board jobs work on, matched exactly.
     project: str = "Cleanup"
     column: str = "To do"
-    # Destination documents larger than this many bytes are rejected, not imported.
-    max_document_bytes: int = 64 * 1024 * 1024
+    # Destination documents larger than this many bytes are rejected, not imported. The default
+    # is the longest text that one row can hold.
+    max_document_bytes: int = 2**31 - 16
     # XML profile: source address -> destination login.
     login_map: Mapping[str, str] = field(default_factory=lambda: MappingProxyType({}))
 

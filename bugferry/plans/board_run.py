@@ -120,7 +120,7 @@ def run_backfill(
         [], "number bigint, title string, body string, labels array<string>, assignees array<string>, "
         "state string, action string"
     )
-    write_outbox_table(xm.action_outbox(no_issues, planned), os.path.join(out, "outbox"))
+    write_outbox_table(xm.action_outbox(no_issues, planned, "card"), os.path.join(out, "outbox"))
     append_audit_log(
         spark, t.issues, t.board_columns, t.cards, os.path.join(out, "audit_log"), run_id, options, planned
     )

@@ -181,7 +181,8 @@ def run_table_migration(
 
     Writes ``outcomes/`` (bug_id, document, reasons: one pass over the inputs), then from it
     ``payloads/`` (JSON Lines in ascending bug_id order), ``rejects/`` (bug_id, reason),
-    ``attachments/`` (one file per published attachment comment of an accepted bug) and
+    ``attachments/`` (one file for each attachment link of a document whose attachment has
+    exactly one stored blob, whichever bug it belongs to) and
     ``attachment_manifest/``.
     """
     outcomes = write_outcomes(inp, os.path.join(out_dir, "outcomes"), options)
@@ -199,6 +200,7 @@ def run_table_migration(
         os.path.join(out_dir, "attachments"),
         os.path.join(out_dir, "attachment_manifest"),
         options,
+        same_bug=False,
     )
     return docs
 

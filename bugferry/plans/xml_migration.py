@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bugferry.functions import people, rows, text
@@ -158,7 +158,7 @@ def issue_requests(records: DataFrame) -> DataFrame:
     )
 
 
-def action_outbox(records: DataFrame, cards: DataFrame) -> DataFrame:
+def action_outbox(records: DataFrame, cards: DataFrame, card_kind: str = "create_card") -> DataFrame:
     """All destination requests, numbered 1..N: issue requests by number (create before
     update), then one card request per planned card."""
     req = issue_requests(records)
@@ -169,7 +169,7 @@ def action_outbox(records: DataFrame, cards: DataFrame) -> DataFrame:
     c = rows.number_rows(cards, ["issue_id"], rows.id_block(F.col("issue_id"), 20), "_k")
     c = c.select(
         (F.col("_k") + total).cast("bigint").alias("seq"),
-        F.lit("create_card").alias("kind"),
+        F.lit(card_kind).alias("kind"),
         F.concat(F.lit("/projects/columns/"), F.col("column_id").cast("string"), F.lit("/cards")).alias("path"),
         F.col("issue_number").alias("ref"),
         F.to_json(F.struct(F.col("issue_id").alias("content_id"), F.lit("Issue").alias("content_type"))).alias(
@@ -180,17 +180,33 @@ def action_outbox(records: DataFrame, cards: DataFrame) -> DataFrame:
 
 
 def check_assigned_numbers(records: DataFrame, issues: DataFrame) -> DataFrame:
-    """Created records whose issue, found in a later snapshot by the id its body carries,
-    sits at a different number than the predicted ordinal."""
-    created = records.filter(F.col("action").isin("create", "create_update")).select(
+    """Imported issues, found in a later snapshot by the id their body carries, that have another
+    number than predicted.
+
+    Where an id occurs in several records, any of their numbers is right. Its wrong issues are
+    paired in ascending order with the numbers that no issue has; one issue too many is
+    compared with the first record.
+    """
+    planned = records.select(
         "number", "source_id", F.regexp_extract(F.col("body"), r"^\n# Bugzilla Bug ID: ([^\n]*)", 1).alias("_sid")
     )
-    snap = _snapshot_ids(issues).filter(F.col("profile") == "xml").select(
-        F.col("source_id").alias("_s"), "issue_id", F.col("issue_number").alias("assigned_number")
+    snap = _snapshot_ids(issues).filter((F.col("profile") == "xml") & F.col("source_id").isNotNull())
+    snap = snap.select(F.col("source_id").alias("_s"), "issue_id", F.col("issue_number").alias("assigned_number"))
+    met = (F.col("_sid") == F.col("_s")) & (F.col("number") == F.col("assigned_number"))
+    wrong = snap.join(planned, met, "left_anti").withColumn(
+        "_k", F.row_number().over(Window.partitionBy("_s").orderBy("assigned_number", "issue_id"))
+    )
+    free = planned.join(snap, met, "left_anti").select(
+        F.col("_sid").alias("_free"),
+        F.col("number").alias("_next"),
+        F.row_number().over(Window.partitionBy("_sid").orderBy("number")).alias("_j"),
     )
-    j = created.join(snap, F.col("_sid") == F.col("_s"), "inner")
-    return j.filter(F.col("assigned_number") != F.col("number")).select(
-        F.col("number").alias("predicted_number"), "source_id", "issue_id", "assigned_number"
+    first = planned.groupBy("_sid").agg(F.min("number").alias("_first"), F.first("source_id").alias("source_id"))
+    j = wrong.join(first, F.col("_s") == F.col("_sid")).join(
+        free, (F.col("_s") == F.col("_free")) & (F.col("_k") == F.col("_j")), "left"
+    )
+    return j.select(
+        F.coalesce("_next", "_first").alias("predicted_number"), "source_id", "issue_id", "assigned_number"
     )
 
 

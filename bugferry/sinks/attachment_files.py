@@ -9,6 +9,7 @@ the task and, after Spark's retries, the job.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,21 +27,28 @@ MANIFEST_SCHEMA = (
 
 
 def physical_name(name: str) -> str:
-    """The file name used on disk: ``name`` itself when it fits, else a prefix plus a digest."""
+    """The path below the output folder: ``name``, with '/' put in where it is too long for one
+    file name. Removing every '/' gives ``name`` back."""
     return _name_rule(NAME_MAX)(name)
 
 
 def _name_rule(limit: int):
     # Built as a closure so executors receive it by value, without importing this package.
     def rule(name: str) -> str:
-        import hashlib
-
-        raw = name.encode("utf-8")
-        if 0 < len(raw) <= limit and name not in (".", ".."):
-            return name
-        digest = hashlib.sha1(raw).hexdigest()
-        prefix = raw[: limit - len(digest) - 1].decode("utf-8", errors="ignore")
-        return f"{prefix}~{digest}"
+        pieces, size = [""], 0
+        for letter in name:
+            width = len(letter.encode())
+            # A piece of dots alone would name a folder, so dots stay with what follows them.
+            if size + width > limit:
+                kept = pieces[-1].rstrip(".")
+                dots = pieces[-1][len(kept) :]
+                pieces[-1:] = [kept, dots] if kept else [dots]
+                size = len(dots)
+            pieces[-1] += letter
+            size += width
+        if len(pieces) > 1 and not pieces[-1].strip("."):
+            pieces[-1], pieces[-2] = pieces[-2][-1] + pieces[-1], pieces[-2][:-1]
+        return "/".join(pieces)
 
     return rule
 
@@ -51,10 +59,12 @@ def file_manifest(
     attach_data: DataFrame,
     bugs: DataFrame,
     options: Options = DEFAULT,
+    same_bug: bool = True,
 ) -> DataFrame:
-    """Published attachment comments naming a published attachment of the same bug that has
-    exactly one stored blob: comment_id, bug_id, attach_id, stored_name (no bytes yet)."""
-    aid = text.trimmed_id(F.col("extra_data"))
+    """Published attachment comments naming a published attachment that has exactly one stored
+    blob: comment_id, bug_id, attach_id, stored_name (no bytes yet). With ``same_bug`` the
+    attachment must belong to the comment's bug."""
+    aid = text.whole_number(text.strip_ws(F.col("extra_data")))
     c = (
         longdescs.filter(
             (F.col("bug_id") >= F.lit(options.min_bug_id))
@@ -80,7 +90,8 @@ def file_manifest(
         .filter("_n = 1")
         .select("_bid")
     )
-    j = c.join(att, (F.col("attach_id") == F.col("_aid")) & (F.col("bug_id") == F.col("_abug")), "inner")
+    named = F.col("attach_id") == F.col("_aid")
+    j = c.join(att, named & (F.col("bug_id") == F.col("_abug")) if same_bug else named, "inner")
     j = j.join(single, F.col("attach_id") == F.col("_bid"), "left_semi")
     return j.select(
         "comment_id",
@@ -90,6 +101,13 @@ def file_manifest(
     )
 
 
+def file_uri(path: str) -> str:
+    """``path`` as an absolute path or a URI; 'file:/a', as Hadoop writes it, becomes 'file:///a'."""
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", path):
+        return re.sub(r"^file:/(?!/)", "file:///", path)
+    return os.path.abspath(path)
+
+
 def _writer(files_dir: str):
     name_of = _name_rule(NAME_MAX)
 
@@ -108,6 +126,8 @@ def _writer(files_dir: str):
                 name = name_of(row.stored_name)
                 final = f"{root}/{name}"
                 tmp = f"{root}/.{uuid.uuid4().hex}.tmp"
+                if "/" in name:
+                    filesystem.create_dir(final.rpartition("/")[0], recursive=True)
                 with filesystem.open_output_stream(tmp) as fh:
                     fh.write(data)
                 filesystem.move(tmp, final)
@@ -130,13 +150,14 @@ def write_attachment_files(
     files_dir: str,
     manifest_dir: str,
     options: Options = DEFAULT,
+    same_bug: bool = True,
 ) -> DataFrame:
     """Write the files into ``files_dir`` and the manifest table into ``manifest_dir``; return
     the manifest (comment_id, bug_id, attach_id, stored_name, bytes, path)."""
-    manifest = file_manifest(longdescs, attachments, attach_data, bugs, options)
+    manifest = file_manifest(longdescs, attachments, attach_data, bugs, options, same_bug)
     blobs = attach_data.select(F.col("id").alias("_bid"), "thedata")
     with_bytes = manifest.join(blobs, F.col("attach_id") == F.col("_bid"), "inner").drop("_bid")
-    written = with_bytes.mapInPandas(_writer(os.path.abspath(files_dir) if "://" not in files_dir else files_dir), MANIFEST_SCHEMA)
+    written = with_bytes.mapInPandas(_writer(file_uri(files_dir)), MANIFEST_SCHEMA)
     written.write.mode("errorifexists").parquet(manifest_dir)
     return spark.read.parquet(manifest_dir)
 
@@ -158,4 +179,4 @@ SELECT c.comment_id, c.bug_id, a.attach_id,
        blob.n AS bytes
 FROM c JOIN a ON a.attach_id = TRY_CAST(c.x AS BIGINT) AND a.bug_id = c.bug_id
 JOIN blob ON blob.id = a.attach_id
-WHERE regexp_full_match(c.x, '[0-9]{1,18}')"""
+WHERE regexp_full_match(c.x, '[0-9]+')"""

@@ -17,22 +17,27 @@ ORDER = ["fetched_at", "page", "pos"]
 ROW_COLUMNS = ["id", "number", "title", "body", "state", "created_at", *ORDER]
 STORE_SCHEMA = (
     "id bigint, number bigint, title string, body string, state string, created_at timestamp, "
-    "fetched_at timestamp, page int, pos int, pages bigint, batch_id string"
+    "fetched_at timestamp, page int, pos int, counts array<struct<batch: string, pages: bigint>>, batch_id string"
 )
 
 
-def _reduce(df: DataFrame, count_col: str | None) -> DataFrame:
+def _latest(df: DataFrame, counts) -> DataFrame:
     others = [c for c in ROW_COLUMNS if c != "id"]
-    counted = F.count(F.lit(1)) if count_col is None else F.sum(count_col)
-    agg = df.groupBy("id").agg(
-        F.max_by(F.struct(*others), F.struct(*ORDER)).alias("_row"), counted.cast("bigint").alias("pages")
-    )
-    return agg.select("id", *[F.col("_row")[c].alias(c) for c in others], "pages")
+    agg = df.groupBy("id").agg(F.max_by(F.struct(*others), F.struct(*ORDER)).alias("_row"), counts.alias("counts"))
+    return agg.select("id", *[F.col("_row")[c].alias(c) for c in others], "counts")
+
+
+def _stored(spark: SparkSession, store_path: str) -> DataFrame:
+    """One row per id over all merged batches. Row counts are kept by batch, so a batch that was
+    merged again after it had been folded still counts once."""
+    stored = spark.read.schema(STORE_SCHEMA).parquet(store_path)
+    return _latest(stored, F.array_distinct(F.flatten(F.collect_list("counts"))))
 
 
 def merge_batch(batch: DataFrame, store_path: str, batch_id: str) -> None:
     """Merge one batch of saved issue rows into the store; repeating a batch is a no-op."""
-    reduced = _reduce(batch.select(*ROW_COLUMNS), None).withColumn("batch_id", F.lit(str(batch_id)))
+    count = F.struct(F.lit(str(batch_id)).alias("batch"), F.count(F.lit(1)).alias("pages"))
+    reduced = _latest(batch.select(*ROW_COLUMNS), F.array(count)).withColumn("batch_id", F.lit(str(batch_id)))
     (
         reduced.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -41,22 +46,13 @@ def merge_batch(batch: DataFrame, store_path: str, batch_id: str) -> None:
     )
 
 
-def merged_batches(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.schema(STORE_SCHEMA).parquet(store_path).select("batch_id").distinct()
-
-
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     """One current row per issue id, with the number of saved rows merged for it."""
-    stored = spark.read.schema(STORE_SCHEMA).parquet(store_path)
-    cur = _reduce(stored.select(*ROW_COLUMNS, "pages"), "pages")
-    return cur.select("id", "number", "title", "body", "state", "created_at", "pages")
+    pages = F.aggregate("counts", F.lit(0).cast("bigint"), lambda n, c: n + c["pages"])
+    return _stored(spark, store_path).select("id", "number", "title", "body", "state", "created_at", pages.alias("pages"))
 
 
 def compact(spark: SparkSession, store_path: str, into: str) -> None:
-    """Fold every merged batch into a single partition of a new store at ``into``."""
-    stored = spark.read.schema(STORE_SCHEMA).parquet(store_path)
-    folded = _reduce(stored.select(*ROW_COLUMNS, "pages"), "pages")
-    folded.withColumn("batch_id", F.lit("compacted")).write.mode("errorifexists").partitionBy("batch_id").parquet(
-        into
-    )
-
+    """Fold every merged batch into a new store at ``into``, with one row per issue id."""
+    folded = _stored(spark, store_path).withColumn("batch_id", F.lit("compacted"))
+    folded.write.mode("errorifexists").partitionBy("batch_id").parquet(into)

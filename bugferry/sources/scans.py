@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from bugferry.functions import rows as rowfn
 from bugferry.functions import text
@@ -53,7 +54,7 @@ def scan_comments(longdescs: DataFrame) -> tuple[DataFrame, DataFrame]:
         conflict_ids, F.col("comment_id") == F.col("_cid"), "left_semi"
     )
     quarantine = _reason(keyless, "null_key").unionByName(_reason(conflicting, "conflicting_rows"))
-    return good.select(*cols), quarantine.dropDuplicates()
+    return good.select(*cols), quarantine
 
 
 def scan_attachments(attachments: DataFrame, attach_data: DataFrame) -> DataFrame:
@@ -151,25 +152,38 @@ def scan_xml_export(xml_bugs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def read_xml_export(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read XML export files (one ``<bug>`` per record) with the explicit all-text schema.
 
-    Surrounding spaces are kept and nothing is inferred. Each file is one partition, so a
-    record's position is its row index inside the partition; ``export_file`` is its path.
+    Surrounding spaces are kept and no types are inferred. Tags that the schema does not declare
+    are kept too; a first pass over the files finds them. A file is never split, so its records
+    are numbered from 0 in document order; ``export_file`` is its path.
     """
-    schema = XML_BUGS
-    leaf = [f for f in schema.fields if f.name not in ("export_file", "record_pos")]
-    from pyspark.sql.types import StructType
-
-    df = (
+    reader = (
         spark.read.format("xml")
         .option("rowTag", "bug")
         .option("ignoreSurroundingSpaces", "false")
         .option("inferSchema", "false")
-        .schema(StructType(leaf))
-        .load(paths)
     )
-    mid = F.monotonically_increasing_id()
-    df = df.withColumn("export_file", F.input_file_name()).withColumn("_mid", mid)
-    # Row index inside the partition (the low 33 bits of the generated id).
-    return df.withColumn("record_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))).drop("_mid")
+    declared = StructType([f for f in XML_BUGS.fields if f.name not in ("export_file", "record_pos")])
+    df = reader.schema(_widened(declared, reader.load(paths).schema)).load(paths)
+    df = df.withColumn("export_file", F.input_file_name()).withColumn("_row", F.monotonically_increasing_id())
+    # One row for each file: where its rows begin.
+    first = df.groupBy(F.col("export_file").alias("_file")).agg(F.min("_row").alias("_first"))
+    return (
+        df.join(first, F.col("export_file") == F.col("_file"))
+        .withColumn("record_pos", F.col("_row") - F.col("_first"))
+        .drop("_row", "_file", "_first")
+    )
+
+
+def _widened(declared: DataType, found: DataType) -> DataType:
+    """``declared`` with the fields, at any depth, that only ``found`` has."""
+    if isinstance(declared, ArrayType):
+        inner = found.elementType if isinstance(found, ArrayType) else found
+        return ArrayType(_widened(declared.elementType, inner))
+    if not isinstance(declared, StructType) or not isinstance(found, StructType):
+        return declared
+    there = {f.name: f.dataType for f in found.fields}
+    own = [StructField(f.name, _widened(f.dataType, there.get(f.name, f.dataType))) for f in declared.fields]
+    return StructType(own + [f for f in found.fields if f.name not in declared.fieldNames()])
 
 
 def scan_board_snapshot(board_columns: DataFrame, cards: DataFrame) -> DataFrame:

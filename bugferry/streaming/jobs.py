@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bugferry import workspace
 from bugferry.functions import text
 from bugferry.operators.comments import attach_and_render, author_displays, published
 from bugferry.operators.commits import FIND_FIX_COMMITS_SQL, board_issue_ids
@@ -40,6 +41,13 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
+def _prepared(df: DataFrame) -> DataFrame:
+    """A static side, computed once before a stream starts instead of once per batch."""
+    path = workspace.run_dir(df.sparkSession, "stream_static")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stream_fix_commits(
     spark: SparkSession,
     commits_path: str,
@@ -49,7 +57,7 @@ def stream_fix_commits(
     out_path: str,
     checkpoint: str,
     options: Options = DEFAULT,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 1000,
 ) -> DataFrame:
     """Run the fix-commit search over every commit file available now and return the table.
 
@@ -58,7 +66,7 @@ def stream_fix_commits(
     the output exactly-once across restarts.
     """
     _use_rocksdb(spark)
-    board = board_issue_ids(issues, board_columns, cards, options.project, options.column)
+    board = _prepared(board_issue_ids(issues, board_columns, cards, options.project, options.column))
     stream = (
         spark.readStream.schema(COMMITS)
         .option("maxFilesPerTrigger", files_per_trigger)
@@ -89,28 +97,34 @@ def stream_comment_migration(
     rejects_path: str,
     checkpoint: str,
     options: Options = DEFAULT,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 1000,
 ) -> DataFrame:
     """Render comments as they arrive; comments whose author is unknown go to the rejects.
 
+    Of a comment's versions, only published ones with a known author count as one another's
+    repeats, so a private or authorless version never hides a later good one.
+
     Each micro-batch writes its rows into its own ``batch_id`` partition of both tables,
     replacing only that partition, so a batch replayed after a failure rewrites the same
     rows instead of adding them again.
     """
     _use_rocksdb(spark)
-    authors = author_displays(profiles)
+    authors = _prepared(author_displays(profiles))
+    attachments = _prepared(attachments)
     stream = (
         spark.readStream.schema(LONGDESCS)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(source_path(longdescs_path))
-        .dropDuplicates(["comment_id"])
         .filter((F.col("bug_id") >= F.lit(options.min_bug_id)) & published(F.col("isprivate"), options))
+        .join(authors, F.col("who") == F.col("_uid"), "left")
+        .withColumn("_known", F.col("_uid").isNotNull())
+        .dropDuplicates(["comment_id", "_known"])
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        j = batch.join(authors, F.col("who") == F.col("_uid"), "left")
-        good = attach_and_render(j.filter(F.col("_uid").isNotNull()), attachments, options)
-        bad = j.filter(F.col("_uid").isNull()).select(
+        batch = batch.persist()
+        good = attach_and_render(batch.filter("_known"), attachments, options)
+        bad = batch.filter("NOT _known").select(
             "comment_id", "bug_id", "who", F.lit("author_not_found").alias("reason")
         )
         for df, path in ((good.select("comment_id", "bug_id", "body"), out_path), (bad, rejects_path)):
@@ -121,6 +135,7 @@ def stream_comment_migration(
                 .partitionBy("batch_id")
                 .parquet(path)
             )
+        batch.unpersist()
 
     q = (
         stream.writeStream.foreachBatch(write_batch)

@@ -24,6 +24,7 @@ def shared_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="bugferry-")
         sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir()
     elif not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root

@@ -52,13 +52,3 @@ def test_iso_time_keeps_the_wall_clock(spark):
     assert got == ["2021-07-01T12:00:00+02:00", "2021-01-01T12:00:00+01:00"]
     utc = [r.y for r in df.select(time.iso_with_zone(F.col("t"), "UTC").alias("y")).collect()]
     assert utc == ["2021-07-01T12:00:00+00:00", "2021-01-01T12:00:00+00:00"]
-
-
-def test_salted_join_equals_plain_join_when_keys_are_hot(spark):
-    # Invented fact rows where key 1 holds most rows; threshold set low so salting happens.
-    fact = spark.createDataFrame([(i, 1 if i % 10 else i) for i in range(400)] + [(1000, None)], "id bigint, k bigint")
-    dim = spark.createDataFrame([(1, "one"), (1, "uno"), (20, "twenty"), (7, "seven")], "dk bigint, v string")
-    for how in ("inner", "left", "left_semi", "left_anti"):
-        plain = fact.join(dim, F.col("k") == F.col("dk"), how)
-        salted = rows.salted_join(fact, dim, "k", "dk", how, F.col("id"), buckets=8, hot_rows=50)
-        assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr), how

@@ -74,10 +74,10 @@ def test_attachment_files_hold_the_blob_bytes(spark, sf001):
 def test_long_stored_names_fit_the_file_system():
     from bugferry.sinks.attachment_files import physical_name
 
-    name = "12_34_" + "é" * 300
-    short = physical_name(name)
-    assert len(short.encode("utf-8")) <= 255
-    assert physical_name(name) == short
+    for name in ("12_34_a.txt", "12_34_" + "é" * 300, "12_34_" + "a" * 249 + "..", "12_34_" + "a" * 248 + "...b"):
+        pieces = physical_name(name).split("/")
+        assert "".join(pieces) == name
+        assert all(0 < len(p.encode()) <= 255 and p not in (".", "..") for p in pieces)
     assert physical_name("12_34_a.txt") == "12_34_a.txt"
 
 
