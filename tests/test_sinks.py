@@ -26,7 +26,7 @@ def test_backfill_run_writes_its_outputs(spark, sf001):
     out = workspace.run_dir(spark, "test_backfill")
     planned = board_run.run_backfill(spark, t, out, run_id="r1")
     assert planned.count() > 0
-    assert os.path.isdir(os.path.join(out, "outbox", "kind=create_card"))
+    assert os.path.isdir(os.path.join(out, "outbox", "kind=card"))
     assert os.path.isdir(os.path.join(out, "audit_log", "run_id=r1"))
     summary = {r.metric: r.value for r in spark.read.parquet(os.path.join(out, "summary")).collect()}
     assert summary["cards_planned"] == planned.count()
