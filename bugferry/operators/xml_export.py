@@ -356,13 +356,15 @@ def render_xml_bodies(xml: DataFrame, login_map: Mapping[str, str] = DEFAULT.log
 
 def number_records(xml: DataFrame) -> DataFrame:
     """Records with ``number``: their 1-based place in document order (export_file bytes, then
-    record_pos), ranked inside each file plus the record count of earlier files."""
-    return rows.number_rows(xml_records(xml), KEY, F.col("export_file"), "number")
+    record_pos), ranked in blocks of a file's records plus the record count of earlier blocks.
+    Select the columns needed first: the rows are shuffled."""
+    block = F.struct("export_file", rows.id_block(F.col("record_pos")))
+    return rows.number_rows(xml_records(xml), KEY, block, "number")
 
 
 def assign_issue_numbers(xml: DataFrame) -> DataFrame:
     """number, source_id and how many records share the source id."""
-    numbered = number_records(xml)
+    numbered = number_records(xml_records(xml).select(*KEY, "bug_id"))
     repeats = numbered.groupBy(F.col("bug_id").alias("_sid")).agg(F.count(F.lit(1)).alias("repeats"))
     return numbered.join(repeats, F.col("bug_id").eqNullSafe(F.col("_sid")), "left").select(
         *KEY, "number", F.col("bug_id").alias("source_id"), "repeats"

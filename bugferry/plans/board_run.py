@@ -91,14 +91,15 @@ def run_summary(
     in_column = cards.join(F.broadcast(col), F.col("column_id") == F.col("_c"), "left_semi")
     plan = xm.plan_issue_sync(t.xml_bugs, t.issues, numbers)
     a = F.col("action")
+    outcomes = {"postponed": ["postpone"], "created": ["create", "create_update"], "updated": ["update", "create_update"]}
     parts = [
         metric("issues_seen", open_issues(t.issues)),
         metric("cards_indexed", boards.card_index(bc, cards, options.project)),
         metric("cards_checked", in_column.select("card_id").distinct()),
         metric("cards_planned", _planned_cards(t.issues, bc, cards, options, planned)),
-        metric("postponed", plan, F.count(F.when(a == "postpone", 1))),
-        metric("created", plan, F.count(F.when(a.isin("create", "create_update"), 1))),
-        metric("updated", plan, F.count(F.when(a.isin("update", "create_update"), 1))),
+        plan.agg(*[F.count_if(a.isin(*actions)).alias(name) for name, actions in outcomes.items()]).unpivot(
+            [], list(outcomes), "metric", "value"
+        ),
     ]
     out = parts[0]
     for p in parts[1:]:

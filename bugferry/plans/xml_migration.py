@@ -22,12 +22,14 @@ KEY = xe.KEY
 
 
 def numbered_records(xml: DataFrame, numbers: DataFrame | None = None) -> DataFrame:
-    """Records with their ordinal; ``numbers`` is a saved assignment (else it is computed)."""
+    """What planning needs of each record (its key, bug_id and bug_status) with its ordinal;
+    ``numbers`` is a saved assignment (else it is computed)."""
+    narrow = xe.xml_records(xml).select(*KEY, "bug_id", "bug_status")
     if numbers is None:
-        return xe.number_records(xml)
+        return xe.number_records(narrow)
     n = numbers.select(*[F.col(k).alias(f"_{k}") for k in KEY], "number")
     cond = (F.col("export_file") == F.col("_export_file")) & (F.col("record_pos") == F.col("_record_pos"))
-    return xe.xml_records(xml).join(n, cond, "inner").drop("_export_file", "_record_pos")
+    return narrow.join(n, cond, "inner").drop("_export_file", "_record_pos")
 
 
 def _snapshot_ids(issues: DataFrame) -> DataFrame:
@@ -102,13 +104,10 @@ def issue_records(
     login_map: Mapping[str, str] = DEFAULT.login_map,
 ) -> DataFrame:
     """One converted issue record per XML record, with its planned action."""
-    numbered = numbered_records(xml, numbers)
+    planned = plan_actions(numbered_records(xml, numbers), issues).select(*KEY, "number", "action")
     comps = xe.component_names(components)
-    mapped = (
-        plan_actions(numbered, issues)
-        .drop("state")
-        .join(comps, F.col("component") == F.col("_cname"), "left")
-    )
+    # The full records meet their plan once; everything before works on narrow rows.
+    mapped = xe.xml_records(xml).join(planned, KEY).join(comps, F.col("component") == F.col("_cname"), "left")
     resolution = F.when(
         F.col("resolution").isNotNull() & (F.col("resolution") != ""),
         xe.mapped_list(xe.RESOLUTION_MAP, F.col("resolution")),
