@@ -433,3 +433,20 @@ def stream_comment_migration(spark: SparkSession, base: str) -> DataFrame:
         os.path.join(run, "rejects"),
         os.path.join(run, "checkpoint"),
     )
+
+
+# ---- after an import -------------------------------------------------------------------------
+
+
+def classify_import_results(spark: SparkSession, base: str) -> DataFrame:
+    return xm.classify_import_results(_t(spark, base).import_results)
+
+
+def reconcile_labels(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return xm.reconcile_labels(xm.issue_records(t.xml_bugs, t.issues, t.components), t.dest_labels)
+
+
+def redirect_old_bugs(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return graph.redirect_old_bugs(t.bugs, t.duplicates, t.issues)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bugferry import workspace
 from bugferry.functions import text
+from bugferry.operators.snapshot import SOURCE_IDS_CTE, current_issues, source_ids
 from bugferry.sources.scans import xml_records
 
 
@@ -70,6 +71,29 @@ def duplicate_chain_roots(duplicates: DataFrame) -> DataFrame:
     )
 
 
+def redirect_old_bugs(bugs: DataFrame, duplicates: DataFrame, issues: DataFrame) -> DataFrame:
+    """The destination issue that each old bug link should lead to: bug_id, issue_number, hops.
+
+    A bug's own issue comes first (the least number of several). A bug without one follows its
+    duplicate links to the first bug that has one. Bugs with an issue end a chain, so their own
+    links are left out and the issue sought is that of the chain's end; both columns are null if
+    the end has none or the chain is a cycle.
+    """
+    own = source_ids(current_issues(issues)).filter("source_id IS NOT NULL")
+    own = own.groupBy("source_id").agg(F.min("issue_number").alias("_issue"))
+    links = duplicates.join(own, F.col("dupe").cast("string") == F.col("source_id"), "left_anti")
+    ends = duplicate_chain_roots(links).select("dupe", "root", F.col("hops").alias("_hops"))
+    there = own.select(F.col("source_id").alias("_end"), F.col("_issue").alias("_other"))
+    j = (
+        bugs.select("bug_id").distinct()
+        .join(own, F.col("bug_id").cast("string") == F.col("source_id"), "left")
+        .join(ends, F.col("bug_id") == F.col("dupe"), "left")
+        .join(there, F.col("root").cast("string") == F.col("_end"), "left")
+    )
+    hops = F.when(F.col("_issue").isNotNull(), F.lit(0)).when(F.col("_other").isNotNull(), F.col("_hops"))
+    return j.select("bug_id", F.coalesce("_issue", "_other").alias("issue_number"), hops.cast("int").alias("hops"))
+
+
 def depends_edges(xml: DataFrame) -> DataFrame:
     """Distinct (bug, dep) pairs from every record's depends-on list, numeric ids only."""
     r = xml_records(xml).select(
@@ -145,3 +169,19 @@ reach(bug, dep, depth) AS (
   SELECT r.bug, e.dep, r.depth + 1 FROM reach r JOIN edges e ON e.bug = r.dep
   WHERE r.depth < (SELECT count(*) FROM edges))
 SELECT bug, dep, CAST(min(depth) AS INTEGER) AS depth FROM reach GROUP BY bug, dep"""
+
+# Walks from every bug until it meets one with an issue, a passed one or the end.
+REDIRECT_OLD_BUGS_SQL = f"""
+WITH RECURSIVE {SOURCE_IDS_CTE},
+own AS (SELECT source_id, min(issue_number) AS n FROM src WHERE source_id IS NOT NULL GROUP BY source_id),
+link AS (SELECT dupe, min(dupe_of) AS nxt FROM duplicates GROUP BY dupe HAVING count(DISTINCT dupe_of) = 1),
+walk(bug_id, cur, hops, path) AS (
+  SELECT DISTINCT bug_id, bug_id, 0, [bug_id] FROM bugs
+  UNION ALL
+  SELECT w.bug_id, l.nxt, w.hops + 1, list_append(w.path, l.nxt)
+  FROM walk w JOIN link l ON l.dupe = w.cur
+  WHERE CAST(w.cur AS VARCHAR) NOT IN (SELECT source_id FROM own) AND NOT list_contains(w.path, l.nxt))
+SELECT b.bug_id, f.n AS issue_number, CAST(f.hops AS INTEGER) AS hops
+FROM (SELECT DISTINCT bug_id FROM bugs) b
+LEFT JOIN (SELECT w.bug_id, o.n, w.hops FROM walk w JOIN own o ON o.source_id = CAST(w.cur AS VARCHAR)) f
+  ON f.bug_id = b.bug_id"""

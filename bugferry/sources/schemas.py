@@ -92,6 +92,12 @@ CARDS = _s(
 
 COMMITS = _s(("sha", S), ("author", S), ("committed_at", TS), ("message", S))
 
+DEST_LABELS = _s(("name", S), ("color", S))
+
+IMPORT_RESULTS = _s(
+    ("bug_id", L), ("http_status", I), ("import_id", L), ("status", S), ("assigned_number", L),
+)
+
 DECLARED = {
     "bugs": BUGS,
     "longdescs": LONGDESCS,
@@ -105,4 +111,6 @@ DECLARED = {
     "board_columns": BOARD_COLUMNS,
     "cards": CARDS,
     "commits": COMMITS,
+    "dest_labels": DEST_LABELS,
+    "import_results": IMPORT_RESULTS,
 }

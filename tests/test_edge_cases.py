@@ -153,3 +153,12 @@ def test_exports_keep_undeclared_tags_and_document_order(spark, tmp_path):
     assert "whiteboard" in kept.columns and "mood" in kept.schema["long_desc"].dataType.elementType.fieldNames()
     report = " ".join(str(tuple(r)) for r in xml_export.unconverted_fields_report(df).collect())
     assert "whiteboard" in report and "mood" in report
+
+
+def test_old_bugs_lead_to_the_next_issue_in_their_chain(spark):
+    bugs = spark.createDataFrame([(i,) for i in range(1, 9)], "bug_id bigint")
+    links = spark.createDataFrame([(2, 1), (3, 2), (99, 3), (1, 99), (6, 5), (5, 6), (8, 7)], "dupe_of bigint, dupe bigint")
+    issues = _snapshot(spark, [("3", 30), ("3", 31), ("4", 40)])
+    got = {r.bug_id: (r.issue_number, r.hops) for r in graph.redirect_old_bugs(bugs, links, issues).collect()}
+    nowhere = (None, None)
+    assert got == {1: (30, 2), 2: (30, 1), 3: (30, 0), 4: (40, 0), 5: nowhere, 6: nowhere, 7: nowhere, 8: nowhere}
