@@ -134,7 +134,7 @@ def rendered_comments(
     c = longdescs.filter(
         (F.col("bug_id") >= F.lit(options.min_bug_id)) & published(F.col("isprivate"), options)
     )
-    # A few shared accounts write many comments: their rows are salted across tasks.
+    # A few shared accounts write many comments: adaptive execution splits their rows.
     with_author = c.join(author_displays(profiles), F.col("who") == F.col("_uid"), "inner")
     return attach_and_render(with_author, attachments, options)
 
