@@ -66,13 +66,14 @@ def percent_encode(col: Column) -> Column:
     return F.replace(enc, F.lit("%7E"), F.lit("~"))
 
 
-def rewrite_bug_refs(col: Column) -> Column:
-    """'bug 12' -> 'bug #12': the letters b, u, g in any case, white space, then digits.
+def rewrite_bug_refs(col: Column, mark: str = "") -> Column:
+    """'bug 12' -> 'bug #12': the letters b, u, g in any case, white space, then digits. ``mark``
+    is put on both sides of the digits, for a later step that looks them up.
 
     There is no word boundary, and the white space (line breaks too) collapses to one space.
     The result contains no match any more, so applying it twice equals applying it once.
     """
-    return F.regexp_replace(col, f"([bB][uU][gG]){WS}+([0-9]+)", "$1 #$2")
+    return F.regexp_replace(col, f"([bB][uU][gG]){WS}+([0-9]+)", f"$1 #{mark}$2{mark}")
 
 
 def hash_tokens(col: Column) -> Column:

@@ -13,7 +13,7 @@ from bugferry import workspace
 from bugferry.operators import audit, boards, bugs, commits, comments, graph, render, snapshot
 from bugferry.operators import xml_export as xe
 from bugferry.options import DEFAULT
-from bugferry.plans import board_run, xml_run
+from bugferry.plans import after_import, board_run, xml_run
 from bugferry.plans import table_migration as tm
 from bugferry.plans import xml_migration as xm
 from bugferry.sinks import attachment_files, jsonlines
@@ -450,3 +450,21 @@ def reconcile_labels(spark: SparkSession, base: str) -> DataFrame:
 def redirect_old_bugs(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return graph.redirect_old_bugs(t.bugs, t.duplicates, t.issues)
+
+
+def import_postponed_issues(spark: SparkSession, base: str) -> DataFrame:
+    out = workspace.run_dir(spark, "import_postponed_issues")
+    return after_import.import_postponed_issues(spark, _t(spark, base), out)
+
+
+def relink_migrated_references(spark: SparkSession, base: str) -> DataFrame:
+    out = workspace.run_dir(spark, "relink_migrated_references")
+    return after_import.relink_migrated_references(spark, _t(spark, base), out)
+
+
+def follow_up_import_run(spark: SparkSession, base: str) -> DataFrame:
+    return after_import.follow_up_import_run(spark, _t(spark, base), workspace.run_dir(spark, "follow_up_import_run"))
+
+
+def catch_up_migration(spark: SparkSession, base: str) -> DataFrame:
+    return after_import.catch_up_migration(spark, _t(spark, base), workspace.run_dir(spark, "catch_up_migration"))

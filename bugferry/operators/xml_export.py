@@ -219,17 +219,17 @@ def map_identities(xml: DataFrame, login_map: Mapping[str, str] = DEFAULT.login_
     return r.withColumn("assignees", assignees_expr(F.col("assignee")))
 
 
-def _hash_list(col: Column) -> Column:
-    joined = F.array_join(F.transform(col, lambda x: F.concat(F.lit("#"), x)), ", ")
+def _hash_list(col: Column, mark: str) -> Column:
+    joined = F.array_join(F.transform(col, lambda x: F.concat(F.lit("#" + mark), x, F.lit(mark))), ", ")
     return F.when(F.coalesce(F.size(col), F.lit(0)) > 0, joined)
 
 
-def relations() -> dict[str, Column]:
+def relations(mark: str = "") -> dict[str, Column]:
     see = F.array_join(F.col("see_also"), ", ")
     return {
-        "duplicates": _hash_list(F.col("dup_id")),
-        "depends_on": _hash_list(F.col("dependson")),
-        "blocks": _hash_list(F.col("blocked")),
+        "duplicates": _hash_list(F.col("dup_id"), mark),
+        "depends_on": _hash_list(F.col("dependson"), mark),
+        "blocks": _hash_list(F.col("blocked"), mark),
         "see_also": F.when(F.coalesce(F.size("see_also"), F.lit(0)) > 0, see),
     }
 
@@ -262,7 +262,7 @@ def _attachment_summary(a: Column) -> Column:
     )
 
 
-def comment_entries(login_map: Mapping[str, str]) -> Column:
+def comment_entries(login_map: Mapping[str, str], mark: str = "") -> Column:
     """Per comment of a record: struct(pos, published, body), in list order."""
 
     def entry(c: Column, i: Column) -> Column:
@@ -271,7 +271,10 @@ def comment_entries(login_map: Mapping[str, str]) -> Column:
             lambda a: (a["attachid"] == c["attachid"]) & text.not_one_text(a["_isprivate"]),
         )
         first = F.try_element_at(att, F.lit(1))
-        rw = text.rewrite_bug_refs
+
+        def rw(piece: Column) -> Column:
+            return text.rewrite_bug_refs(piece, mark)
+
         author = text.nz(people.xml_struct_person(c["who"], login_map))
         body = F.concat(
             F.lit("## Bugzilla Comment ID: "),
@@ -306,11 +309,12 @@ def numeric_text_id() -> Column:
     return F.when(text.is_digits(trimmed, None), text.decimal_text(trimmed))
 
 
-def body_expr(login_map: Mapping[str, str]) -> Column:
-    """The XML profile's issue body of a record (null when its id is not numeric)."""
+def body_expr(login_map: Mapping[str, str], mark: str = "") -> Column:
+    """The XML profile's issue body of a record (null when its id is not numeric). ``mark`` is put
+    on both sides of every bug id that the conversion writes after a '#'."""
     ids = identities(login_map)
-    rel = relations()
-    published = F.filter(comment_entries(login_map), lambda e: e["published"])
+    rel = relations(mark)
+    published = F.filter(comment_entries(login_map, mark), lambda e: e["published"])
     comments = F.array_join(F.transform(published, lambda e: e["body"]), "\n")
     ccs = F.when(
         F.coalesce(F.size("cc"), F.lit(0)) > 0,

@@ -154,9 +154,11 @@ def restrict_to_unimported(inp: TrackerInput, issues: DataFrame) -> TrackerInput
         .select(F.col("source_id").alias("_carried"))
         .distinct()
     )
-    bugs = inp.bugs.join(
-        carried, F.col("bug_id").cast("string") == F.col("_carried"), "left_anti"
-    )
+    return restrict_to(inp, inp.bugs.join(carried, F.col("bug_id").cast("string") == F.col("_carried"), "left_anti"))
+
+
+def restrict_to(inp: TrackerInput, bugs: DataFrame) -> TrackerInput:
+    """The input with only ``bugs``, some of its bug rows, and their comments."""
     keep = bugs.select(F.col("bug_id").alias("_keep"))
     longdescs = inp.longdescs.join(keep, F.col("bug_id") == F.col("_keep"), "left_semi")
     return TrackerInput(

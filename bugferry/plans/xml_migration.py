@@ -7,9 +7,9 @@ saved assignment, so every output of a run agrees on them.
 
 from __future__ import annotations
 
-from typing import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bugferry.functions import people, rows, text
@@ -65,35 +65,47 @@ def plan_issue_sync(xml: DataFrame, issues: DataFrame, numbers: DataFrame | None
     return p.select("number", F.col("bug_id").alias("source_id"), "state", "action")
 
 
-def renumber_postponed(xml: DataFrame, issues: DataFrame, numbers: DataFrame | None = None) -> DataFrame:
-    """Postponed records with a destination number: an earlier import's number when one
-    carries the source id, else appended after max(record count, greatest issue number)."""
-    numbered = numbered_records(xml, numbers)
-    post = plan_actions(numbered, issues).filter(F.col("action") == "postpone").select(
-        F.col("number").alias("orig_number"), F.col("bug_id").alias("source_id")
-    )
+def with_new_numbers(postponed: DataFrame, issues: DataFrame, records: Column) -> DataFrame:
+    """``postponed`` records (number, bug_id and any other columns) with ``new_number`` and
+    ``reused``: an earlier import's number when a current issue carries the source id, else
+    appended after the greater of ``records``, the number of all records, and the last issue."""
     snap = _snapshot_ids(issues)
     reuse = (
         snap.filter(F.col("source_id").isNotNull())
         .groupBy(F.col("source_id").alias("_sid"))
-        .agg(F.min("issue_number").alias("_reuse"))
+        .agg(F.min("issue_number").alias("new_number"))
     )
-    j = post.join(reuse, F.col("source_id") == F.col("_sid"), "left")
-    reused = j.filter(F.col("_reuse").isNotNull()).select(
-        "orig_number", "source_id", F.col("_reuse").alias("new_number"), F.lit(True).alias("reused")
+    j = postponed.join(reuse, F.col("bug_id") == F.col("_sid"), "left").drop("_sid")
+    reused = j.filter(F.col("new_number").isNotNull()).withColumn("reused", F.lit(True))
+    fresh = j.filter(F.col("new_number").isNull()).drop("new_number")
+    last = F.greatest(records, F.coalesce(current_issues(issues).agg(F.max("number")).scalar(), F.lit(0)))
+    ranked = rows.number_rows(fresh, ["number"], rows.id_block(F.col("number")), "_k")
+    appended = ranked.withColumn("new_number", (last + F.col("_k")).cast("bigint")).withColumn("reused", F.lit(False))
+    return reused.unionByName(appended.drop("_k"))
+
+
+def renumber_postponed(xml: DataFrame, issues: DataFrame, numbers: DataFrame | None = None) -> DataFrame:
+    """Postponed records with a destination number."""
+    numbered = numbered_records(xml, numbers)
+    post = plan_actions(numbered, issues).filter(F.col("action") == "postpone").select("number", "bug_id")
+    return with_new_numbers(post, issues, numbered.agg(F.count(F.lit(1))).scalar()).select(
+        F.col("number").alias("orig_number"), F.col("bug_id").alias("source_id"), "new_number", "reused"
     )
-    fresh = j.filter(F.col("_reuse").isNull()).select("orig_number", "source_id")
-    n = numbered.agg(F.count(F.lit(1))).scalar()
-    top = current_issues(issues).agg(F.max("number")).scalar()
-    last = F.greatest(n, F.coalesce(top, F.lit(0)))
-    ranked = rows.number_rows(fresh, ["orig_number"], rows.id_block(F.col("orig_number")), "_k")
-    appended = ranked.select(
-        "orig_number",
-        "source_id",
-        (last + F.col("_k")).cast("bigint").alias("new_number"),
-        F.lit(False).alias("reused"),
+
+
+def final_numbers(xml: DataFrame, issues: DataFrame, numbers: DataFrame | None = None) -> DataFrame:
+    """Where each record with a numeric id ends up, on narrow rows: its key, ordinal (``number``),
+    ``source`` (the id in decimal), state, action, ``new_number`` and ``reused``. Records that are
+    not postponed keep their ordinal."""
+    numbered = numbered_records(xml, numbers)
+    planned = plan_actions(numbered, issues).withColumn("source", xe.numeric_text_id()).filter("source IS NOT NULL")
+    moved = with_new_numbers(
+        planned.filter("action = 'postpone'"), issues, numbered.agg(F.count(F.lit(1))).scalar()
+    )
+    stays = planned.filter("action <> 'postpone'").withColumn("new_number", F.col("number"))
+    return moved.unionByName(stays.withColumn("reused", F.lit(False))).select(
+        *KEY, "number", "source", "state", "action", "new_number", "reused"
     )
-    return reused.unionByName(appended)
 
 
 def issue_records(
@@ -105,6 +117,18 @@ def issue_records(
 ) -> DataFrame:
     """One converted issue record per XML record, with its planned action."""
     planned = plan_actions(numbered_records(xml, numbers), issues).select(*KEY, "number", "action")
+    return converted(xml, components, planned, ["action"], login_map)
+
+
+def converted(
+    xml: DataFrame,
+    components: DataFrame,
+    planned: DataFrame,
+    plan_columns: Sequence[str],
+    login_map: Mapping[str, str] = DEFAULT.login_map,
+) -> DataFrame:
+    """The converted issue record of each row of ``planned`` (the record's key, number and
+    ``plan_columns``)."""
     comps = xe.component_names(components)
     # The full records meet their plan once; everything before works on narrow rows.
     mapped = xe.xml_records(xml).join(planned, KEY).join(comps, F.col("component") == F.col("_cname"), "left")
@@ -131,7 +155,7 @@ def issue_records(
         F.col("delta_ts").alias("updated_at"),
         F.col("version").alias("version"),
         people.xml_struct_person(F.col("reporter"), login_map).alias("author"),
-        "action",
+        *plan_columns,
     )
 
 

@@ -15,7 +15,7 @@ from bugferry.plans import xml_migration as xm
 OUTBOX_COLUMNS = ["seq", "kind", "path", "ref", "payload"]
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -23,7 +23,7 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 def _records(spark: SparkSession, t, out: str, options: Options) -> tuple[DataFrame, DataFrame]:
     numbers = xe.saved_issue_numbers(spark, t.xml_bugs, os.path.join(out, "numbers"))
     records = xm.issue_records(t.xml_bugs, t.issues, t.components, numbers, options.login_map)
-    return _write(records, os.path.join(out, "records")), numbers
+    return write_table(records, os.path.join(out, "records")), numbers
 
 
 def write_outbox_table(requests: DataFrame, path: str) -> DataFrame:
@@ -44,13 +44,13 @@ def run_xml_migration(
     the records, unmapped values, unconverted fields, orphan attachments, repeated source ids,
     the label split and the outbox of issue requests. Returns the records."""
     records, numbers = _records(spark, t, out, options)
-    _write(xe.unmapped_values_report(t.xml_bugs, t.components), os.path.join(out, "unmapped_values"))
-    _write(xe.unconverted_fields_report(t.xml_bugs), os.path.join(out, "unconverted_fields"))
-    _write(xe.match_xml_attachments(t.xml_bugs), os.path.join(out, "orphan_attachments"))
-    _write(numbers.filter(F.col("repeats") > 1), os.path.join(out, "repeated_ids"))
+    write_table(xe.unmapped_values_report(t.xml_bugs, t.components), os.path.join(out, "unmapped_values"))
+    write_table(xe.unconverted_fields_report(t.xml_bugs), os.path.join(out, "unconverted_fields"))
+    write_table(xe.match_xml_attachments(t.xml_bugs), os.path.join(out, "orphan_attachments"))
+    write_table(numbers.filter(F.col("repeats") > 1), os.path.join(out, "repeated_ids"))
     if dest_labels is None:
         dest_labels = spark.createDataFrame([], "name string")
-    _write(xm.reconcile_labels(records, dest_labels), os.path.join(out, "labels"))
+    write_table(xm.reconcile_labels(records, dest_labels), os.path.join(out, "labels"))
     no_cards = spark.createDataFrame([], "issue_id bigint, issue_number bigint, column_id bigint")
     write_outbox_table(xm.action_outbox(records, no_cards), os.path.join(out, "outbox"))
     return records
