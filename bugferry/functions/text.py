@@ -76,6 +76,11 @@ def rewrite_bug_refs(col: Column, mark: str = "") -> Column:
     return F.regexp_replace(col, f"([bB][uU][gG]){WS}+([0-9]+)", f"$1 #{mark}$2{mark}")
 
 
+def mark_hash_numbers(col: Column, mark: str) -> Column:
+    """``mark`` on both sides of the digits after every '#'."""
+    return F.regexp_replace(col, "#([0-9]+)", f"#{mark}$1{mark}")
+
+
 def hash_tokens(col: Column) -> Column:
     """Every '#' followed by a maximal run of ASCII digits, as the digit text, in message order."""
     return F.regexp_extract_all(col, F.lit("#([0-9]+)"), 1)

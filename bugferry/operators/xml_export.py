@@ -21,7 +21,7 @@ from bugferry.sources.scans import xml_records
 KEY = ["export_file", "record_pos"]
 
 # Fields the conversion ignores on purpose, per level.
-IGNORED_BUG = ["op_sys", "product", "rep_platform", "target_milestone", "classification", "everconfirmed"]
+IGNORED_BUG = ["op_sys", "product", "rep_platform", "target_milestone", "classification", "everconfirmed", "token"]
 IGNORED_COMMENT = ["_isprivate"]
 IGNORED_ATTACHMENT = ["_isprivate", "isobsolete", "ispatch", "date"]
 

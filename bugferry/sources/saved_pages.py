@@ -1,8 +1,10 @@
 """Readers for saved destination responses and exported commit logs.
 
 - Issue pages: each file is one saved response of the issue listing, a JSON array of issue
-  objects. The page number comes from the file name (``...page-<n>.json``), the listing
-  place from the array position, and the fetch time from the file's modification time.
+  objects. The page number comes from the name of the file (``...page-<n>.json``) or folder
+  (``page=<n>``), the listing place from the array position, and the fetch time from the
+  object's ``fetched_at`` where whoever saved the page added one, else from the file's
+  modification time.
 - Card pages: the same for a board column's card listing; the column id comes from the
   folder name (``column-<id>``).
 - Commit logs: the output of ``git log -z --format=%H%x1f%ae%x1f%cI%x1f%B`` per ref: records
@@ -27,9 +29,13 @@ ISSUE_OBJECT = StructType(
         StructField("body", StringType()),
         StructField("state", StringType()),
         StructField("created_at", TimestampType()),
+        StructField("fetched_at", TimestampType()),
     ]
 )
 
+# Times in saved pages; fractions of a second are optional.
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+
 CARD_OBJECT = StructType(
     [
         StructField("id", LongType()),
@@ -49,12 +55,12 @@ def _pages(spark: SparkSession, path: str, item: StructType) -> DataFrame:
     parsed = raw.select(
         "_path",
         "fetched_at",
-        F.posexplode(F.from_json("value", ArrayType(item), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX"})).alias(
+        F.posexplode(F.from_json("value", ArrayType(item), {"timestampFormat": TIME_FORMAT})).alias(
             "pos", "o"
         ),
     )
     return parsed.withColumn(
-        "page", F.regexp_extract("_path", r"page-([0-9]+)\.json$", 1).cast("int")
+        "page", F.regexp_extract("_path", r"page[-=]([0-9]+)(\.json$|/)", 1).cast("int")
     )
 
 
@@ -68,7 +74,7 @@ def read_issue_pages(spark: SparkSession, path: str) -> DataFrame:
         F.col("o.body").alias("body"),
         F.col("o.state").alias("state"),
         F.col("o.created_at").alias("created_at"),
-        "fetched_at",
+        F.coalesce("o.fetched_at", "fetched_at").alias("fetched_at"),
         "page",
         F.col("pos").cast("int").alias("pos"),
     )
@@ -96,5 +102,5 @@ def read_commit_log(spark: SparkSession, path: str) -> DataFrame:
         F.regexp_replace(F.col("f")[0], r"^\s+|\s+$", "").alias("sha"),
         F.col("f")[1].alias("author"),
         F.to_timestamp(F.col("f")[2], "yyyy-MM-dd'T'HH:mm:ssXXX").alias("committed_at"),
-        F.regexp_replace(F.col("f")[3], r"\n$", "").alias("message"),
+        F.regexp_replace(F.col("f")[3], r"\n\z", "").alias("message"),
     )

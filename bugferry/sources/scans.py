@@ -161,6 +161,7 @@ def read_xml_export(spark: SparkSession, paths: list[str] | str) -> DataFrame:
         .option("rowTag", "bug")
         .option("ignoreSurroundingSpaces", "false")
         .option("inferSchema", "false")
+        .option("recursiveFileLookup", "true")
     )
     declared = StructType([f for f in XML_BUGS.fields if f.name not in ("export_file", "record_pos")])
     df = reader.schema(_widened(declared, reader.load(paths).schema)).load(paths)
