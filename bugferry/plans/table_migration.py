@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bugferry.functions import rows, text, time
+from bugferry.functions import rows, time
 from bugferry.operators.bugs import closed_flag, component_names, dupe_ids, label_array
 from bugferry.operators.comments import published, rendered_comments
 from bugferry.operators.render import bugs_with_people, issue_body
