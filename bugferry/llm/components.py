@@ -15,10 +15,11 @@ def components(edges: DataFrame) -> DataFrame:
     Two steps alternate until nothing changes. In the first, every node links its larger
     neighbours to its smallest one; in the second, its smaller neighbours. Components shrink to
     stars in a number of rounds that grows with the logarithm of their size. Each round works on
-    one row per edge, takes minima before it shuffles, and writes its result to shared storage. The minima are written too: joins with a
-    stored table can split a node that has very many edges.
+    one row per edge, takes minima before it shuffles, and writes its result to shared storage.
+    The minima are written too: joins with a stored table can split a node with very many edges.
     """
-    edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct(), "edges")
+    ordered = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = stored(ordered.filter("a > b").distinct(), "edges")
     seen = None
     while True:
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
