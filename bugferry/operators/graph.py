@@ -42,27 +42,29 @@ def duplicate_chain_roots(duplicates: DataFrame) -> DataFrame:
         .alias("status"),
     )
     state = workspace.cut_lineage(spark, state)
-    walking = state.filter(F.col("status") == "walk").count()
-    while walking:
-        nxt = state.select(
+    # Only unresolved dupes are stepped and written again.
+    settled, walking = state.filter("status <> 'walk'"), state.filter("status = 'walk'")
+    left = walking.count()
+    while left:
+        ahead = settled.unionByName(walking).select(
             F.col("dupe").alias("_n"),
             F.col("ptr").alias("_nptr"),
             F.col("hops").alias("_nh"),
             F.col("status").alias("_ns"),
         )
-        j = state.join(nxt, (F.col("status") == "walk") & (F.col("ptr") == F.col("_n")), "left")
-        stepped = j.select(
+        stepped = walking.join(ahead, F.col("ptr") == F.col("_n")).select(
             "dupe",
-            F.when(F.col("_n").isNotNull(), F.col("_nptr")).otherwise(F.col("ptr")).alias("ptr"),
-            F.when(F.col("_n").isNotNull(), F.col("hops") + F.col("_nh")).otherwise(F.col("hops")).alias("hops"),
-            F.when(F.col("_n").isNotNull(), F.col("_ns")).otherwise(F.col("status")).alias("status"),
+            F.col("_nptr").alias("ptr"),
+            (F.col("hops") + F.col("_nh")).alias("hops"),
+            F.col("_ns").alias("status"),
         )
         stepped = workspace.cut_lineage(spark, stepped)
-        now = stepped.filter(F.col("status") == "walk").count()
-        state = stepped
-        if now == walking:
+        settled = settled.unionByName(stepped.filter("status <> 'walk'"))
+        walking = stepped.filter("status = 'walk'")
+        before, left = left, walking.count()
+        if left == before:
             break
-        walking = now
+    state = settled.unionByName(walking)
     return state.select(
         "dupe",
         F.when(F.col("status") == "root", F.col("ptr")).alias("root"),
