@@ -3,7 +3,9 @@
 Only suffixes that start at minimisers stay: words whose run of ``GRAM`` hashes is the smallest
 of some window. Equal passages have equal minimisers, so every long enough repeat holds a
 suffix that starts at the same word in both copies. Suffixes are sorted, neighbours that agree in
-their first words are compared, and each match is extended to the left and to the right.
+their first words are compared, and each match is extended to the left and to the right. Where a text
+that shares only part of a passage may have come between two copies, the suffixes meet once more,
+by every way in which a shortest passage can lie around them.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ INVERSE = pow(BASE, -1, 2**64)
 @dataclass(frozen=True)
 class Sizes:
     """``words``: length of the shortest passage to find. ``window``: runs from which one
-    minimiser is taken, which is also the most words a match has to be extended by."""
+    minimiser is taken."""
 
     words: int = 50
     window: int = 20
@@ -39,6 +41,16 @@ class Sizes:
         """Words that follow a passage's first minimiser at least, whatever the passage."""
         return self.words - self.window - GRAM + 2
 
+    @property
+    def before(self) -> int:
+        """Words that can come before a passage's first minimiser."""
+        return self.window - 1
+
+    @property
+    def after(self) -> int:
+        """Words that can be left of a shortest passage after the common ones."""
+        return self.words - self.common
+
 
 def _word_hashes(text: str | None) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w) for w in (text or "").encode().split()], np.uint64)
@@ -95,17 +107,18 @@ def _with_context(docs: DataFrame, places: DataFrame, sizes: Sizes) -> DataFrame
     """The suffixes at ``places`` with the words before them (nearest first) and those after the
     words they are known to share, as 32-bit hashes. Past an end of the text stand hashes of the
     document's own, which equal no other's."""
-    width = sizes.window
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, key, text, at, heads in zip(*(c.to_pylist() for c in batch.columns)):
                 words = _word_hashes(text)
-                border = (np.arange(width, dtype=np.uint64) + np.uint64(xxhash.xxh64_intdigest(f"{doc_id} {key}"))).astype(">u4")
-                padded = np.concatenate([border, words.astype(">u4"), border + np.uint32(width)]).astype(">u4")
-                places = np.array(at)
-                before = padded[places[:, None] + np.arange(width - 1, -1, -1)]
-                after = padded[np.minimum(places[:, None] + width + sizes.common + np.arange(width), len(padded) - 1)]
+                name = np.uint64(xxhash.xxh64_intdigest(f"{doc_id} {key}"))
+                border = np.arange(sizes.before + sizes.after, dtype=np.uint64) + name
+                padded = np.concatenate([border[: sizes.before], words, border[sizes.before :]]).astype(">u4")
+                # In ``padded``, these are the places of the first word before the suffix.
+                places = np.array(at)[:, None] + sizes.before - 1
+                before = padded[places - np.arange(sizes.before)]
+                after = padded[places + 1 + sizes.common + np.arange(sizes.after)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(heads, pa.int64()),
@@ -130,19 +143,20 @@ def _same(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.cumprod(a == b, axis=1).sum(axis=1)
 
 
-def _neighbours(rows: pd.DataFrame, sizes: Sizes) -> pd.DataFrame:
-    """Passages that sorted suffixes share with the one before them: one row for either side."""
+def _neighbours(rows: pd.DataFrame, sizes: Sizes) -> Iterator[pd.DataFrame]:
+    """Passages that sorted suffixes share with the one before them: one row for either side.
+    A row with nothing but ``head`` tells that neighbours with this head share too little."""
     a, b = rows.iloc[:-1].reset_index(drop=True), rows.iloc[1:].reset_index(drop=True)
     close = (a["head"] == b["head"]).to_numpy()
     a, b = a[close], b[close]
 
-    def words(column: pd.Series) -> np.ndarray:
-        return np.frombuffer(b"".join(column), ">u4").reshape(len(column), sizes.window)
+    def shared(side: str, width: int) -> np.ndarray:
+        return _same(*(np.frombuffer(b"".join(x[side]), ">u4").reshape(len(x), width) for x in (a, b)))
 
-    left, right = _same(words(a["before"]), words(b["before"])), _same(words(a["after"]), words(b["after"]))
+    left, right = shared("before", sizes.before), shared("after", sizes.after)
     long = left + right + sizes.common >= sizes.words
-    sides = [
-        pd.DataFrame(
+    for x, y in ((a, b), (b, a)):
+        yield pd.DataFrame(
             {
                 "doc_id": x["doc_id"][long],
                 "key": x["key"][long],
@@ -152,9 +166,42 @@ def _neighbours(rows: pd.DataFrame, sizes: Sizes) -> pd.DataFrame:
                 "other_start": (y["at"] - left)[long],
             }
         )
-        for x, y in ((a, b), (b, a))
-    ]
-    return pd.concat(sides, ignore_index=True)
+    yield pd.DataFrame({"head": a["head"][~long].unique()})
+
+
+def _around(suffixes: DataFrame, sizes: Sizes) -> DataFrame:
+    """Passages of exactly ``sizes.words`` words around the suffixes that stand in several places,
+    found by their hashes: one row for each place, with one of the others."""
+    ways = F.array(
+        *[
+            F.struct(
+                (F.col("at") - left).alias("start"),
+                F.xxhash64(
+                    "head",
+                    F.lit(left),
+                    F.substring("before", 1, 4 * left),
+                    F.substring("after", 1, 4 * (sizes.after - left)),
+                ).alias("passage"),
+            )
+            for left in range(sizes.before + 1)
+        ]
+    )
+    each = suffixes.select("doc_id", "key", F.explode(ways).alias("w")).select("doc_id", "key", "w.start", "w.passage")
+    place = F.struct("doc_id", "start")
+    copies = each.groupBy(F.col("passage").alias("p")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(place).alias("least"), F.max(place).alias("most")
+    )
+    # Stored, so that the join can split a very frequent passage.
+    copies = stored(copies.filter("n > 1").drop("n"), "copies")
+    other = F.when(F.col("least").eqNullSafe(place), F.col("most")).otherwise(F.col("least"))
+    return each.join(copies, F.col("passage") == F.col("p")).select(
+        "doc_id",
+        "key",
+        "start",
+        (F.col("start") + sizes.words).alias("end"),
+        other["doc_id"].alias("other_id"),
+        other["start"].alias("other_start"),
+    )
 
 
 def repeated_passages(docs: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
@@ -169,11 +216,15 @@ def repeated_passages(docs: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint"), F.hash("text").alias("key"), "text")
     suffixes = stored(_suffixes(docs, sizes), "suffixes")
     # Stored, so that the join deals out both sides anew and can split a frequent head.
-    shared = stored(suffixes.groupBy(F.col("head").alias("h")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("h"), "shared_heads")
+    heads = suffixes.groupBy(F.col("head").alias("h")).agg(F.count(F.lit(1)).alias("n"))
+    shared = stored(heads.filter("n > 1"), "shared_heads")
     places = suffixes.join(shared, F.col("head") == F.col("h"), "left_semi")
     suffixes = stored(_with_context(docs, places, sizes), "shared_suffixes")
-    pair = "doc_id bigint, key int, start int, end int, other_id bigint, other_start int"
     suffix = "head bigint, after binary, before binary, doc_id bigint, key int, at int"
+    schema = f"part int, place int, {suffix}, start int, end int, other_id bigint, other_start int"
+    # Every column but the binary ones can be null.
+    nullable = {"int": "Int32", "bigint": "Int64"}
+    types = {name: nullable[kind] for name, kind in map(str.split, schema.split(", ")) if kind in nullable}
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Pairs of neighbours, and the partition's first and last suffix for ``across``."""
@@ -185,36 +236,34 @@ def repeated_passages(docs: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
                 yield rows.iloc[:1].assign(part=part, place=0)
             else:
                 rows = pd.concat([last, rows], ignore_index=True)
-            yield _neighbours(rows, sizes)
+            yield from _neighbours(rows, sizes)
             last = rows.iloc[-1:]
         if last is not None:
             yield last.assign(part=part, place=1)
 
-    names = [c.split()[0] for c in f"part int, place int, {suffix}, start int, end int, other_id bigint, other_start int".split(", ")]
-
-    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in compare(batches):
-            kinds = {"part": "Int32", "place": "Int32", "head": "Int64", "at": "Int32", "start": "Int32", "end": "Int32", "other_id": "Int64", "other_start": "Int32", "doc_id": "Int64", "key": "Int32"}
-            yield rows.reindex(columns=names).astype(kinds)
+    def typed(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.reindex(columns=[c.split()[0] for c in schema.split(", ")]).astype(types)
 
-    ordered = suffixes.repartitionByRange("head", "after", "before", "doc_id", "key", "at").sortWithinPartitions(
-        "head", "after", "before", "doc_id", "key", "at"
-    )
-    found = stored(
-        ordered.mapInPandas(whole, f"part int, place int, {suffix}, start int, end int, other_id bigint, other_start int"), "neighbours"
-    )
+    order = ["head", "after", "before", "doc_id", "key", "at"]
+    ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+    found = stored(ordered.mapInPandas(lambda batches: map(typed, compare(batches)), schema), "neighbours")
 
     def across(rows: pd.DataFrame) -> pd.DataFrame:
-        return _neighbours(rows.sort_values(["part", "place"], ignore_index=True), sizes)
+        return pd.concat(map(typed, _neighbours(rows.sort_values(["part", "place"], ignore_index=True), sizes)))
 
     # Two rows for each partition.
-    edges = found.filter("part IS NOT NULL").select("part", "place", *[c.split()[0] for c in suffix.split(", ")])
-    pairs = found.filter("part IS NULL").select(*[c.split()[0] for c in pair.split(", ")])
-    pairs = pairs.unionByName(edges.groupBy().applyInPandas(across, pair))
+    edges = found.filter("part IS NOT NULL").groupBy().applyInPandas(across, schema)
+    found = found.filter("part IS NULL").unionByName(edges)
+    # Two suffixes alone have been compared; among more, others may have come between.
+    apart = found.filter("start IS NULL").select("head").distinct()
+    apart = stored(apart.join(shared.filter("n > 2"), F.col("head") == F.col("h"), "left_semi"), "heads_apart")
+    pairs = found.filter("start IS NOT NULL").select("doc_id", "key", "start", "end", "other_id", "other_start")
+    pairs = pairs.unionByName(_around(suffixes.join(apart, "head", "left_semi"), sizes))
     pairs = pairs.filter("NOT (doc_id <=> other_id AND start = other_start)")
     one = Window.partitionBy("doc_id", "key").orderBy("start", "end")
-    islands = pairs.withColumn("new", F.coalesce(F.col("start") > F.max("end").over(one.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True)))
-    islands = islands.withColumn("island", F.sum(F.col("new").cast("int")).over(one.rowsBetween(Window.unboundedPreceding, 0)))
+    reached = F.max("end").over(one.rowsBetween(Window.unboundedPreceding, -1))
+    islands = pairs.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+    islands = islands.withColumn("island", F.sum("new").over(one.rowsBetween(Window.unboundedPreceding, 0)))
     return islands.groupBy("doc_id", "key", "island").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
