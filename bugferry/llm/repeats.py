@@ -3,9 +3,7 @@
 Only suffixes that start at minimisers stay: words whose run of ``GRAM`` hashes is the smallest
 of some window. Equal passages have equal minimisers, so every long enough repeat holds a
 suffix that starts at the same word in both copies. Suffixes are sorted, neighbours that agree in
-their first words are compared, and each match is extended to the left and to the right. Where a text
-that shares only part of a passage may have come between two copies, the suffixes meet once more,
-by every way in which a shortest passage can lie around them.
+their first words are compared, and each match is extended to the left and to the right.
 """
 
 from __future__ import annotations
@@ -144,8 +142,7 @@ def _same(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _neighbours(rows: pd.DataFrame, sizes: Sizes) -> Iterator[pd.DataFrame]:
-    """Passages that sorted suffixes share with the one before them: one row for either side.
-    A row with nothing but ``head`` tells that neighbours with this head share too little."""
+    """Passages that sorted suffixes share with the one before them: one row for either side."""
     a, b = rows.iloc[:-1].reset_index(drop=True), rows.iloc[1:].reset_index(drop=True)
     close = (a["head"] == b["head"]).to_numpy()
     a, b = a[close], b[close]
@@ -166,42 +163,6 @@ def _neighbours(rows: pd.DataFrame, sizes: Sizes) -> Iterator[pd.DataFrame]:
                 "other_start": (y["at"] - left)[long],
             }
         )
-    yield pd.DataFrame({"head": a["head"][~long].unique()})
-
-
-def _around(suffixes: DataFrame, sizes: Sizes) -> DataFrame:
-    """Passages of exactly ``sizes.words`` words around the suffixes that stand in several places,
-    found by their hashes: one row for each place, with one of the others."""
-    ways = F.array(
-        *[
-            F.struct(
-                (F.col("at") - left).alias("start"),
-                F.xxhash64(
-                    "head",
-                    F.lit(left),
-                    F.substring("before", 1, 4 * left),
-                    F.substring("after", 1, 4 * (sizes.after - left)),
-                ).alias("passage"),
-            )
-            for left in range(sizes.before + 1)
-        ]
-    )
-    each = suffixes.select("doc_id", "key", F.explode(ways).alias("w")).select("doc_id", "key", "w.start", "w.passage")
-    place = F.struct("doc_id", "start")
-    copies = each.groupBy(F.col("passage").alias("p")).agg(
-        F.count(F.lit(1)).alias("n"), F.min(place).alias("least"), F.max(place).alias("most")
-    )
-    # Stored, so that the join can split a very frequent passage.
-    copies = stored(copies.filter("n > 1").drop("n"), "copies")
-    other = F.when(F.col("least").eqNullSafe(place), F.col("most")).otherwise(F.col("least"))
-    return each.join(copies, F.col("passage") == F.col("p")).select(
-        "doc_id",
-        "key",
-        "start",
-        (F.col("start") + sizes.words).alias("end"),
-        other["doc_id"].alias("other_id"),
-        other["start"].alias("other_start"),
-    )
 
 
 def repeated_passages(docs: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
@@ -211,13 +172,14 @@ def repeated_passages(docs: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
 
     Words are what ASCII white space separates. Passages of a text that touch or overlap are one
     row. Repeats within one text count. A null or short text has none. Rows that agree in doc_id
-    and text are one document.
+    and text are one document. Only neighbours are compared: a passage below about 70 words can be
+    missed where a third text that shares just its end sorts between two copies.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.hash("text").alias("key"), "text")
     suffixes = stored(_suffixes(docs, sizes), "suffixes")
     # Stored, so that the join deals out both sides anew and can split a frequent head.
     heads = suffixes.groupBy(F.col("head").alias("h")).agg(F.count(F.lit(1)).alias("n"))
-    shared = stored(heads.filter("n > 1"), "shared_heads")
+    shared = stored(heads.filter("n > 1").select("h"), "shared_heads")
     places = suffixes.join(shared, F.col("head") == F.col("h"), "left_semi")
     suffixes = stored(_with_context(docs, places, sizes), "shared_suffixes")
     suffix = "head bigint, after binary, before binary, doc_id bigint, key int, at int"
@@ -253,12 +215,7 @@ def repeated_passages(docs: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
 
     # Two rows for each partition.
     edges = found.filter("part IS NOT NULL").groupBy().applyInPandas(across, schema)
-    found = found.filter("part IS NULL").unionByName(edges)
-    # Two suffixes alone have been compared; among more, others may have come between.
-    apart = found.filter("start IS NULL").select("head").distinct()
-    apart = stored(apart.join(shared.filter("n > 2"), F.col("head") == F.col("h"), "left_semi"), "heads_apart")
-    pairs = found.filter("start IS NOT NULL").select("doc_id", "key", "start", "end", "other_id", "other_start")
-    pairs = pairs.unionByName(_around(suffixes.join(apart, "head", "left_semi"), sizes))
+    pairs = found.filter("part IS NULL").unionByName(edges)
     pairs = pairs.filter("NOT (doc_id <=> other_id AND start = other_start)")
     one = Window.partitionBy("doc_id", "key").orderBy("start", "end")
     reached = F.max("end").over(one.rowsBetween(Window.unboundedPreceding, -1))
