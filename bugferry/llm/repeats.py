@@ -181,7 +181,8 @@ def repeated_passages(docs: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
     heads = suffixes.groupBy(F.col("head").alias("h")).agg(F.count(F.lit(1)).alias("n"))
     shared = stored(heads.filter("n > 1").select("h"), "shared_heads")
     places = suffixes.join(shared, F.col("head") == F.col("h"), "left_semi")
-    suffixes = stored(_with_context(docs, places, sizes), "shared_suffixes")
+    # Not stored: finding the ranges to sort by reads these rows twice, but they take much room.
+    suffixes = _with_context(docs, places, sizes)
     suffix = "head bigint, after binary, before binary, doc_id bigint, key int, at int"
     schema = f"part int, place int, {suffix}, start int, end int, other_id bigint, other_start int"
     # Every column but the binary ones can be null.
