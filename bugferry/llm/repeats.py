@@ -2,8 +2,9 @@
 
 Only suffixes that start at minimisers stay: words whose run of ``GRAM`` hashes is the smallest
 of some window. Equal passages have equal minimisers, so every long enough repeat holds a
-suffix that starts at the same word in both copies. Suffixes are sorted, neighbours that agree in
-their first words are compared, and each match is extended to the left and to the right.
+suffix that starts at the same word in both copies. Suffixes are sorted, and all that agree in their
+first words meet by every way in which a shortest passage can lie around them. So no text that
+shares only part of a passage can keep two copies apart.
 """
 
 from __future__ import annotations
@@ -12,10 +13,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +23,10 @@ from bugferry.llm.frames import stored
 GRAM = 4
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
+#: Suffixes with equal first words that one task compares in memory.
+HELD = 50_000
+SUFFIX = "head bigint, after binary, before binary, doc_id bigint, key int, at int"
+PASSAGE = "start int, end int, other_id bigint, other_start int, least_id bigint"
 
 
 @dataclass(frozen=True)
@@ -132,37 +135,84 @@ def _with_context(docs: DataFrame, places: DataFrame, sizes: Sizes) -> DataFrame
     wanted = places.groupBy(F.col("doc_id").alias("id"), F.col("key").alias("k")).agg(F.collect_set(F.struct("at", "head")).alias("p"))
     joined = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("key") == F.col("k"))).dropDuplicates(["doc_id", "key"])
     return joined.select("doc_id", "key", "text", "p.at", "p.head").mapInArrow(
-        own, "head bigint, after binary, before binary, doc_id bigint, key int, at int"
+        own, SUFFIX
     )
 
 
-def _same(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many leading columns agree, row by row."""
-    return np.cumprod(a == b, axis=1).sum(axis=1)
-
-
-def _neighbours(rows: pd.DataFrame, sizes: Sizes) -> Iterator[pd.DataFrame]:
-    """Passages that sorted suffixes share with the one before them: one row for either side."""
-    a, b = rows.iloc[:-1].reset_index(drop=True), rows.iloc[1:].reset_index(drop=True)
-    close = (a["head"] == b["head"]).to_numpy()
-    a, b = a[close], b[close]
+def _compare(rows: pa.Table, sizes: Sizes) -> pa.Table:
+    """The passages around suffixes, of which all with equal first words are here: one row for each
+    suffix that has any, with the place of another copy of its first part."""
+    rows = rows.sort_by([(c, "ascending") for c in ("doc_id", "key", "at")])
+    before, after = (
+        np.frombuffer(b"".join(rows[side].to_pylist()), np.uint32).reshape(len(rows), width)
+        for side, width in (("before", sizes.before), ("after", sizes.after))
+    )
+    heads = rows["head"].to_numpy().view(np.uint32).reshape(-1, 2)
+    around = np.concatenate([before[:, ::-1], after], axis=1)
+    own = np.arange(len(rows))
+    low, high, other = (np.full(len(rows), -1) for _ in range(3))
+    least = np.full(len(rows), len(rows))
+    for left in range(sizes.before + 1):
+        from_word = sizes.before - left
+        passage = np.concatenate([heads, around[:, from_word : from_word + sizes.after]], axis=1)
+        _, first, group = np.unique(passage.view(f"V{4 * passage.shape[1]}").ravel(), return_index=True, return_inverse=True)
+        rest = np.flatnonzero(first[group] != own)
+        second = np.full(len(first), -1)
+        second[group[rest][::-1]] = rest[::-1]
+        copy = np.where(first[group] == own, second[group], first[group])
+        hit = copy >= 0
+        low[hit & (low < 0)] = left
+        high[hit], other[hit] = left, copy[hit]
+        least[hit] = np.minimum(least, copy)[hit]
+    hit = np.flatnonzero(low >= 0)
+    at, low, high, other = rows["at"].to_numpy(), low[hit], high[hit], other[hit]
+    return pa.table(
+        {
+            "doc_id": rows["doc_id"].take(hit),
+            "key": rows["key"].take(hit),
+            "start": (at[hit] - high).astype(np.int32),
+            "end": (at[hit] - low + sizes.words).astype(np.int32),
+            "other_id": rows["doc_id"].take(other),
+            "other_start": (at[other] - high).astype(np.int32),
+            "least_id": rows["doc_id"].take(least[hit]),
+        }
+    )
 
-    def shared(side: str, width: int) -> np.ndarray:
-        return _same(*(np.frombuffer(b"".join(x[side]), ">u4").reshape(len(x), width) for x in (a, b)))
 
-    left, right = shared("before", sizes.before), shared("after", sizes.after)
-    long = left + right + sizes.common >= sizes.words
-    for x, y in ((a, b), (b, a)):
-        yield pd.DataFrame(
-            {
-                "doc_id": x["doc_id"][long],
-                "key": x["key"][long],
-                "start": (x["at"] - left)[long],
-                "end": (x["at"] + sizes.common + right)[long],
-                "other_id": y["doc_id"][long],
-                "other_start": (y["at"] - left)[long],
-            }
-        )
+def _around(suffixes: DataFrame, sizes: Sizes) -> DataFrame:
+    """What ``_compare`` finds, for suffixes too many for one task or spread over several: one row
+    for each place of a passage of exactly ``sizes.words`` words."""
+    ways = F.array(
+        *[
+            F.struct(
+                (F.col("at") - left).alias("start"),
+                F.xxhash64(
+                    "head",
+                    F.lit(left),
+                    F.substring("before", 1, 4 * left),
+                    F.substring("after", 1, 4 * (sizes.after - left)),
+                ).alias("passage"),
+            )
+            for left in range(sizes.before + 1)
+        ]
+    )
+    each = suffixes.select("doc_id", "key", F.explode(ways).alias("w")).select("doc_id", "key", "w.start", "w.passage")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "start")
+    copies = each.groupBy(F.col("passage").alias("p")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(place).alias("least"), F.max(place).alias("most")
+    )
+    # Stored, so that the join can split a very frequent passage.
+    copies = stored(copies.filter("n > 1").drop("n"), "copies")
+    other = F.when(F.col("least").eqNullSafe(place), F.col("most")).otherwise(F.col("least"))
+    return each.join(copies, F.col("passage") == F.col("p")).select(
+        "doc_id",
+        "key",
+        "start",
+        (F.col("start") + sizes.words).alias("end"),
+        other["doc_id"].alias("other_id"),
+        other["start"].alias("other_start"),
+        other["doc_id"].alias("least_id"),
+    )
 
 
 def repeated_passages(docs: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
@@ -172,8 +222,7 @@ def repeated_passages(docs: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
 
     Words are what ASCII white space separates. Passages of a text that touch or overlap are one
     row. Repeats within one text count. A null or short text has none. Rows that agree in doc_id
-    and text are one document. Only neighbours are compared: a passage below about 70 words can be
-    missed where a third text that shares just its end sorts between two copies.
+    and text are one document.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.hash("text").alias("key"), "text")
     suffixes = stored(_suffixes(docs, sizes), "suffixes")
@@ -182,41 +231,50 @@ def repeated_passages(docs: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
     shared = stored(heads.filter("n > 1").select("h"), "shared_heads")
     places = suffixes.join(shared, F.col("head") == F.col("h"), "left_semi")
     suffixes = stored(_with_context(docs, places, sizes), "shared_suffixes")
-    suffix = "head bigint, after binary, before binary, doc_id bigint, key int, at int"
-    schema = f"part int, place int, {suffix}, start int, end int, other_id bigint, other_start int"
-    # Every column but the binary ones can be null.
-    nullable = {"int": "Int32", "bigint": "Int64"}
-    types = {name: nullable[kind] for name, kind in map(str.split, schema.split(", ")) if kind in nullable}
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Pairs of neighbours, and the partition's first and last suffix for ``across``."""
-        part, last = TaskContext.get().partitionId(), None
-        for rows in batches:
-            if rows.empty:
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        """Passages around the suffixes whose equals are all here and few enough; the other
+        suffixes as they are."""
+        held, apart = None, None
+        for batch in batches:
+            if not len(batch):
                 continue
-            if last is None:
-                yield rows.iloc[:1].assign(part=part, place=0)
-            else:
-                rows = pd.concat([last, rows], ignore_index=True)
-            yield from _neighbours(rows, sizes)
-            last = rows.iloc[-1:]
-        if last is not None:
-            yield last.assign(part=part, place=1)
-
-    def typed(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.reindex(columns=[c.split()[0] for c in schema.split(", ")]).astype(types)
+            rows = pa.Table.from_batches([batch])
+            heads = rows["head"].to_numpy()
+            if apart is None:  # the partition before may hold more of the first head
+                apart = heads[0]
+            yield rows.filter(pa.array(heads == apart))
+            rows = rows.filter(pa.array(heads != apart))
+            held = pa.concat_tables([held, rows]) if held else rows
+            if not len(held):
+                continue
+            heads = held["head"].to_numpy()
+            whole = int(np.searchsorted(heads, heads[-1]))
+            if whole:
+                yield _compare(held.slice(0, whole), sizes)
+                held = held.slice(whole)
+            if len(held) > HELD:
+                apart = heads[-1]
+                yield held
+                held = None
+        if held:
+            yield held
+
+    kinds = {"bigint": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    both = f"{SUFFIX}, {PASSAGE}"
+    columns = {name: kinds[kind] for name, kind in map(str.split, both.split(", "))}
+
+    def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in compare(batches):
+            own = {c: rows[c].cast(kind) if c in rows.column_names else pa.nulls(len(rows), kind) for c, kind in columns.items()}
+            yield from pa.table(own).to_batches()
 
     order = ["head", "after", "before", "doc_id", "key", "at"]
     ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    found = stored(ordered.mapInPandas(lambda batches: map(typed, compare(batches)), schema), "neighbours")
-
-    def across(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat(map(typed, _neighbours(rows.sort_values(["part", "place"], ignore_index=True), sizes)))
-
-    # Two rows for each partition.
-    edges = found.filter("part IS NOT NULL").groupBy().applyInPandas(across, schema)
-    pairs = found.filter("part IS NULL").unionByName(edges)
-    pairs = pairs.filter("NOT (doc_id <=> other_id AND start = other_start)")
+    found = stored(ordered.mapInArrow(filled, both), "passages")
+    # Suffixes are left of at most two heads for each partition, and of the very frequent ones.
+    passages = found.filter("head IS NULL").select("doc_id", "key", *[c.split()[0] for c in PASSAGE.split(", ")])
+    pairs = passages.unionByName(_around(found.filter("head IS NOT NULL"), sizes))
     one = Window.partitionBy("doc_id", "key").orderBy("start", "end")
     reached = F.max("end").over(one.rowsBetween(Window.unboundedPreceding, -1))
     islands = pairs.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
@@ -225,5 +283,5 @@ def repeated_passages(docs: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.min_by(F.struct("other_id", "other_start"), F.struct("start", "other_id", "other_start")).alias("other"),
-        F.coalesce(F.min("other_id") >= F.col("doc_id"), F.lit(False)).alias("first"),
+        F.coalesce(F.min("least_id") >= F.col("doc_id"), F.lit(False)).alias("first"),
     ).select("doc_id", "start", "end", "other.other_id", "other.other_start", "first")
