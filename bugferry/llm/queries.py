@@ -42,8 +42,11 @@ def find_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def search_embeddings(spark: SparkSession, base: str) -> DataFrame:
-    """The five nearest vectors, by inner product in steps of 1/256, of every fiftieth one."""
-    vectors = table(spark, base, "embeddings").select(
+    """The five nearest vectors, by inner product in steps of 1/256, of every fiftieth one. Vectors
+    with a component that is null or not finite take no part."""
+    # Rounding makes whole numbers of NaN and infinity, so they go first.
+    odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = table(spark, base, "embeddings").filter(~odd).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("vector")
     )
     return exact_search.top_k(vectors, F.col("vec_id") % 50 == 0)
