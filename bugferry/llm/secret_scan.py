@@ -1,8 +1,8 @@
-"""Credentials in texts, with a corpus-wide count of who owns each candidate.
+"""Credentials in texts, with corpus-wide counts of the owners and documents of each candidate.
 
 Three patterns find what always counts as a secret. A wider pattern finds other long mixed
-tokens; how many owners hold the same token tells a credential of one owner from an example
-that everybody copies. Only the former become spans of their own kind.
+tokens; how many owners and how many documents hold the same token tells a credential of one owner
+from an example that is copied widely. Only the former become spans of their own kind.
 """
 
 from __future__ import annotations
@@ -57,10 +57,11 @@ def listed(spans: Column) -> Column:
     )
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", copied_owners: int = 3) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", copied_owners: int = 3, copied_documents: int = 25) -> DataFrame:
     """One row per document: doc_id, key (hash of the text), ``base`` (spans of the three fixed
     patterns), ``spans`` (these and the owner-specific ones) and ``copied``, how many base spans
-    hold a value that at least ``copied_owners`` owners share, as examples in manuals do.
+    hold a widely copied value, as examples in manuals are: one that at least ``copied_owners``
+    owners or ``copied_documents`` documents share, whoever owns these.
 
     A repository is a document here, and ``owner`` names the column of its owner; documents
     without one share a nameless owner. A null text counts as empty and has no spans. Rows that
@@ -85,19 +86,18 @@ def find_secrets(docs: DataFrame, owner: str = "source", copied_owners: int = 3)
         "secret_candidates",
     )
     each = found.select("doc_id", "key", "owner", F.explode(F.concat("base", "wide")).alias("span"))
-    owners = (
-        each.groupBy(F.col("span.value").alias("value"), "owner")
-        .agg(F.lit(1).alias("one"))
-        .groupBy("value")
-        .agg(F.count(F.lit(1)).alias("owners"))
+    holders = each.groupBy(F.col("span.value").alias("value")).agg(
+        F.count_distinct("owner").alias("owners"), F.count_distinct(F.xxhash64("doc_id", "key")).alias("documents")
     )
+    copied = (F.col("owners") >= copied_owners) | (F.col("documents") >= copied_documents)
+    holders = holders.select("value", copied.alias("common"))
     judged = (
         each.withColumn("value", F.col("span.value"))
-        .join(owners, "value")
+        .join(holders, "value")
         .groupBy(F.col("doc_id").alias("id"), F.col("key").alias("k"))
         .agg(
-            F.collect_set(F.when((F.col("span.kind") == 3) & (F.col("owners") < copied_owners), F.col("span"))).alias("own"),
-            F.size(F.collect_set(F.when((F.col("span.kind") < 3) & (F.col("owners") >= copied_owners), F.col("span")))).alias(
+            F.collect_set(F.when((F.col("span.kind") == 3) & ~F.col("common"), F.col("span"))).alias("own"),
+            F.size(F.collect_set(F.when((F.col("span.kind") < 3) & F.col("common"), F.col("span")))).alias(
                 "copied"
             ),
         )
