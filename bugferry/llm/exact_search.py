@@ -8,6 +8,8 @@ may belong to it are scored exactly.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -72,16 +74,20 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
     ``vectors`` has vec_id and vector, an array of whole numbers whose products stay below 2**53.
     Equal scores rank by vec_id. Rows take no part if the vector or the id is null, or if a
-    component is null, not finite or missing beside those of the longest vector. Rows that repeat
-    a vec_id count once, with the smallest of their vectors. Fewer than ``k`` other rows give
+    component is null or not finite. Nor do vectors of another length than most have; a warning tells
+    of them. Rows that repeat a vec_id count once, with the smallest of their vectors. Fewer than ``k`` other rows give
     fewer matches.
     """
     whole = ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     valid = vectors.filter(F.col("vector").isNotNull() & F.col("vec_id").isNotNull()).filter(whole)
     ids = valid.select(F.col("vec_id").cast("bigint").alias("id"), F.col("vector").cast("array<double>"), is_query.alias("query"))
     rows = stored(ids.groupBy("id").agg(F.min("vector").alias("vector"), F.max("query").alias("query")), "vectors")
-    size, count, queries = rows.agg(F.max(F.size("vector")), F.count(F.lit(1)), F.count_if("query")).first()
-    rows = rows.filter(F.size("vector") == (size or 0))
+    lengths = rows.groupBy(F.size("vector").alias("size")).agg(F.count(F.lit(1)).alias("n"), F.count_if("query"))
+    most = lengths.orderBy(F.desc("n"), F.desc("size")).limit(2).collect()
+    size, count, queries = most[0] if most else (0, 0, 0)
+    if len(most) > 1:
+        warnings.warn(f"only vectors of {size} components are searched; there are others", stacklevel=2)
+    rows = rows.filter(F.size("vector") == size)
     index_blocks, query_blocks = max(1, -(-count // VECTORS)), max(1, -(-queries // QUERIES))
     # Each block of queries visits each block of the index.
     asked = _blocks(rows.filter("query"), query_blocks, "asked").withColumn(
