@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bugferry.llm.components import components
-from bugferry.llm.frames import stored
+from bugferry.llm.frames import stored, text_key
 
 TILE = 512
 #: Fingerprints of one bit range that are compared in one task; more are split.
@@ -41,13 +41,13 @@ def simhash(text: str | None, words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
-    """doc_id and fingerprint (a long with the 64 bits) of each document."""
+    """doc_id, key (hash of the text) and fingerprint (a long with the 64 bits) of each document."""
 
     @F.pandas_udf("bigint")
     def own(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([simhash(t, words) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select("doc_id", own("text").alias("fingerprint"))
+    return docs.select("doc_id", text_key().alias("key"), own("text").alias("fingerprint"))
 
 
 def joined_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -130,14 +130,9 @@ def links(prints: DataFrame, radius: int) -> DataFrame:
     return tasks.groupBy("range", "share", "low", "high").applyInPandas(compare, "a bigint, b bigint")
 
 
-def near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
-    """One row per document: doc_id, fingerprint (long) and component_id, the smallest doc_id
-    that links of at most ``radius`` differing bits lead to.
-
-    A null text has no words, hence fingerprint zero, which links like any other. Rows with equal
-    or repeated ids keep one row each. A null doc_id gives no component its name, unless there is
-    no other: then component_id is null too.
-    """
+def _grouped(docs: DataFrame, words: int, radius: int) -> DataFrame:
+    """``fingerprints`` with ``root``, a fingerprint that names the group of near duplicates, and
+    component_id."""
     prints = stored(fingerprints(docs, words), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     roots = components(links(distinct.select("fingerprint"), radius))
@@ -146,15 +141,27 @@ def near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFra
     )
     # Stored, so that the join can split a very large group.
     names = stored(grouped.groupBy("root").agg(F.min("first").alias("component_id")), "groups")
-    named = grouped.join(names, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = grouped.join(names, "root").select("fingerprint", "root", "component_id")
+    return prints.join(named, "fingerprint")
+
+
+def near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
+    """One row per document: doc_id, fingerprint (long) and component_id, the smallest doc_id
+    that links of at most ``radius`` differing bits lead to.
+
+    A null text has no words, hence fingerprint zero, which links like any other. Rows with equal
+    or repeated ids keep one row each. A null doc_id gives no component its name, unless there is
+    no other: then component_id is null too.
+    """
+    return _grouped(docs, words, radius).select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, that of the smallest doc_id.
-    Rows that repeat a doc_id count as one document. Rows without a doc_id all stay, as no group
-    can name them."""
-    kept = near_duplicates(docs, words, radius).filter("doc_id = component_id").select(F.col("doc_id").alias("kept")).distinct()
-    own = docs.select("doc_id", F.struct("*").alias("row"))
-    named = own.join(kept, F.col("doc_id") == F.col("kept")).groupBy("doc_id").agg(F.first("row").alias("row"))
-    return named.select("row.*").unionByName(docs.filter("doc_id IS NULL"))
+    """``docs`` with one document of each group of near duplicates: that of the smallest doc_id,
+    and among texts that share it the one of the smallest hash. One without a doc_id stays only if
+    its group has no other. Rows that agree in doc_id and text are one document."""
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    kept = _grouped(docs, words, radius).groupBy("root").agg(F.min(place).alias("kept")).select("kept")
+    own = docs.select("doc_id", text_key().alias("key"), F.struct("*").alias("row"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & F.col("key").eqNullSafe(F.col("kept.key"))
+    return own.join(kept, same).groupBy("doc_id", "key").agg(F.first("row").alias("row")).select("row.*")
