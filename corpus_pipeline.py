@@ -11,7 +11,7 @@ from bugferry.llm.frames import stored
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without letters and texts that no labelled language explains."""
+    """Drops texts without letters, and all texts if none is labelled."""
     return language.keep_known_languages(docs, language.learn(docs))
 
 
