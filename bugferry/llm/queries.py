@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bugferry.llm import exact_search, language, line_dedup, packing, pieces, repeats, secret_scan, simhash
+from bugferry.llm import (
+    exact_search,
+    language,
+    line_dedup,
+    packing,
+    pieces,
+    repeats,
+    resampling,
+    secret_scan,
+    sharding,
+    simhash,
+)
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -83,3 +94,18 @@ def identify_languages(spark: SparkSession, base: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
     )
+
+
+def resample_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Draws a twentieth of the documents, those most like the texts of ``benchmark``."""
+    return resampling.resample(table(spark, base, "documents"), table(spark, base, "benchmark"))
+
+
+def deal_to_shards(spark: SparkSession, base: str) -> DataFrame:
+    """The shard of every document, of 40 with nearly equal bytes, and its place there."""
+    docs = table(spark, base, "documents").select(
+        "doc_id", "text", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+    )
+    return sharding.shard_documents(docs, 40).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
