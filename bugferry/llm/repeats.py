@@ -2,9 +2,9 @@
 
 Only suffixes that start at minimisers stay: words whose run of ``GRAM`` hashes is the smallest
 of some window. Equal passages have equal minimisers, so every long enough repeat holds a
-suffix that starts at the same word in both copies. Suffixes are sorted, and all that agree in their
-first words meet by every way in which a shortest passage can lie around them. So no text that
-shares only part of a passage can keep two copies apart.
+suffix that starts at the same word in both copies. Suffixes are sorted by their first words; those that
+agree in these are compared and extended to both sides, by every way in which a shortest passage
+can lie around them. So no text that shares only part of a passage can keep two copies apart.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ from bugferry.llm.frames import stored
 GRAM = 4
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
-#: Suffixes with equal first words that one task compares in memory.
-HELD = 50_000
-SUFFIX = "head bigint, after binary, before binary, doc_id bigint, key int, at int"
-PASSAGE = "start int, end int, other_id bigint, other_start int, least_id bigint"
+#: Suffixes with equal first words that meet in one task, about; more are dealt to several parts.
+HELD = 16_384
+SUFFIX = "head bigint, part int, split boolean, after binary, before binary, doc_id bigint, key int, at int"
+PASSAGE = "doc_id bigint, key int, start int, end int, other_id bigint, other_start int, least_id bigint"
 
 
 @dataclass(frozen=True)
@@ -111,11 +111,12 @@ def _with_context(docs: DataFrame, places: DataFrame, sizes: Sizes) -> DataFrame
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, key, text, at, heads in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc_id, key, text, *place in zip(*(c.to_pylist() for c in batch.columns)):
                 words = _word_hashes(text)
                 name = np.uint64(xxhash.xxh64_intdigest(f"{doc_id} {key}"))
                 border = np.arange(sizes.before + sizes.after, dtype=np.uint64) + name
                 padded = np.concatenate([border[: sizes.before], words, border[sizes.before :]]).astype(">u4")
+                at, heads, parts, split = place
                 # In ``padded``, these are the places of the first word before the suffix.
                 places = np.array(at)[:, None] + sizes.before - 1
                 before = padded[places - np.arange(sizes.before)]
@@ -123,32 +124,63 @@ def _with_context(docs: DataFrame, places: DataFrame, sizes: Sizes) -> DataFrame
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(heads, pa.int64()),
+                        pa.array(parts, pa.int32()),
+                        pa.array(split, pa.bool_()),
                         pa.array([r.tobytes() for r in after]),
                         pa.array([r.tobytes() for r in before]),
                         pa.array([doc_id] * len(at), pa.int64()),
                         pa.array([key] * len(at), pa.int32()),
                         pa.array(at, pa.int32()),
                     ],
-                    names=["head", "after", "before", "doc_id", "key", "at"],
+                    names=["head", "part", "split", "after", "before", "doc_id", "key", "at"],
                 )
 
-    wanted = places.groupBy(F.col("doc_id").alias("id"), F.col("key").alias("k")).agg(F.collect_set(F.struct("at", "head")).alias("p"))
+    place = F.collect_set(F.struct("at", "head", "part", "split")).alias("p")
+    wanted = places.groupBy(F.col("doc_id").alias("id"), F.col("key").alias("k")).agg(place)
     joined = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("key") == F.col("k"))).dropDuplicates(["doc_id", "key"])
-    return joined.select("doc_id", "key", "text", "p.at", "p.head").mapInArrow(
-        own, SUFFIX
-    )
-
-
-def _compare(rows: pa.Table, sizes: Sizes) -> pa.Table:
-    """The passages around suffixes, of which all with equal first words are here: one row for each
-    suffix that has any, with the place of another copy of its first part."""
-    rows = rows.sort_by([(c, "ascending") for c in ("doc_id", "key", "at")])
+    return joined.select("doc_id", "key", "text", "p.at", "p.head", "p.part", "p.split").mapInArrow(own, SUFFIX)
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables that hold all rows of each of their heads and parts, in the order of places; the rows
+    come sorted by head and part. A row that is there twice, as a guest too, stays once."""
+
+    def whole(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(c, "ascending") for c in ("doc_id", "key", "at", "guest")])
+        name, at = rows["doc_id"].fill_null(-1).to_numpy(), rows["at"].to_numpy()
+        key, unnamed = rows["key"].to_numpy(), rows["doc_id"].is_null().to_numpy()
+        same = np.all([x[1:] == x[:-1] for x in (name, unnamed, key, at)], axis=0)
+        return rows.filter(pa.array(np.concatenate([[True], ~same])))
+
+    held = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = pa.Table.from_batches([batch])
+        held = pa.concat_tables([held, rows]) if held else rows
+        heads, parts = held["head"].to_numpy(), held["part"].to_numpy()
+        last = int(np.argmax((heads == heads[-1]) & (parts == parts[-1])))
+        if last >= HELD:
+            yield whole(held.slice(0, last))
+            held = held.slice(last)
+    if held:
+        yield whole(held)
+
+
+def _around(rows: pa.Table, sizes: Sizes) -> tuple[np.ndarray, np.ndarray]:
+    """For each suffix its shared first words and the words around these, both as 32-bit hashes."""
     before, after = (
         np.frombuffer(b"".join(rows[side].to_pylist()), np.uint32).reshape(len(rows), width)
         for side, width in (("before", sizes.before), ("after", sizes.after))
     )
-    heads = rows["head"].to_numpy().view(np.uint32).reshape(-1, 2)
-    around = np.concatenate([before[:, ::-1], after], axis=1)
+    return rows["head"].to_numpy().view(np.uint32).reshape(-1, 2), np.concatenate([before[:, ::-1], after], axis=1)
+
+
+def _compare(rows: pa.Table, sizes: Sizes) -> pa.Table:
+    """The passages around suffixes, of which all with equal first words are here, or at least the
+    first two copies of every passage: one row for each suffix that has any, with the place of another
+    copy of its first part. Guests are there to be found; they have no rows of their own."""
+    heads, around = _around(rows, sizes)
     own = np.arange(len(rows))
     low, high, other = (np.full(len(rows), -1) for _ in range(3))
     least = np.full(len(rows), len(rows))
@@ -164,7 +196,7 @@ def _compare(rows: pa.Table, sizes: Sizes) -> pa.Table:
         low[hit & (low < 0)] = left
         high[hit], other[hit] = left, copy[hit]
         least[hit] = np.minimum(least, copy)[hit]
-    hit = np.flatnonzero(low >= 0)
+    hit = np.flatnonzero((low >= 0) & ~rows["guest"].to_numpy())
     at, low, high, other = rows["at"].to_numpy(), low[hit], high[hit], other[hit]
     return pa.table(
         {
@@ -179,39 +211,39 @@ def _compare(rows: pa.Table, sizes: Sizes) -> pa.Table:
     )
 
 
-def _around(suffixes: DataFrame, sizes: Sizes) -> DataFrame:
-    """What ``_compare`` finds, for suffixes too many for one task or spread over several: one row
-    for each place of a passage of exactly ``sizes.words`` words."""
-    ways = F.array(
-        *[
-            F.struct(
-                (F.col("at") - left).alias("start"),
-                F.xxhash64(
-                    "head",
-                    F.lit(left),
-                    F.substring("before", 1, 4 * left),
-                    F.substring("after", 1, 4 * (sizes.after - left)),
-                ).alias("passage"),
-            )
-            for left in range(sizes.before + 1)
-        ]
-    )
-    each = suffixes.select("doc_id", "key", F.explode(ways).alias("w")).select("doc_id", "key", "w.start", "w.passage")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "start")
-    copies = each.groupBy(F.col("passage").alias("p")).agg(
-        F.count(F.lit(1)).alias("n"), F.min(place).alias("least"), F.max(place).alias("most")
+def _guests(suffixes: DataFrame, sizes: Sizes) -> DataFrame:
+    """Suffixes with very common first words lie in several parts. For each passage that stands in more than
+    one part, its first two copies in the corpus visit all these parts, so that each part finds what
+    it would find if all were together."""
+    factors = np.random.default_rng(1).integers(1, 2**63, sizes.after + 3, np.uint64)
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The first two copies of each shortest passage in each part."""
+        for rows in _groups(batches):
+            heads, around = _around(rows, sizes)
+            for left in range(sizes.before + 1):
+                start = sizes.before - left
+                words = np.concatenate([heads, around[:, start : start + sizes.after]], axis=1).astype(np.uint64)
+                passage = words @ factors[:-1] + np.uint64(left) * factors[-1]
+                order = np.lexsort((passage, rows["part"].to_numpy()))
+                apart = np.diff(passage[order]).astype(bool) | np.diff(rows["part"].to_numpy()[order]).astype(bool)
+                first = np.concatenate([[True], apart])
+                two = order[first | np.concatenate([[False], first[:-1]])]
+                found = rows.select(["head", "part", "doc_id", "key", "at"]).take(two)
+                yield from found.append_column("passage", pa.array(passage[two].view(np.int64))).to_batches()
+
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "at")
+    spread = suffixes.withColumn("guest", F.lit(False)).repartition("head", "part").sortWithinPartitions("head", "part")
+    each = stored(spread.mapInArrow(firsts, "head bigint, part int, doc_id bigint, key int, at int, passage bigint"), "first_copies")
+    common = each.groupBy("head", "passage").agg(
+        F.slice(F.array_sort(F.collect_set(place)), 1, 2).alias("copies"), F.collect_set("part").alias("parts")
     )
-    # Stored, so that the join can split a very frequent passage.
-    copies = stored(copies.filter("n > 1").drop("n"), "copies")
-    other = F.when(F.col("least").eqNullSafe(place), F.col("most")).otherwise(F.col("least"))
-    return each.join(copies, F.col("passage") == F.col("p")).select(
-        "doc_id",
-        "key",
-        "start",
-        (F.col("start") + sizes.words).alias("end"),
-        other["doc_id"].alias("other_id"),
-        other["start"].alias("other_start"),
-        other["doc_id"].alias("least_id"),
+    common = common.filter(F.size("parts") > 1).select("head", "parts", F.explode("copies").alias("copy"))
+    visits = common.select("head", "copy", F.explode("parts").alias("visited")).distinct()
+    visits = visits.select(F.col("head").alias("h"), "copy", "visited")
+    same = (F.col("head") == F.col("h")) & place.eqNullSafe(F.col("copy"))
+    return suffixes.join(visits, same).select(
+        *[F.col("visited" if c == "part" else c).alias(c) for c in suffixes.columns], F.lit(True).alias("guest")
     )
 
 
@@ -227,54 +259,19 @@ def repeated_passages(docs: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint"), F.hash("text").alias("key"), "text")
     suffixes = stored(_suffixes(docs, sizes), "suffixes")
     # Stored, so that the join deals out both sides anew and can split a frequent head.
-    heads = suffixes.groupBy(F.col("head").alias("h")).agg(F.count(F.lit(1)).alias("n"))
-    shared = stored(heads.filter("n > 1").select("h"), "shared_heads")
-    places = suffixes.join(shared, F.col("head") == F.col("h"), "left_semi")
+    heads = suffixes.groupBy(F.col("head").alias("h")).agg(F.ceil(F.count(F.lit(1)) / HELD).alias("parts"), F.count(F.lit(1)).alias("n"))
+    shared = stored(heads.filter("n > 1").select("h", "parts"), "shared_heads")
+    part = F.pmod(F.xxhash64("doc_id", "key", "at"), "parts").cast("int").alias("part")
+    places = suffixes.join(shared, F.col("head") == F.col("h")).select("*", part, (F.col("parts") > 1).alias("split"))
     suffixes = stored(_with_context(docs, places, sizes), "shared_suffixes")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        """Passages around the suffixes whose equals are all here and few enough; the other
-        suffixes as they are."""
-        held, apart = None, None
-        for batch in batches:
-            if not len(batch):
-                continue
-            rows = pa.Table.from_batches([batch])
-            heads = rows["head"].to_numpy()
-            if apart is None:  # the partition before may hold more of the first head
-                apart = heads[0]
-            yield rows.filter(pa.array(heads == apart))
-            rows = rows.filter(pa.array(heads != apart))
-            held = pa.concat_tables([held, rows]) if held else rows
-            if not len(held):
-                continue
-            heads = held["head"].to_numpy()
-            whole = int(np.searchsorted(heads, heads[-1]))
-            if whole:
-                yield _compare(held.slice(0, whole), sizes)
-                held = held.slice(whole)
-            if len(held) > HELD:
-                apart = heads[-1]
-                yield held
-                held = None
-        if held:
-            yield held
-
-    kinds = {"bigint": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
-    both = f"{SUFFIX}, {PASSAGE}"
-    columns = {name: kinds[kind] for name, kind in map(str.split, both.split(", "))}
-
-    def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in compare(batches):
-            own = {c: rows[c].cast(kind) if c in rows.column_names else pa.nulls(len(rows), kind) for c, kind in columns.items()}
-            yield from pa.table(own).to_batches()
-
-    order = ["head", "after", "before", "doc_id", "key", "at"]
-    ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    found = stored(ordered.mapInArrow(filled, both), "passages")
-    # Suffixes are left of at most two heads for each partition, and of the very frequent ones.
-    passages = found.filter("head IS NULL").select("doc_id", "key", *[c.split()[0] for c in PASSAGE.split(", ")])
-    pairs = passages.unionByName(_around(found.filter("head IS NOT NULL"), sizes))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _groups(batches):
+            yield from _compare(rows, sizes).to_batches()
+
+    every = suffixes.withColumn("guest", F.lit(False)).unionByName(_guests(suffixes.filter("split"), sizes))
+    ordered = every.repartition("head", "part").sortWithinPartitions("head", "part")
+    pairs = stored(ordered.mapInArrow(compare, PASSAGE), "passages")
     one = Window.partitionBy("doc_id", "key").orderBy("start", "end")
     reached = F.max("end").over(one.rowsBetween(Window.unboundedPreceding, -1))
     islands = pairs.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
