@@ -13,7 +13,7 @@ from bugferry import workspace
 from bugferry.operators import audit, boards, bugs, commits, comments, graph, render, snapshot
 from bugferry.operators import xml_export as xe
 from bugferry.options import DEFAULT
-from bugferry.plans import after_import, board_run, xml_run
+from bugferry.plans import after_import, board_run, repairs, xml_run
 from bugferry.plans import table_migration as tm
 from bugferry.plans import xml_migration as xm
 from bugferry.sinks import attachment_files, jsonlines
@@ -468,3 +468,20 @@ def follow_up_import_run(spark: SparkSession, base: str) -> DataFrame:
 
 def catch_up_migration(spark: SparkSession, base: str) -> DataFrame:
     return after_import.catch_up_migration(spark, _t(spark, base), workspace.run_dir(spark, "catch_up_migration"))
+
+
+def repair_issue_comments(spark: SparkSession, base: str) -> DataFrame:
+    return repairs.repair_issue_comments(spark, _t(spark, base), workspace.run_dir(spark, "repair_issue_comments"))
+
+
+def resume_xml_import(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return repairs.resume_xml_import(spark, t, t.restart_issues, workspace.run_dir(spark, "resume_xml_import"))
+
+
+def retire_tracker_links(spark: SparkSession, base: str) -> DataFrame:
+    return repairs.retire_tracker_links(spark, _t(spark, base), workspace.run_dir(spark, "retire_tracker_links"))
+
+
+def triage_board(spark: SparkSession, base: str) -> DataFrame:
+    return repairs.triage_board(spark, _t(spark, base), workspace.run_dir(spark, "triage_board"))

@@ -24,7 +24,7 @@ def attachment_integrity_report(
     """Every broken link between attachment comments, attachment records and stored blobs."""
     c = longdescs.select("comment_id", "bug_id", "type", "extra_data")
     is_announce = F.coalesce(F.col("type") == 5, F.lit(False))
-    valid_id = text.is_digits(text.strip_ws(F.col("extra_data")))
+    valid_id = text.is_digits(text.strip_ws(F.col("extra_data")), None)
     no_id = c.filter(is_announce & ~valid_id)
     other = c.filter(~is_announce & F.col("extra_data").isNotNull())
 

@@ -19,10 +19,10 @@ def relinked(split: DataFrame, keys: Sequence[str], targets: DataFrame) -> DataF
     """
     ids = F.array_distinct(F.filter("parts", lambda part, i: i % 2 == 1))
     found = (
-        split.select(*keys, F.explode(ids).alias("id"))
-        .join(targets, F.col("id") == F.col("source"))
+        split.select(*keys, F.explode(ids).alias("_referred"))
+        .join(targets, F.col("_referred") == F.col("source"))
         .groupBy(*keys)
-        .agg(F.map_from_entries(F.collect_list(F.struct("id", F.col("target").cast("string")))).alias("known"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("_referred", F.col("target").cast("string")))).alias("known"))
     )
 
     def new(part, i):

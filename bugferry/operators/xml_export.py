@@ -396,7 +396,8 @@ def first_id_gap(xml: DataFrame) -> DataFrame:
     r = xml_records(xml)
     n = r.agg(F.count(F.lit(1))).scalar()
     number = text.whole_number(text.strip_ws(F.col("bug_id")))
-    ids = r.select(number.alias("_id")).filter(F.col("_id").isNotNull()).distinct()
+    # Ids above N fill no gap, and the greatest of them has no successor.
+    ids = r.select(number.alias("_id")).filter(F.col("_id") <= n).distinct()
     cands = ids.select((F.col("_id") + 1).alias("c")).unionByName(
         r.sparkSession.range(1, 2).select(F.col("id").alias("c"))
     ).distinct()

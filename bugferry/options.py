@@ -18,6 +18,8 @@ class Options:
     tracker_url: str = "https://tracker.example.invalid/"
     # Public folder the attachment files are published under.
     files_url: str = "https://files.example.invalid/att/"
+    # Base of links to destination issues; the issue number follows.
+    issues_url: str = "https://forge.example.invalid/acme/tracker/issues/"
     # Last line of every table-profile issue body.
     footer: str = "Migrated from the old tracker."
     # Zone the source tracker wrote its wall-clock times in.

@@ -107,6 +107,14 @@ def run_summary(
     return out
 
 
+def no_records(spark: SparkSession) -> DataFrame:
+    """The issue records of a run that only plans cards."""
+    return spark.createDataFrame(
+        [], "number bigint, title string, body string, labels array<string>, assignees array<string>, "
+        "state string, action string"
+    )
+
+
 def run_backfill(
     spark: SparkSession, t, out: str, run_id: str, options: Options = DEFAULT
 ) -> DataFrame:
@@ -117,11 +125,7 @@ def run_backfill(
         "errorifexists"
     ).parquet(planned_path)
     planned = spark.read.parquet(planned_path)
-    no_issues = spark.createDataFrame(
-        [], "number bigint, title string, body string, labels array<string>, assignees array<string>, "
-        "state string, action string"
-    )
-    write_outbox_table(xm.action_outbox(no_issues, planned, "card"), os.path.join(out, "outbox"))
+    write_outbox_table(xm.action_outbox(no_records(spark), planned, "card"), os.path.join(out, "outbox"))
     append_audit_log(
         spark, t.issues, t.board_columns, t.cards, os.path.join(out, "audit_log"), run_id, options, planned
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugferry.functions import rows, time
@@ -116,27 +116,36 @@ def plan_outcomes(inp: TrackerInput, options: Options = DEFAULT) -> DataFrame:
     )
     staged = j.select(
         "bug_id", reasons.alias("_reasons"), issue.alias("issue"), comment_list.alias("comments")
-    ).withColumn(
-        "_doc",
-        F.when(
-            F.size("_reasons") == 0,
-            F.to_json(F.struct("issue", "comments"), {"ignoreNullFields": "false"}),
-        ),
     )
-    oversize = F.coalesce(F.octet_length("_doc") > F.lit(options.max_document_bytes), F.lit(False))
+    document = F.to_json(F.struct("issue", "comments"), {"ignoreNullFields": "false"})
+    limit = F.lit(options.max_document_bytes)
+    # The text of a document is built to measure it only if its parts could be too long.
+    sound = F.size("_reasons") == 0
+    oversize = sound & (_most_bytes() > limit) & (F.octet_length(document) > limit)
     return staged.select(
         "bug_id",
         "issue",
         "comments",
-        F.when(~oversize, F.col("_doc")).alias("document"),
+        F.when(sound & ~oversize, document).alias("document"),
         F.when(oversize, F.array_append("_reasons", F.lit("document_too_large")))
         .otherwise(F.col("_reasons"))
         .alias("reasons"),
     )
 
 
+def _most_bytes() -> Column:
+    """The length that the JSON text of ``issue`` and ``comments`` cannot pass: a byte takes at
+    most six, as in \\u0000, and each text less than 64 more for its name and signs."""
+
+    def total(texts: Column) -> Column:
+        return F.aggregate(texts, F.lit(256).cast("bigint"), lambda a, x: a + 64 + 6 * F.coalesce(F.octet_length(x), F.lit(0)))
+
+    issue = F.array("issue.title", "issue.body", "issue.created_at")
+    return total(issue) + total(F.coalesce("issue.labels", F.array().cast("array<string>"))) + total(F.col("comments.body"))
+
+
 def split_outcomes(outcomes: DataFrame) -> TableMigration:
-    docs = outcomes.filter(F.col("document").isNotNull())
+    docs = outcomes.filter(F.size("reasons") == 0)
     rejects = outcomes.select("bug_id", F.explode("reasons").alias("reason"))
     return TableMigration(docs, rejects)
 

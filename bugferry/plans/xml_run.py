@@ -33,24 +33,17 @@ def write_outbox_table(requests: DataFrame, path: str) -> DataFrame:
     return requests.sparkSession.read.schema(out.schema).parquet(path).select(*OUTBOX_COLUMNS)
 
 
-def run_xml_migration(
-    spark: SparkSession,
-    t,
-    out: str,
-    options: Options = DEFAULT,
-    dest_labels: DataFrame | None = None,
-) -> DataFrame:
+def run_xml_migration(spark: SparkSession, t, out: str, options: Options = DEFAULT) -> DataFrame:
     """Convert the export into issue records and write, under ``out``: the number assignment,
     the records, unmapped values, unconverted fields, orphan attachments, repeated source ids,
-    the label split and the outbox of issue requests. Returns the records."""
+    the labels in use, split into those the destination has and those to create, and the outbox
+    of issue requests. Returns the records."""
     records, numbers = _records(spark, t, out, options)
     write_table(xe.unmapped_values_report(t.xml_bugs, t.components), os.path.join(out, "unmapped_values"))
     write_table(xe.unconverted_fields_report(t.xml_bugs), os.path.join(out, "unconverted_fields"))
     write_table(xe.match_xml_attachments(t.xml_bugs), os.path.join(out, "orphan_attachments"))
     write_table(numbers.filter(F.col("repeats") > 1), os.path.join(out, "repeated_ids"))
-    if dest_labels is None:
-        dest_labels = spark.createDataFrame([], "name string")
-    write_table(xm.reconcile_labels(records, dest_labels), os.path.join(out, "labels"))
+    write_table(xm.reconcile_labels(records, t.dest_labels), os.path.join(out, "labels"))
     no_cards = spark.createDataFrame([], "issue_id bigint, issue_number bigint, column_id bigint")
     write_outbox_table(xm.action_outbox(records, no_cards), os.path.join(out, "outbox"))
     return records

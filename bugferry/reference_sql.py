@@ -6,14 +6,14 @@ from __future__ import annotations
 
 from bugferry import jobs
 from bugferry.operators import audit, boards, bugs, comments, commits, graph, render, snapshot, xml_export
-from bugferry.plans import after_import, board_run, table_migration, xml_migration
+from bugferry.plans import after_import, board_run, repairs, table_migration, xml_migration
 from bugferry.sinks import attachment_files
 from bugferry.sources import scans
 from bugferry.streaming import jobs as streams
 
 MODULES = [
     bugs, render, comments, snapshot, boards, commits, graph, xml_export, audit,
-    xml_migration, after_import, board_run, table_migration, attachment_files, scans, streams,
+    xml_migration, after_import, repairs, board_run, table_migration, attachment_files, scans, streams,
 ]
 
 

@@ -6,7 +6,10 @@
   object's ``fetched_at`` where whoever saved the page added one, else from the file's
   modification time.
 - Card pages: the same for a board column's card listing; the column id comes from the
-  folder name (``column-<id>``).
+  folder name (``column-<id>`` or ``column=<id>``).
+- Project and column pages: listings of a destination's projects, and of each project's columns
+  below a folder named after the project's id.
+- A response that is no array is a refusal, such as ``{"message": "..."}``; it holds no entries.
 - Commit logs: the output of ``git log -z --format=%H%x1f%ae%x1f%cI%x1f%B`` per ref: records
   separated by NUL, fields by the unit separator. A commit reachable from several refs
   appears in several logs; ``scan_commits`` keeps it once.
@@ -17,7 +20,9 @@ are parsed in parallel across files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -45,8 +50,33 @@ CARD_OBJECT = StructType(
 )
 
 
+NAMED_OBJECT = StructType([StructField("id", LongType()), StructField("name", StringType())])
+
+#: Entries of one listing page at most, for places across pages.
+PAGE_SIZE = 10_000
+
+
+def _responses(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+
+
+def _is_listing() -> Column:
+    return F.col("value").rlike(r"^\s*\[")
+
+
+def refused_responses(spark: SparkSession, *paths: str) -> DataFrame:
+    """path and message of each saved response that is no listing."""
+    found = [
+        _responses(spark, path)
+        .filter(~_is_listing())
+        .select(F.col("_metadata.file_path").alias("path"), F.get_json_object("value", "$.message").alias("message"))
+        for path in paths
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
 def _pages(spark: SparkSession, path: str, item: StructType) -> DataFrame:
-    raw = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+    raw = _responses(spark, path).filter(_is_listing())
     raw = raw.select(
         "value",
         F.col("_metadata.file_path").alias("_path"),
@@ -60,7 +90,7 @@ def _pages(spark: SparkSession, path: str, item: StructType) -> DataFrame:
         ),
     )
     return parsed.withColumn(
-        "page", F.regexp_extract("_path", r"page[-=]([0-9]+)(\.json$|/)", 1).cast("int")
+        "page", F.regexp_extract("_path", r"page[-=]([0-9]+)(\.json$|/)", 1).try_cast("int")
     )
 
 
@@ -85,7 +115,7 @@ def read_card_pages(spark: SparkSession, path: str) -> DataFrame:
     p = _pages(spark, path, CARD_OBJECT)
     return p.select(
         F.col("o.id").alias("card_id"),
-        F.regexp_extract("_path", r"column-([0-9]+)/", 1).cast("bigint").alias("column_id"),
+        F.regexp_extract("_path", r"column[-=]([0-9]+)/", 1).try_cast("bigint").alias("column_id"),
         F.col("o.content_url").alias("content_url"),
         F.col("o.note").alias("note"),
         "page",
@@ -93,6 +123,22 @@ def read_card_pages(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_board_columns(spark: SparkSession, projects: str, columns: str) -> DataFrame:
+    """Saved project and column listings as rows of the board_columns table. Entries that overlapping pages
+    repeat count where they come first."""
+    place = (F.coalesce("page", F.lit(0)) * PAGE_SIZE + F.col("pos")).cast("int")
+    project = _pages(spark, projects, NAMED_OBJECT).groupBy(F.col("o.id").alias("project_id")).agg(
+        F.min_by("o.name", place).alias("project_name"), F.min(place).alias("project_pos")
+    )
+    owner = F.regexp_extract("_path", r"project[-=]([0-9]+)/", 1).try_cast("bigint")
+    column = _pages(spark, columns, NAMED_OBJECT).groupBy(F.col("o.id").alias("column_id"), owner.alias("project_id")).agg(
+        F.min_by("o.name", place).alias("column_name"), F.min(place).alias("column_pos")
+    )
+    return column.join(project, "project_id").select(
+        "column_id", "column_name", "column_pos", "project_id", "project_name", "project_pos"
+    )
+
+
 def read_commit_log(spark: SparkSession, path: str) -> DataFrame:
     """Exported commit logs as rows of the commits table (sha, author, committed_at, message)."""
     records = spark.read.option("lineSep", "\u0000").text(path)

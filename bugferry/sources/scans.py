@@ -6,10 +6,14 @@ Every scan returns ``(rows, quarantine)``; callers decide where the quarantine i
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from bugferry import workspace
 from bugferry.functions import rows as rowfn
 from bugferry.functions import text
 from bugferry.sources.schemas import BUGS, LONGDESCS, XML_BUGS
@@ -149,30 +153,73 @@ def scan_xml_export(xml_bugs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return out, quarantine
 
 
+def _recut_export(spark: SparkSession, paths: list[str] | str) -> str:
+    """Writes the records of XML export files anew, each with its place, into files that tasks wrote, and
+    returns their folder.
+
+    The files are read as text that ends at every ``</bug>``, so a large file is cut at record ends and
+    read by several tasks. A record's place is its row in its stretch of the file, after the rows
+    of the stretches before.
+    """
+    texts = (
+        spark.read.option("lineSep", "</bug>").option("recursiveFileLookup", "true").text(paths)
+        .select(
+            "value",
+            F.input_file_name().alias("_file"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_row"),
+        )
+    )
+    # One row for each stretch.
+    stretches = texts.groupBy(F.col("_file").alias("_f"), F.col("_start").alias("_s")).agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy("_f").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = stretches.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    opening = r"<bug(\s[^>]*)?>"
+    name = F.replace(F.replace("_file", F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
+    record = F.concat(
+        F.lit("<bug"),
+        F.regexp_extract("value", opening, 1),
+        F.lit("><export_file>"),
+        name,
+        F.lit("</export_file><record_pos>"),
+        (F.col("_row") - F.col("_first") + F.col("_before")).cast("string"),
+        F.lit("</record_pos>"),
+        F.regexp_replace("value", f"(?s)^.*?{opening}", ""),
+        F.lit("</bug>"),
+    )
+    placed = texts.filter(F.col("value").rlike(opening)).join(
+        stretches, (F.col("_file") == F.col("_f")) & (F.col("_start") == F.col("_s"))
+    )
+
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The records of a task between the tags that make one XML document of them."""
+        yield pa.RecordBatch.from_pydict({"value": ["<bugzilla>"]})
+        yield from batches
+        yield pa.RecordBatch.from_pydict({"value": ["</bugzilla>"]})
+
+    folder = workspace.run_dir(spark, "xml_records")
+    placed.select(record.alias("value")).mapInArrow(documents, "value string").write.text(folder)
+    return folder
+
+
 def read_xml_export(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read XML export files (one ``<bug>`` per record) with the explicit all-text schema.
 
     Surrounding spaces are kept and no types are inferred. Tags that the schema does not declare
-    are kept too; a first pass over the files finds them. A file is never split, so its records
-    are numbered from 0 in document order; ``export_file`` is its path.
+    are kept too; a first pass over the records finds them. ``export_file`` is a record's file
+    and ``record_pos`` its place there, from 0. Several tasks share a large file, unless it is
+    compressed. A record that a broken file ends in the middle of has no id.
     """
+    folder = _recut_export(spark, paths)
     reader = (
         spark.read.format("xml")
         .option("rowTag", "bug")
         .option("ignoreSurroundingSpaces", "false")
         .option("inferSchema", "false")
-        .option("recursiveFileLookup", "true")
-    )
-    declared = StructType([f for f in XML_BUGS.fields if f.name not in ("export_file", "record_pos")])
-    df = reader.schema(_widened(declared, reader.load(paths).schema)).load(paths)
-    df = df.withColumn("export_file", F.input_file_name()).withColumn("_row", F.monotonically_increasing_id())
-    # One row for each file: where its rows begin.
-    first = df.groupBy(F.col("export_file").alias("_file")).agg(F.min("_row").alias("_first"))
-    return (
-        df.join(first, F.col("export_file") == F.col("_file"))
-        .withColumn("record_pos", F.col("_row") - F.col("_first"))
-        .drop("_row", "_file", "_first")
     )
+    return reader.schema(_widened(XML_BUGS, reader.load(folder).schema)).load(folder)
 
 
 def _widened(declared: DataType, found: DataType) -> DataType:

@@ -45,7 +45,7 @@ ATTACHMENTS = _s(
 
 ATTACH_DATA = _s(("id", L), ("thedata", BinaryType()))
 
-PROFILES = _s(("userid", L), ("login_name", S), ("realname", S))
+PROFILES = _s(("userid", L), ("login_name", S), ("realname", S), ("disabledtext", S))
 
 COMPONENTS = _s(("id", L), ("name", S))
 
@@ -98,6 +98,8 @@ IMPORT_RESULTS = _s(
     ("bug_id", L), ("http_status", I), ("import_id", L), ("status", S), ("assigned_number", L),
 )
 
+ISSUE_COMMENTS = _s(("id", L), ("issue_number", L), ("body", S))
+
 DECLARED = {
     "bugs": BUGS,
     "longdescs": LONGDESCS,
@@ -113,4 +115,6 @@ DECLARED = {
     "commits": COMMITS,
     "dest_labels": DEST_LABELS,
     "import_results": IMPORT_RESULTS,
+    "issue_comments": ISSUE_COMMENTS,
+    "restart_issues": ISSUES,
 }

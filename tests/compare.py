@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "bugs", "longdescs", "attachments", "attach_data", "profiles", "components", "duplicates",
     "xml_bugs", "issues", "board_columns", "cards", "commits", "dest_labels", "import_results",
+    "issue_comments", "restart_issues",
 ]
 
 

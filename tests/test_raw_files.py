@@ -58,3 +58,27 @@ def test_export_files_are_numbered_over_all_files(spark):
     assert got[0].body is None and got[1].body.startswith("\n# Bugzilla Bug ID: 2\n")
     report = spark.read.parquet(os.path.join(out, "leftovers")).collect()
     assert [(r.field, r.value) for r in report] == [("new_tag", "v")]
+
+
+def test_board_backfill_from_saved_responses(spark):
+    """An invented board: overlapping pages, a refused response, and two projects of one name."""
+    pages, out = scratch(), scratch()
+    files = {
+        "projects/page-0.json": [{"id": 8, "name": "Cleanup"}, {"id": 3, "name": "Cleanup"}],
+        "projects/page-1.json": {"message": "slow down"},
+        "columns/project-8/page-0.json": [{"id": 70, "name": "Done"}, {"id": 90, "name": "To do"}, {"id": 60, "name": "To do"}],
+        "columns/project-3/page-0.json": [{"id": 50, "name": "To do"}],
+        "cards/column-70/page-0.json": [{"id": 1, "content_url": "https://x/issues/1"}, {"id": 2, "note": "n"}],
+        "cards/column-70/page-1.json": [{"id": 1, "content_url": "https://x/issues/1"}],
+        "cards/column-50/page-0.json": [{"id": 3, "content_url": "https://x/issues/2"}],
+        "issues/page-0.json": [{"id": 10 + n, "number": n, "state": s, "fetched_at": f"2015-01-0{n}T00:00:00Z"} for n, s in enumerate(["open"] * 3 + ["closed"], 1)],
+    }
+    for name, content in files.items():
+        os.makedirs(os.path.dirname(os.path.join(pages, name)), exist_ok=True)
+        write(pages, name, json.dumps(content))
+    got = raw_files.backfill_saved_board(spark, pages, out)
+    assert {tuple(r) for r in got.collect()} == {(11, 1, True, None), (12, 2, False, 90), (13, 3, False, 90)}
+    assert [r.message for r in spark.read.parquet(os.path.join(out, "refused")).collect()] == ["slow down"]
+    assert sorted(r.path for r in spark.read.parquet(os.path.join(out, "outbox")).collect()) == ["/projects/columns/90/cards"] * 2
+    log = spark.read.parquet(os.path.join(out, "audit_log")).collect()
+    assert sorted((r.kind, r.issue_number) for r in log) == [("card_request", 2), ("card_request", 3), ("issue_seen", 1), ("issue_seen", 2), ("issue_seen", 3)]
