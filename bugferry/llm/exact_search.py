@@ -8,8 +8,6 @@ may belong to it are scored exactly.
 
 from __future__ import annotations
 
-import warnings
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -62,10 +60,10 @@ class ImpactIndex:
         return [(rows, self.vectors[rows] @ query) for rows, query in zip(found, queries)]
 
 
-def _blocks(rows: DataFrame, count: int, name: str) -> DataFrame:
-    """Rows (id, vector) dealt to ``count`` blocks."""
-    block = F.pmod(F.xxhash64("id"), F.lit(count)).cast("int").alias(name)
-    return rows.groupBy(block).agg(F.collect_list(F.struct("id", "vector")).alias(f"{name}_rows"))
+def _blocks(rows: DataFrame, count: str, name: str) -> DataFrame:
+    """Rows (id, vector, size, indexes) of each size dealt to as many blocks as column ``count`` says."""
+    block = F.pmod(F.xxhash64("id"), count).cast("int").alias(name)
+    return rows.groupBy("size", "indexes", block).agg(F.collect_list(F.struct("id", "vector")).alias(f"{name}_rows"))
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
@@ -74,29 +72,26 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
     ``vectors`` has vec_id and vector, an array of whole numbers whose products stay below 2**53.
     Equal scores rank by vec_id. Rows take no part if the vector or the id is null, or if a
-    component is null or not finite. Nor do vectors of another length than most have; a warning tells
-    of them. Rows that repeat a vec_id count once, with the smallest of their vectors. Fewer than ``k`` other rows give
-    fewer matches.
+    component is null or not finite. Only vectors of one length have a product, so each length is searched
+    by itself. Rows that repeat a vec_id count once, with the smallest of their vectors. Fewer than
+    ``k`` other rows give fewer matches.
     """
     whole = ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     valid = vectors.filter(F.col("vector").isNotNull() & F.col("vec_id").isNotNull()).filter(whole)
     ids = valid.select(F.col("vec_id").cast("bigint").alias("id"), F.col("vector").cast("array<double>"), is_query.alias("query"))
     rows = stored(ids.groupBy("id").agg(F.min("vector").alias("vector"), F.max("query").alias("query")), "vectors")
-    lengths = rows.groupBy(F.size("vector").alias("size")).agg(F.count(F.lit(1)).alias("n"), F.count_if("query"))
-    most = lengths.orderBy(F.desc("n"), F.desc("size")).limit(2).collect()
-    size, count, queries = most[0] if most else (0, 0, 0)
-    if len(most) > 1:
-        warnings.warn(f"only vectors of {size} components are searched; there are others", stacklevel=2)
-    rows = rows.filter(F.size("vector") == size)
-    index_blocks, query_blocks = max(1, -(-count // VECTORS)), max(1, -(-queries // QUERIES))
-    # Each block of queries visits each block of the index.
-    asked = _blocks(rows.filter("query"), query_blocks, "asked").withColumn(
-        "index", F.explode(F.sequence(F.lit(0), F.lit(index_blocks - 1)))
+    sizes = rows.groupBy(F.size("vector").alias("size")).agg(
+        F.ceil(F.count(F.lit(1)) / VECTORS).alias("indexes"), F.ceil(F.count_if("query") / QUERIES).alias("asking")
     )
-    work = asked.join(_blocks(rows, index_blocks, "index"), "index")
+    rows = rows.withColumn("size", F.size("vector")).join(sizes, "size")
+    # Each block of queries visits each block of the index.
+    every = F.explode(F.sequence(F.lit(0), F.col("indexes").cast("int") - 1))
+    asked = _blocks(rows.filter("query"), "asking", "asked").withColumn("index", every)
+    work = asked.drop("indexes").join(_blocks(rows, "indexes", "index").drop("indexes"), ["size", "index"])
 
     def search(pair: pa.Table) -> pa.Table:
         held, wanted = (pair[c].combine_chunks()[0].values for c in ("index_rows", "asked_rows"))
+        size = pair["size"][0].as_py()
         ids, queries = held.field("id").to_numpy(), wanted.field("id").to_numpy()
         index, asked = (x.field("vector").flatten().to_numpy().reshape(len(x), size) for x in (held, wanted))
         out = []
@@ -107,7 +102,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
             out.append((np.full(len(best), query), ids[at][best], scores[best].astype(np.int64)))
         return pa.table([np.concatenate(c) for c in zip(*out)], names=["query_id", "vec_id", "score"])
 
-    found = work.groupBy("index", "asked").applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    found = work.groupBy("size", "index", "asked").applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

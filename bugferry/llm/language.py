@@ -1,14 +1,14 @@
 """The language of texts by cross-parsing.
 
-Each language has a suffix automaton over its most frequent words. A text is cut, word by word,
-into the longest phrases that the automaton knows; a language in which the text falls into few
-phrases explains it well. Phrases cost more in a language with more material, which offers more
-of them.
+Each language has a suffix automaton over passages of its texts. A text is cut into the longest
+phrases that the automaton knows, across words; a language in which it falls into few phrases explains
+it well. Phrases cost more in a language with more material, which offers more of them.
 """
 
 from __future__ import annotations
 
-import re
+import sys
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -17,33 +17,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-WORD = re.compile(r"[^\W\d_]+")
-#: Bits of a letter drawn at random: the measure where only one language is known.
-RANDOM_LETTER = float(np.log2(26))
 MAX_LANGUAGES = 1000
-#: Scored words that a task remembers.
-REMEMBERED = 300_000
-
-
-def learn(labelled: DataFrame, documents: int = 4000, words: int = 5000) -> dict[str, list[str]]:
-    """For every value of ``lang``, its ``words`` most frequent words in a sample of about
-    ``documents`` texts per language (all, if there are fewer). Rows without text or lang teach
-    nothing. The result is small: it holds words, not texts."""
-    own = labelled.filter("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", F.xxhash64("doc_id", F.lit("sample")).alias("draw"))
-    sizes = own.groupBy("lang").agg(F.greatest(F.lit(1), F.round(F.count(F.lit(1)) / documents)).cast("bigint").alias("one_in"))
-    known = sizes.limit(MAX_LANGUAGES + 1).collect()
-    if len(known) > MAX_LANGUAGES:
+#: Letters that the automata tell apart, with a place for word gaps, for other letters and for padding.
+CODES = 64
+GAP, OTHER, PAD = 0, CODES - 2, CODES - 1
+#: Bytes that the tables of all languages may take in a task.
+MAX_BYTES = 128 << 20
+#: Letters that are parsed one after the other, and letters held at a time.
+PIECE, HELD = 256, 1 << 21
+#: Texts from this many letters on are in no known language if even the best one gives phrases of
+#: fewer letters than this on average.
+LONG, SHORTEST = 100, 1.5
+
+
+def learn(labelled: DataFrame, passages: int = 256, letters: int = 256) -> dict[str, list[str]]:
+    """For every value of ``lang``, passages of ``letters`` letters from ``passages`` of its texts (all, if there
+    are fewer), each from another place. Rows without text or lang teach nothing. The result is
+    small at any input size."""
+    known = labelled.filter("text IS NOT NULL AND lang IS NOT NULL")
+    if known.select("lang").distinct().limit(MAX_LANGUAGES + 1).count() > MAX_LANGUAGES:
         raise ValueError(f"over {MAX_LANGUAGES} languages: is this column a language?")
-    if not known:
-        return {}
-    one_in = F.broadcast(labelled.sparkSession.createDataFrame(known, sizes.schema))
-    drawn = own.join(one_in, "lang").filter(F.pmod("draw", "one_in") == 0)
-    each = drawn.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).filter("word != ''")
-    order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    top = each.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")).withColumn("rank", F.row_number().over(order))
+    places = F.greatest(F.length("text") - letters, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64("text", F.lit("place")), places).cast("int") + 1
+    draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit("sample")), F.xxhash64("text"))
+    drawn = known.select("lang", "text", F.row_number().over(draw).alias("rank")).filter(F.col("rank") <= passages)
     table: dict[str, list[str]] = {}
-    for lang, word in top.filter(F.col("rank") <= words).select("lang", "word").orderBy("lang", "rank").collect():
-        table.setdefault(lang, []).append(word)
+    for lang, part in drawn.select("lang", F.substring("text", start, F.lit(letters))).orderBy("lang", "rank").collect():
+        table.setdefault(lang, []).append(part)
     return table
 
 
@@ -77,70 +77,107 @@ def suffix_automaton(text: str) -> list[dict[str, int]]:
     return moves
 
 
-def phrases(moves: list[dict[str, int]], text: str) -> int:
-    """How many longest known phrases ``text`` falls into; an unknown letter is one by itself."""
-    count = state = 0
-    for letter in text:
-        following = moves[state].get(letter) if state else None
-        if following is None:
-            count += 1
-            following = moves[0].get(letter, 0)
-        state = following
-    return count
+def spaced(text: str) -> str:
+    """``text`` in lower case with one space for each run of what are no letters, and one at each end."""
+    return f" {' '.join(''.join(c if c.isalpha() else ' ' for c in text.lower()).split())} "
+
+
+def parse_table(text: str, codes: np.ndarray) -> np.ndarray:
+    """The automaton of ``text`` as one array. At a state's place plus a letter's code stands twice the next state's
+    place, and 1 more if the letter begins a phrase; a phrase begins where none can go on."""
+    moves = suffix_automaton(text)
+    start = np.ones(CODES, np.int32)
+    start[PAD] = 0
+    for letter, state in moves[0].items():
+        start[codes[ord(letter)]] += 2 * CODES * state
+    table = np.tile(start, (len(moves), 1))
+    for state, own in enumerate(moves[1:], 1):
+        for letter, following in own.items():
+            table[state, codes[ord(letter)]] = 2 * CODES * following
+    # Letters without a code of their own belong to no phrase.
+    table[:, OTHER] = 1
+    return table.ravel()
 
 
 class Classifier:
-    def __init__(self, table: tuple[tuple[str, tuple[str, ...]], ...]) -> None:
-        self.langs = [lang for lang, _ in table]
-        texts = [" " + " ".join(words) + " " for _, words in table]
-        self.automata = [suffix_automaton(t) for t in texts]
-        self.bits = np.log2([len(t) + 1 for t in texts])
-        self.index: dict[str, int] = {}
-        #: By word: its letters, then its phrases in each language.
-        self.costs = np.zeros((REMEMBERED, 1 + len(table)), np.int32)
-
-    def word(self, word: str) -> int:
-        """Scores a new word and gives its place in ``costs``."""
-        at = self.index[word] = len(self.index)
-        if at == len(self.costs):
-            self.costs = np.concatenate([self.costs, np.zeros_like(self.costs)])
-        letters = sum(map(str.isalpha, word))
-        self.costs[at] = [letters, *(phrases(m, f" {word} ") if letters else 0 for m in self.automata)]
-        return at
-
-    def sums(self, text: str | None) -> np.ndarray:
-        if len(self.index) >= REMEMBERED:
-            self.index.clear()
-        get, new = self.index.get, self.word
-        places = [new(w) if (i := get(w)) is None else i for w in WORD.findall((text or "").lower())]
-        return self.costs[places].sum(axis=0, dtype=np.int64)
+    def __init__(self, learned: tuple[tuple[str, tuple[str, ...]], ...]) -> None:
+        self.langs = [lang for lang, _ in learned]
+        texts = ["".join(map(spaced, parts)) for _, parts in learned]
+        most = [letter for letter, _ in Counter("".join(texts).replace(" ", "")).most_common(OTHER - 1)]
+        #: The code of every character.
+        self.codes = np.array([OTHER if chr(c).isalpha() else GAP for c in range(sys.maxunicode + 1)], np.uint8)
+        self.codes[[ord(letter) for letter in most]] = np.arange(1, len(most) + 1)
+        # An automaton has at most two states for each letter.
+        room = MAX_BYTES // (8 * CODES * max(1, len(texts)))
+        texts = [text[:room] for text in texts]
+        self.tables = [parse_table(text, self.codes) for text in texts]
+        self.bits = np.log2([len(text) + 1 for text in texts])
+
+    def phrases(self, texts: list[str]) -> np.ndarray:
+        """For each text its letters, then the number of its phrases in each language. Long texts are parsed
+        in pieces side by side, so a phrase ends where a piece does."""
+        lengths = np.array([len(t) + 1 for t in texts])
+        codes = self.codes[np.frombuffer("".join([f" {t}" for t in texts]).encode("utf-32-le", "surrogatepass"), np.uint32)]
+        # One gap stays before each word.
+        kept = (codes != GAP) | np.concatenate([codes[1:] != GAP, [False]])
+        own = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
+        letters = np.bincount(own[codes != GAP], minlength=len(texts))
+        codes, own = codes[kept], own[kept]
+        sizes = np.bincount(own, minlength=len(texts))
+        pieces = -(-sizes // PIECE)
+        # Where each text's letters begin, in the stream and among the pieces.
+        place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        piece = np.repeat(np.cumsum(pieces) - pieces, sizes) + place // PIECE
+        side_by_side = np.full((PIECE, pieces.sum()), PAD, np.uint8)
+        side_by_side[place % PIECE, piece] = codes
+        text_of = np.repeat(np.arange(len(texts)), pieces)
+        counts = [letters]
+        for table in self.tables:
+            state, count = np.zeros(len(text_of), np.int32), np.zeros(len(text_of), np.int32)
+            for row in side_by_side:
+                state = table.take(state + row)
+                count += state & 1
+                state >>= 1
+            counts.append(np.bincount(text_of, count, len(texts)))
+        return np.array(counts, np.int64).T
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
-        sums = np.array([self.sums(t) for t in texts]).reshape(len(texts), -1)
-        letters = sums[:, 0]
+        own = [(t or "").lower() for t in texts]
         if not self.langs:
-            return pd.DataFrame({"lang": UNKNOWN, "score": 0.0}, index=range(len(texts)))
+            return pd.DataFrame({"lang": UNKNOWN, "score": 0.0, "explained": False}, index=range(len(own)))
+        ends = np.cumsum([len(t) + 1 for t in own])
+        cuts = np.flatnonzero(np.diff(ends // HELD, prepend=0, append=-1))
+        sums = np.concatenate([np.zeros((0, 1 + len(self.langs)), np.int64), *[self.phrases(own[a:b]) for a, b in zip([0, *cuts], cuts) if b > a]])
+        letters, known = sums[:, 0], sums[:, 0] > 0
         bits = sums[:, 1:] * self.bits / np.maximum(letters, 1)[:, None]
+        best = bits.argmin(axis=1)
         order = np.sort(bits, axis=1)
-        best = order[:, 0]
-        score = 1 - best / np.maximum(order[:, 1], 1e-9) if len(self.langs) > 1 else np.clip(1 - best / RANDOM_LETTER, 0, 1)
-        known = letters > 0
-        lang = np.where(known, np.array(self.langs, object)[bits.argmin(axis=1)], UNKNOWN)
-        return pd.DataFrame({"lang": lang, "score": np.where(known, score, 0.0)})
+        # Where one language is known, it is measured against phrases of one letter.
+        second = order[:, 1] if len(self.langs) > 1 else self.bits[0]
+        score = np.clip(1 - order[:, 0] / np.maximum(second, 1e-9), 0, 1)
+        fewest = sums[np.arange(len(sums)), 1 + best]
+        return pd.DataFrame(
+            {
+                "lang": np.where(known, np.array(self.langs, object)[best], UNKNOWN),
+                "score": np.where(known, score, 0.0),
+                "explained": known & ((letters < LONG) | (letters >= SHORTEST * fewest)),
+            }
+        )
 
 
 @lru_cache(maxsize=1)
-def classifier(table: tuple[tuple[str, tuple[str, ...]], ...]) -> Classifier:
-    return Classifier(table)
+def classifier(learned: tuple[tuple[str, tuple[str, ...]], ...]) -> Classifier:
+    return Classifier(learned)
 
 
 def language(text: Column, learned: dict[str, list[str]]) -> Column:
     """A struct for each text: ``lang``, the learned language that needs the fewest bits per
-    letter (``und`` if the text is null or has no letter), and ``score``, 0 to 1, by how much
-    the second-best one needs more. Of equal languages the first by name wins."""
-    table = tuple((lang, tuple(words)) for lang, words in sorted(learned.items()))
+    letter (``und`` if the text is null or has no letter), ``score``, 0 to 1, by how much the
+    second-best one needs more, and ``explained``, false for texts without letters and for long ones that fall
+    into scraps in every language. Of equal languages the first by name wins."""
+    table = tuple((lang, tuple(parts)) for lang, parts in sorted(learned.items()))
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, explained boolean")
     def own(texts: pd.Series) -> pd.DataFrame:
         return classifier(table).predict(texts)
 
@@ -148,7 +185,8 @@ def language(text: Column, learned: dict[str, list[str]]) -> Column:
 
 
 def keep_known_languages(docs: DataFrame, learned: dict[str, list[str]]) -> DataFrame:
-    """``docs`` without those that have no language: texts that are null or hold no letter, and
-    all texts if nothing was learned."""
-    own = docs.select(F.struct("*").alias("row"), language(F.col("text"), learned)["lang"].alias("found"))
-    return own.filter(F.col("found") != UNKNOWN).select("row.*")
+    """``docs`` without those in no known language: texts that are null or hold no letter, those of at least
+    ``LONG`` letters that no learned language explains, such as random letters, and all texts if nothing
+    was learned. Repeated rows share their fate."""
+    own = docs.select(F.struct("*").alias("row"), language(F.col("text"), learned)["explained"].alias("explained"))
+    return own.filter("explained").select("row.*")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from bugferry.llm.frames import let, stored, text_key
 
+#: A line with anything but white space.
+FILLED = r"[^\s\p{Z}]"
 #: Keeps few texts in a writer's memory at a time.
 SMALL_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 10}
 
@@ -39,7 +41,7 @@ def line_chunks(text: Column, min_lines: int = 2) -> Column:
 
     def cut(lines: Column) -> Column:
         places = F.sequence(F.lit(0), F.size(lines) - 1)
-        return let(F.filter(places, lambda i: F.trim(F.get(lines, i)) != ""), lambda filled: chunks(lines, filled))
+        return let(F.filter(places, lambda i: F.get(lines, i).rlike(FILLED)), lambda filled: chunks(lines, filled))
 
     return let(F.split(text, "\n"), cut)
 

@@ -61,11 +61,12 @@ def find_secrets(docs: DataFrame, owner: str = "source", copied_owners: int = 3,
     """One row per document: doc_id, key (hash of the text), ``base`` (spans of the three fixed
     patterns), ``spans`` (these and the owner-specific ones) and ``copied``, how many base spans
     hold a widely copied value, as examples in manuals are: one that at least ``copied_owners``
-    owners or ``copied_documents`` documents share, whoever owns these.
+    owners share, or several owners in at least ``copied_documents`` documents. What one owner repeats,
+    however often, is that owner's credential.
 
-    A repository is a document here, and ``owner`` names the column of its owner; documents
-    without one share a nameless owner. A null text counts as empty and has no spans. Rows that
-    agree in doc_id and text are one document.
+    A repository is a document here, and ``owner`` names the column of its owner. Documents without
+    one could be anybody's: a value in ``copied_documents`` of them is copied too. A null text
+    counts as empty and has no spans. Rows that agree in doc_id and text are one document.
     """
     text = F.coalesce("text", F.lit(""))
     base = F.sort_array(
@@ -80,16 +81,22 @@ def find_secrets(docs: DataFrame, owner: str = "source", copied_owners: int = 3,
         )
 
     found = stored(
-        docs.select("doc_id", F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), "text")
+        docs.select("doc_id", F.col(owner).cast("string").alias("owner"), "text")
         .select("doc_id", "owner", text_key().alias("key"), base.alias("base"), matches(text, WIDE, 3).alias("wide"))
         .select("doc_id", "owner", "key", "base", apart(F.col("wide")).alias("wide")),
         "secret_candidates",
     )
     each = found.select("doc_id", "key", "owner", F.explode(F.concat("base", "wide")).alias("span"))
-    holders = each.groupBy(F.col("span.value").alias("value")).agg(
-        F.count_distinct("owner").alias("owners"), F.count_distinct(F.xxhash64("doc_id", "key")).alias("documents")
+    # One row for each document and value, so that plain sums count documents.
+    held = each.select("doc_id", "key", "owner", F.col("span.value").alias("value")).distinct()
+    owned = held.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("documents"))
+    holders = owned.groupBy("value").agg(
+        F.count("owner").alias("owners"),
+        F.sum("documents").alias("documents"),
+        F.coalesce(F.sum(F.when(F.col("owner").isNull(), F.col("documents"))), F.lit(0)).alias("nameless"),
     )
-    copied = (F.col("owners") >= copied_owners) | (F.col("documents") >= copied_documents)
+    several = (F.col("owners") > 1) & (F.col("documents") >= copied_documents)
+    copied = (F.col("owners") >= copied_owners) | several | (F.col("nameless") >= copied_documents)
     holders = holders.select("value", copied.alias("common"))
     judged = (
         each.withColumn("value", F.col("span.value"))

@@ -11,27 +11,28 @@ from bugferry.llm.frames import stored
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without letters, and all texts if none is labelled."""
+    """Drops texts in none of the languages that labelled texts teach: those without letters, long ones of
+    random letters or of another language, and all if none is labelled."""
     return language.keep_known_languages(docs, language.learn(docs))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Removes passages of lines that an earlier document holds."""
+    """Removes passages of lines that an earlier document holds. Null and empty texts stay as they are."""
     return line_dedup.drop_repeated_chunks(docs).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
+    """Keeps one document of each group of near duplicates. Texts without words are one group."""
     return simhash.keep_one_of_each(docs)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Masks credentials."""
+    """Masks credentials; every row stays."""
     return secret_scan.redact_secrets(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs what is left into training sequences."""
+    """Packs what is left into training sequences. A text without tokens takes one place, for its end mark."""
     return queries.place_documents(docs)
 
 
