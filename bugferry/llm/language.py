@@ -35,14 +35,26 @@ def learn(labelled: DataFrame, passages: int = 256, letters: int = 256) -> dict[
     are fewer), each from another place. Rows without text or lang teach nothing. The result is
     small at any input size."""
     known = labelled.filter("text IS NOT NULL AND lang IS NOT NULL")
-    if known.select("lang").distinct().limit(MAX_LANGUAGES + 1).count() > MAX_LANGUAGES:
+    sizes = known.groupBy("lang").agg(F.floor(F.count(F.lit(1)) / (4 * passages)).alias("n")).limit(MAX_LANGUAGES + 1)
+    one_in = {lang: max(1, n) for lang, n in sizes.collect()}
+    if len(one_in) > MAX_LANGUAGES:
         raise ValueError(f"over {MAX_LANGUAGES} languages: is this column a language?")
+    if not one_in:
+        return {}
+    # About four times as many texts as needed take part in the draw, however many there are.
+    shares = F.broadcast(labelled.sparkSession.createDataFrame(list(one_in.items()), "lang string, one_in bigint"))
     places = F.greatest(F.length("text") - letters, F.lit(0)) + 1
     start = F.pmod(F.xxhash64("text", F.lit("place")), places).cast("int") + 1
-    draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit("sample")), F.xxhash64("text"))
-    drawn = known.select("lang", "text", F.row_number().over(draw).alias("rank")).filter(F.col("rank") <= passages)
+    parts = (
+        known.select("lang", "text", F.xxhash64("doc_id", F.lit("sample")).alias("draw"))
+        .join(shares, "lang")
+        .filter(F.pmod("draw", "one_in") == 0)
+        .select("lang", "draw", F.substring("text", start, F.lit(letters)).alias("part"))
+    )
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("draw"), "part"))
+    drawn = parts.withColumn("rank", rank).filter(F.col("rank") <= passages)
     table: dict[str, list[str]] = {}
-    for lang, part in drawn.select("lang", F.substring("text", start, F.lit(letters))).orderBy("lang", "rank").collect():
+    for lang, part in drawn.orderBy("lang", "rank").select("lang", "part").collect():
         table.setdefault(lang, []).append(part)
     return table
 
