@@ -1,15 +1,19 @@
 """Near-duplicate documents by SimHash fingerprints.
 
 Fingerprints are compared exactly, tile against tile, by exclusive-or and bit counts. Two
-fingerprints that differ in at most r bits agree in at least one of r + 1 bit ranges, so only
-fingerprints that share a range meet; tiles whose numbers of set bits lie more than r apart
+fingerprints that differ in at most r bits agree in at least two of r + 2 bit ranges, so only
+fingerprints that share two ranges meet; tiles whose numbers of set bits lie more than r apart
 are skipped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +22,10 @@ from bugferry.llm.components import components
 from bugferry.llm.frames import stored, text_key
 
 TILE = 512
-#: Fingerprints of one bit range that are compared in one task; more are split.
+#: Fingerprints with the same two bit ranges that are compared in one go; more are split.
 BUCKET = 16_384
-#: Values of a bit range that one task handles, one after the other.
-SHARE = 32
+#: Groups of at most so many fingerprints are too small for tiles and are compared all at once.
+FEW = 16
 
 
 def simhash(text: str | None, words: int) -> int:
@@ -85,49 +89,64 @@ def tile_links(prints: np.ndarray, left: np.ndarray, radius: int) -> tuple[np.nd
     return prints[tied], prints[roots[tied]]
 
 
+def _links_in_groups(groups: np.ndarray, prints: np.ndarray, left: np.ndarray, radius: int) -> pa.RecordBatch:
+    """The links inside each run of equal ``groups``."""
+    starts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
+    sizes = np.diff(np.append(starts, len(groups)))
+    few, roots = np.repeat(sizes <= FEW, sizes), np.arange(len(groups))
+    for step in range(1, FEW):
+        at = np.flatnonzero(few[step:] & (groups[step:] == groups[:-step]))
+        at = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= radius]
+        joined_roots(roots, at, at + step)
+    tied = np.flatnonzero(roots != np.arange(len(roots)))
+    found = [(prints[tied], prints[roots[tied]])]
+    for start, size in zip(starts[sizes > FEW], sizes[sizes > FEW]):
+        found.append(tile_links(prints[start : start + size], left[start : start + size], radius))
+    return pa.record_batch([np.concatenate(side).view(np.int64) for side in zip(*found)], names=["a", "b"])
+
+
 def links(prints: DataFrame, radius: int) -> DataFrame:
     """Enough pairs a, b of the distinct longs in column ``fingerprint`` that differ in at most
     ``radius`` bits to connect all that such pairs connect."""
-    edges = [64 * i // (radius + 1) for i in range(radius + 2)]
-    ranges = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("range"),
-                F.shiftrightunsigned("fingerprint", lo).bitwiseAND((1 << (hi - lo)) - 1).alias("bits"),
-            )
-            for i, (lo, hi) in enumerate(zip(edges, edges[1:]))
-        ]
-    )
-    placed = prints.select("fingerprint", F.explode(ranges).alias("r")).select("fingerprint", "r.range", "r.bits")
-    # Some tens of thousands of rows at any input size: one for each value of a bit range.
-    sizes = placed.groupBy("range", "bits").agg(F.ceil(F.count(F.lit(1)) / BUCKET).alias("buckets"))
-    crowded = sizes.filter("buckets > 1")
-    bucket = F.pmod(F.xxhash64("fingerprint"), F.coalesce("buckets", F.lit(1)))
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("buckets", F.lit(1)) - 1))
+    edges = [64 * i // (radius + 2) for i in range(radius + 3)]
+    ranges = [
+        F.shiftrightunsigned("fingerprint", lo).bitwiseAND(F.lit((1 << (hi - lo)) - 1)) for lo, hi in zip(edges, edges[1:])
+    ]
+    # Different ranges with equal hashes only cost comparisons.
+    keys = [F.xxhash64(F.lit(i), F.lit(j), ranges[i], ranges[j]) for i, j in combinations(range(radius + 2), 2)]
+    placed = prints.select("fingerprint", F.explode(F.array(*keys)).alias("shared"))
+    sizes = placed.groupBy("shared").agg(F.ceil(F.count(F.lit(1)) / BUCKET).alias("buckets"))
+    # Stored, so that Spark knows its size; it is nearly always empty.
+    crowded = stored(sizes.filter("buckets > 1"), "crowded_ranges")
+    last = F.coalesce("buckets", F.lit(1)) - 1
     tasks = (
-        placed.join(F.broadcast(crowded), ["range", "bits"], "left")
-        .withColumn("bucket", bucket)
-        .withColumn("other", other)
+        placed.join(crowded, "shared", "left")
+        .withColumn("bucket", F.pmod(F.xxhash64("fingerprint"), last + 1))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
         .select(
+            # Each two buckets of a crowded group are a group of their own.
+            F.when(last == 0, F.col("shared"))
+            .otherwise(F.xxhash64("shared", F.least("bucket", "other"), F.greatest("bucket", "other")))
+            .alias("group"),
             "fingerprint",
-            "range",
-            "bits",
-            (F.col("bits") / SHARE).cast("bigint").alias("share"),
-            F.least("bucket", "other").alias("low"),
-            F.greatest("bucket", "other").alias("high"),
             (F.col("bucket") <= F.col("other")).alias("left"),
         )
     )
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("bits", kind="stable")
-        prints, left, bits = rows["fingerprint"].to_numpy().view(np.uint64), rows["left"].to_numpy(), rows["bits"].to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(bits)) + 1), len(bits)]
-        found = [tile_links(prints[a:b], left[a:b], radius) for a, b in zip(cuts, cuts[1:]) if b - a > 1]
-        a, b = (np.concatenate([f[i] for f in found] or [np.array([], np.uint64)]) for i in (0, 1))
-        return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
-
-    return tasks.groupBy("range", "share", "low", "high").applyInPandas(compare, "a bigint, b bigint")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.array([], t) for t in (np.int64, np.uint64, bool)]
+        for batch in batches:
+            group, own, left = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            held = [np.concatenate(c) for c in zip(held, (group, own.view(np.uint64), left))]
+            # The last group may go on in the next batch.
+            whole = int(np.searchsorted(held[0], held[0][-1])) if len(held[0]) else 0
+            if whole >= TILE:
+                yield _links_in_groups(*(c[:whole] for c in held), radius)
+                held = [c[whole:] for c in held]
+        if len(held[0]):
+            yield _links_in_groups(*held, radius)
+
+    return tasks.repartition("group").sortWithinPartitions("group").mapInArrow(compare, "a bigint, b bigint")
 
 
 def _grouped(docs: DataFrame, words: int, radius: int) -> DataFrame:
