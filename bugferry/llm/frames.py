@@ -12,8 +12,9 @@ from bugferry import workspace
 
 def stored(df: DataFrame, job: str, **options: int) -> DataFrame:
     """``df`` written once as a table in the shared folder and read back, so that later steps
-    neither repeat its work nor depend on the executors that did it. ``options`` go to the writer."""
-    path = workspace.run_dir(df.sparkSession, job)
+    neither repeat its work nor depend on the executors that did it. ``options`` go to the writer. The table stays, unless
+    ``workspace.scratch_removed`` is in use."""
+    path = workspace.scratch_dir(df.sparkSession, job)
     df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
