@@ -114,7 +114,7 @@ def dependency_closure(xml: DataFrame) -> DataFrame:
     """
     spark = xml.sparkSession
     edges = workspace.cut_lineage(spark, depends_edges(xml))
-    path, depth = workspace.run_dir(spark, "dependency_closure"), 1
+    path, depth = workspace.scratch_dir(spark, "dependency_closure"), 1
     edges.write.parquet(f"{path}/depth=1")
     while True:
         pairs = spark.read.schema("bug bigint, dep bigint")

@@ -199,7 +199,7 @@ def _recut_export(spark: SparkSession, paths: list[str] | str) -> str:
         yield from batches
         yield pa.RecordBatch.from_pydict({"value": ["</bugzilla>"]})
 
-    folder = workspace.run_dir(spark, "xml_records")
+    folder = workspace.scratch_dir(spark, "xml_records")
     placed.select(record.alias("value")).mapInArrow(documents, "value string").write.text(folder)
     return folder
 

@@ -31,6 +31,20 @@ def test_order_of_batches_does_not_matter(spark):
     assert got == {1: ("closed", 2, "body"), 2: ("open", 2, "")}
 
 
+def test_folded_batches_are_still_known(spark):
+    day = [dt.datetime(2020, 1, d) for d in (1, 2, 3)]
+    # Invented saved pages of one issue, a day apart.
+    pages = [spark.createDataFrame([(1, 10, "a", None, state, day[0], at, 0, 1)], SCHEMA) for state, at in zip("xyz", day)]
+    first, second, third = (workspace.run_dir(spark, "test_store") for _ in range(3))
+    issue_store.merge_batch(pages[0], first, "a")
+    issue_store.compact(spark, first, second)
+    issue_store.merge_batch(pages[1], second, "b")
+    issue_store.compact(spark, second, third)
+    for name, page in zip("abcc", [*pages, pages[2]]):
+        issue_store.merge_batch(page, third, name)
+    assert [(r.state, r.pages) for r in issue_store.read_store(spark, third).collect()] == [("z", 3)]
+
+
 def test_merged_pages_equal_the_snapshot(spark, sf001):
     issues = Tables(spark, sf001).issues
     store = workspace.run_dir(spark, "test_store_full")
