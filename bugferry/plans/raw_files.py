@@ -83,9 +83,11 @@ def migrate_export_files(
     numbers = xe.saved_issue_numbers(spark, xml, os.path.join(out, "numbers")).select(*KEY, "number")
     leftovers = write_table(xe.unconverted_fields_report(xml), os.path.join(out, "leftovers"))
     names = leftovers.groupBy(*KEY).agg(F.sort_array(F.collect_set("field")).alias("leftovers"))
-    planned = numbers.join(names, KEY, "left").withColumn(
+    # Both tables have a row for each record. They compress so well that Spark might take them for small ones
+    # and collect them to broadcast them.
+    planned = numbers.join(names.hint("merge"), KEY, "left").withColumn(
         "leftovers", F.coalesce("leftovers", F.array().cast("array<string>"))
     )
-    return xm.converted(xml, components, planned, ["leftovers"], options.login_map).select(
+    return xm.converted(xml, components, planned.hint("merge"), ["leftovers"], options.login_map).select(
         "number", "source_id", "title", "body", "state", "labels", "leftovers"
     )
