@@ -5,7 +5,8 @@ written as the batch's own partition, ``issues/batch_id=<id>``. Writing a batch
 own partition, so merging it again, or retrying a failed merge, changes nothing. Reading resolves
 each id across the batches: the row with the greatest (fetched_at, page, pos) wins whatever order
 batches came in, and row counts add up. ``compact`` folds all batches into one when there are many,
-and lists them in ``folded_batches``, so that a repeat of one of them is still known.
+and lists them in ``_folded_batches``, so that a repeat of one of them is still known; readers of the
+whole folder skip that list.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from bugferry import workspace
 
 ORDER = ["fetched_at", "page", "pos"]
 ROW_COLUMNS = ["id", "number", "title", "body", "state", "created_at", *ORDER]
+FOLDED = "_folded_batches"
 #: Rows of folded batches have no batch_id.
 STORE_SCHEMA = (
     "id bigint, number bigint, title string, body string, state string, created_at timestamp, "
@@ -38,7 +40,7 @@ def _rows(spark: SparkSession, store_path: str) -> DataFrame:
 
 def _folded(spark: SparkSession, store_path: str) -> DataFrame:
     """The ids of the batches that were folded into one."""
-    path = os.path.join(store_path, "folded_batches")
+    path = os.path.join(store_path, FOLDED)
     if not workspace.exists(spark, path):
         return spark.createDataFrame([], "batch_id string")
     return spark.read.schema("batch_id string").parquet(path)
@@ -67,6 +69,6 @@ def compact(spark: SparkSession, store_path: str, into: str) -> None:
     """Fold every merged batch into a new store at ``into``, with one row per issue id."""
     rows = _rows(spark, store_path)
     merged = rows.select("batch_id").filter("batch_id IS NOT NULL").union(_folded(spark, store_path)).distinct()
-    merged.write.mode("errorifexists").parquet(os.path.join(into, "folded_batches"))
+    merged.write.mode("errorifexists").parquet(os.path.join(into, FOLDED))
     folded = _latest(rows, F.sum("pages")).withColumn("batch_id", F.lit(None).cast("string"))
     folded.write.mode("errorifexists").partitionBy("batch_id").parquet(os.path.join(into, "issues"))
