@@ -55,6 +55,47 @@ def _bug_level(inp: TrackerInput, options: Options) -> DataFrame:
     return b.join(dupe_ids(inp.duplicates), F.col("bug_id") == F.col("_dupe"), "left")
 
 
+def _kept_comments(inp: TrackerInput, options: Options) -> DataFrame:
+    return inp.longdescs.filter(
+        (F.col("bug_id") >= F.lit(options.min_bug_id)) & published(F.col("isprivate"), options)
+    )
+
+
+def _bad_authors(kept: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The bugs with a comment whose author is missing."""
+    users = profiles.select(F.col("userid").alias("_uid")).distinct()
+    return (
+        kept.join(users, F.col("who") == F.col("_uid"), "left_anti")
+        .select(F.col("bug_id").alias("_bad"))
+        .distinct()
+    )
+
+
+def _reasons(*more: Column) -> Column:
+    """Why a bug is rejected; empty if it is not."""
+    return F.filter(
+        F.array(
+            F.when(F.col("creation_ts").isNull(), F.lit("no_creation_ts")),
+            F.when(F.col("_r").isNull(), F.lit("reporter_not_found")),
+            F.when(F.col("assigned_to").isNotNull() & F.col("_a").isNull(), F.lit("assignee_not_found")),
+            F.when(F.col("_cid").isNull(), F.lit("component_not_found")),
+            F.when(F.col("_bad").isNotNull(), F.lit("comment_author_not_found")),
+            *more,
+        ),
+        lambda x: x.isNotNull(),
+    )
+
+
+def _issue(options: Options) -> Column:
+    return F.struct(
+        F.col("short_desc").alias("title"),
+        issue_body(options).alias("body"),
+        time.iso_with_zone(F.col("creation_ts"), options.source_tz).alias("created_at"),
+        closed_flag(F.col("bug_status")).alias("closed"),
+        label_array().alias("labels"),
+    )
+
+
 def plan_outcomes(inp: TrackerInput, options: Options = DEFAULT) -> DataFrame:
     """One row per selected bug: its import document, or the reasons it is rejected.
 
@@ -63,15 +104,8 @@ def plan_outcomes(inp: TrackerInput, options: Options = DEFAULT) -> DataFrame:
     """
     bugs = _bug_level(inp, options)
 
-    kept = inp.longdescs.filter(
-        (F.col("bug_id") >= F.lit(options.min_bug_id)) & published(F.col("isprivate"), options)
-    )
-    users = inp.profiles.select(F.col("userid").alias("_uid")).distinct()
-    bad_authors = (
-        kept.join(users, F.col("who") == F.col("_uid"), "left_anti")
-        .select(F.col("bug_id").alias("_bad"))
-        .distinct()
-    )
+    kept = _kept_comments(inp, options)
+    bad_authors = _bad_authors(kept, inp.profiles)
 
     comments = rendered_comments(inp.longdescs, inp.attachments, inp.profiles, options)
     # Every document holds all its comment texts, so a bug whose texts alone pass the limit
@@ -92,30 +126,13 @@ def plan_outcomes(inp: TrackerInput, options: Options = DEFAULT) -> DataFrame:
         .join(F.broadcast(too_big), F.col("bug_id") == F.col("_big"), "left")
         .join(gathered, F.col("bug_id") == F.col("_cbug"), "left")
     )
-    reasons = F.filter(
-        F.array(
-            F.when(F.col("creation_ts").isNull(), F.lit("no_creation_ts")),
-            F.when(F.col("_r").isNull(), F.lit("reporter_not_found")),
-            F.when(F.col("assigned_to").isNotNull() & F.col("_a").isNull(), F.lit("assignee_not_found")),
-            F.when(F.col("_cid").isNull(), F.lit("component_not_found")),
-            F.when(F.col("_bad").isNotNull(), F.lit("comment_author_not_found")),
-            F.when(F.col("_big").isNotNull(), F.lit("document_too_large")),
-        ),
-        lambda x: x.isNotNull(),
-    )
-    issue = F.struct(
-        F.col("short_desc").alias("title"),
-        issue_body(options).alias("body"),
-        time.iso_with_zone(F.col("creation_ts"), options.source_tz).alias("created_at"),
-        closed_flag(F.col("bug_status")).alias("closed"),
-        label_array().alias("labels"),
-    )
+    reasons = _reasons(F.when(F.col("_big").isNotNull(), F.lit("document_too_large")))
     comment_list = F.transform(
         F.coalesce(F.col("_cs"), F.array()),
         lambda c: F.struct(c["body"].alias("body")),
     )
     staged = j.select(
-        "bug_id", reasons.alias("_reasons"), issue.alias("issue"), comment_list.alias("comments")
+        "bug_id", reasons.alias("_reasons"), _issue(options).alias("issue"), comment_list.alias("comments")
     )
     document = F.to_json(F.struct("issue", "comments"), {"ignoreNullFields": "false"})
     limit = F.lit(options.max_document_bytes)
@@ -185,6 +202,58 @@ def write_outcomes(inp: TrackerInput, path: str, options: Options = DEFAULT) ->
     return inp.bugs.sparkSession.read.parquet(path)
 
 
+def write_documents(inp: TrackerInput, out_dir: str, options: Options = DEFAULT) -> DataFrame:
+    """Write the import documents to ``out_dir``/payloads, as JSON Lines in ascending bug_id order, and
+    return their bug_ids.
+
+    A bug's comments stay rows of their own until they are written, so that no task holds a whole
+    document, however many comments it has.
+    """
+    asis = {"ignoreNullFields": "false"}
+    spark = inp.bugs.sparkSession
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(out_dir, name)
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    comment = F.to_json(F.struct("body"), asis)
+    comments = kept(
+        rendered_comments(inp.longdescs, inp.attachments, inp.profiles, options).withColumn("bytes", F.octet_length(comment)),
+        "comments",
+    )
+    sizes = comments.groupBy(F.col("bug_id").alias("_cbug")).agg(F.sum(F.col("bytes") + 1).alias("_bytes"))
+    bad_authors = _bad_authors(_kept_comments(inp, options), inp.profiles)
+    start = F.concat(F.lit('{"issue":'), F.to_json(_issue(options), asis), F.lit(',"comments":['))
+    # The last comment has no comma after it.
+    size = F.octet_length("start") + F.coalesce(F.col("_bytes") - 1, F.lit(0)) + 2
+    issues = kept(
+        _bug_level(inp, options)
+        .join(bad_authors, F.col("bug_id") == F.col("_bad"), "left")
+        .filter(F.size(_reasons()) == 0)
+        .select("bug_id", start.alias("start"))
+        .join(sizes, F.col("bug_id") == F.col("_cbug"), "left")
+        .filter(size <= F.lit(options.max_document_bytes))
+        # Tells documents apart whose bug_id is the same.
+        .select("bug_id", F.monotonically_increasing_id().alias("copy"), "start"),
+        "issues",
+    )
+    # Both tables grow with the bugs, but their files may look small enough to broadcast.
+    own = comments.join(issues.select("bug_id", "copy").hint("merge"), "bug_id")
+    pieces = (
+        own.select("bug_id", "copy", F.lit(1).alias("place"), "bug_when", "comment_id", "body")
+        .unionByName(issues.select("bug_id", "copy", F.lit(0).alias("place"), F.col("start").alias("body")), True)
+        .unionByName(issues.select("bug_id", "copy", F.lit(2).alias("place"), F.lit("]}\n").alias("body")), True)
+        .withColumn("item", F.col("place") == 1)
+    )
+    text = F.when(F.col("item"), comment).otherwise(F.col("body"))
+    jsonlines.write_pieces(
+        pieces, ["bug_id", "copy"], ["place", "bug_when", "comment_id", "body"], text,
+        os.path.join(out_dir, "payloads"), os.path.join(out_dir, "payload_files"),
+    )
+    return issues.select("bug_id")
+
+
 def run_table_migration(
     spark: SparkSession, inp: TrackerInput, out_dir: str, options: Options = DEFAULT
 ) -> DataFrame:

@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Iterator
+from itertools import chain
+
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bugferry.sinks.attachment_files import file_uri
 
 
 def write_ordered(df: DataFrame, order_col: str, text_col: str, path: str, rows_per_file: int = 200_000) -> None:
@@ -20,3 +29,49 @@ def write_ordered(df: DataFrame, order_col: str, text_col: str, path: str, rows_
         .mode("errorifexists")
         .text(path)
     )
+
+
+def _line_writer(folder: str):
+    # Built as a closure so executors receive it by value, without importing this package.
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
+
+        batches = (b for b in batches if b.num_rows)
+        first = next(batches, None)
+        if first is None:
+            return
+        files, root = fs.FileSystem.from_uri(folder)
+        files.create_dir(root, recursive=True)
+        part, lines, size, after_item = f"{root}/.{uuid.uuid4().hex}.tmp", 0, 0, False
+        with files.open_output_stream(part) as out:
+            for batch in chain([first], batches):
+                texts = []
+                for text, item in zip(batch.column("text").to_pylist(), batch.column("item").to_pylist()):
+                    texts.append("," + text if item and after_item else text)
+                    after_item = item
+                data = "".join(texts).encode()
+                out.write(data)
+                lines, size = lines + data.count(b"\n"), size + len(data)
+        name = f"{root}/part-{TaskContext.get().partitionId():05d}.json"
+        files.move(part, name)
+        yield pa.RecordBatch.from_pydict({"path": [name], "lines": [lines], "bytes": [size]})
+
+    return write
+
+
+def write_pieces(pieces: DataFrame, line: list[str], order: list[str], text: Column, path: str, manifest: str) -> DataFrame:
+    """Write lines whose text is spread over many rows, without ever holding a whole line.
+
+    The rows of a line agree in the columns ``line``, which also give the order of lines; ``order`` is
+    the order of rows in a line. ``text`` is written as it is, so a line's last row must end it, but a comma
+    comes between neighbours that are both an ``item``. Files are named in the order of their lines; the
+    table ``manifest``, which is returned, lists them.
+    """
+    spark = pieces.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sorted_rows = pieces.repartitionByRange(n, *line).sortWithinPartitions(*line, *order)
+    written = sorted_rows.select(text.alias("text"), "item").mapInArrow(
+        _line_writer(file_uri(path)), "path string, lines bigint, bytes bigint"
+    )
+    written.write.mode("errorifexists").parquet(manifest)
+    return spark.read.parquet(manifest)

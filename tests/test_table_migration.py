@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bugferry import jobs, workspace
 from bugferry.operators import comments, render
+from bugferry.options import Options
 from bugferry.plans import table_migration as tm
 from bugferry.sources.tables import Tables
 
@@ -52,6 +53,23 @@ def test_payload_files_give_documents_in_bug_order(spark, sf001):
     assert lines == expected
 
 
+def test_documents_are_written_without_gathering_their_comments(spark, sf001):
+    """They equal the gathered documents, also where bugs repeat and where a size limit splits them."""
+    inp = tm.TrackerInput.from_tables(Tables(spark, sf001))
+    inp.bugs = inp.bugs.filter("bug_id < 200").unionByName(inp.bugs.filter("bug_id = 4"))
+    lengths = tm.plan_outcomes(inp).filter("document IS NOT NULL").selectExpr("octet_length(document) AS n").orderBy("n")
+    middle = lengths.collect()[40].n
+    for options in (Options(), Options(max_document_bytes=middle), Options(max_document_bytes=middle - 1)):
+        out = workspace.run_dir(spark, "test_written")
+        bugs = [r.bug_id for r in tm.write_documents(inp, out, options).orderBy("bug_id").collect()]
+        lines = []
+        for path in sorted(glob.glob(os.path.join(out, "payloads", "part-*"))):
+            with open(path, encoding="utf-8", newline="\n") as fh:
+                lines += [line.rstrip("\n") for line in fh]
+        want = tm.plan_table_migration(inp, options).documents.select("bug_id", "document").orderBy("bug_id").collect()
+        assert (bugs, lines) == ([r.bug_id for r in want], [r.document for r in want])
+
+
 def test_attachment_files_hold_the_blob_bytes(spark, sf001):
     t = Tables(spark, sf001)
     out = workspace.run_dir(spark, "test_files")
