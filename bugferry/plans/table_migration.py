@@ -202,14 +202,18 @@ def write_outcomes(inp: TrackerInput, path: str, options: Options = DEFAULT) ->
     return inp.bugs.sparkSession.read.parquet(path)
 
 
-def write_documents(inp: TrackerInput, out_dir: str, options: Options = DEFAULT) -> DataFrame:
-    """Write the import documents to ``out_dir``/payloads, as JSON Lines in ascending bug_id order, and
-    return their bug_ids.
+def _json(value: Column | str) -> Column:
+    """An issue, or a comment given by the column of its body, as JSON text."""
+    return F.to_json(F.struct(value) if isinstance(value, str) else value, {"ignoreNullFields": "false"})
 
-    A bug's comments stay rows of their own until they are written, so that no task holds a whole
-    document, however many comments it has.
+
+def _write_parts(inp: TrackerInput, out_dir: str, options: Options) -> tuple[DataFrame, DataFrame]:
+    """Keep what import documents are made of as tables, one for bugs and one for comments.
+
+    ``issues``: bug_id, copy (tells bugs apart whose bug_id is the same), start (the document up to its
+    comments, null if rejected), reasons (as in ``plan_outcomes``). ``comments``: as ``rendered_comments``, with
+    the bytes of their JSON text.
     """
-    asis = {"ignoreNullFields": "false"}
     spark = inp.bugs.sparkSession
 
     def kept(df: DataFrame, name: str) -> DataFrame:
@@ -217,27 +221,31 @@ def write_documents(inp: TrackerInput, out_dir: str, options: Options = DEFAULT)
         df.write.mode("errorifexists").parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
-    comment = F.to_json(F.struct("body"), asis)
-    comments = kept(
-        rendered_comments(inp.longdescs, inp.attachments, inp.profiles, options).withColumn("bytes", F.octet_length(comment)),
-        "comments",
-    )
+    rendered = rendered_comments(inp.longdescs, inp.attachments, inp.profiles, options)
+    comments = kept(rendered.withColumn("bytes", F.octet_length(_json("body"))), "comments")
     sizes = comments.groupBy(F.col("bug_id").alias("_cbug")).agg(F.sum(F.col("bytes") + 1).alias("_bytes"))
-    bad_authors = _bad_authors(_kept_comments(inp, options), inp.profiles)
-    start = F.concat(F.lit('{"issue":'), F.to_json(_issue(options), asis), F.lit(',"comments":['))
+    of_bugs = _kept_comments(inp, options)
+    texts = of_bugs.groupBy(F.col("bug_id").alias("_tbug")).agg(F.sum(F.octet_length("thetext")).alias("_texts"))
+    start = F.concat(F.lit('{"issue":'), _json(_issue(options)), F.lit(',"comments":['))
     # The last comment has no comma after it.
     size = F.octet_length("start") + F.coalesce(F.col("_bytes") - 1, F.lit(0)) + 2
-    issues = kept(
+    limit = F.lit(options.max_document_bytes)
+    sound = F.size("reasons") == 0
+    too_large = F.coalesce(F.col("_texts") > limit, F.lit(False)) | (sound & (size > limit))
+    bugs = (
         _bug_level(inp, options)
-        .join(bad_authors, F.col("bug_id") == F.col("_bad"), "left")
-        .filter(F.size(_reasons()) == 0)
-        .select("bug_id", start.alias("start"))
+        .join(_bad_authors(of_bugs, inp.profiles), F.col("bug_id") == F.col("_bad"), "left")
+        .select("bug_id", F.monotonically_increasing_id().alias("copy"), start.alias("start"), _reasons().alias("reasons"))
         .join(sizes, F.col("bug_id") == F.col("_cbug"), "left")
-        .filter(size <= F.lit(options.max_document_bytes))
-        # Tells documents apart whose bug_id is the same.
-        .select("bug_id", F.monotonically_increasing_id().alias("copy"), "start"),
-        "issues",
+        .join(texts, F.col("bug_id") == F.col("_tbug"), "left")
+        .withColumn("reasons", F.when(too_large, F.array_append("reasons", F.lit("document_too_large"))).otherwise(F.col("reasons")))
     )
+    issues = kept(bugs.select("bug_id", "copy", F.when(sound, F.col("start")).alias("start"), "reasons"), "issues")
+    return issues, comments
+
+
+def _write_lines(issues: DataFrame, comments: DataFrame, out_dir: str) -> DataFrame:
+    """Write the documents of ``issues`` to ``out_dir``/payloads and return where each one lies."""
     # Both tables grow with the bugs, but their files may look small enough to broadcast.
     own = comments.join(issues.select("bug_id", "copy").hint("merge"), "bug_id")
     pieces = (
@@ -246,12 +254,27 @@ def write_documents(inp: TrackerInput, out_dir: str, options: Options = DEFAULT)
         .unionByName(issues.select("bug_id", "copy", F.lit(2).alias("place"), F.lit("]}\n").alias("body")), True)
         .withColumn("item", F.col("place") == 1)
     )
-    text = F.when(F.col("item"), comment).otherwise(F.col("body"))
-    jsonlines.write_pieces(
-        pieces, ["bug_id", "copy"], ["place", "bug_when", "comment_id", "body"], text,
-        os.path.join(out_dir, "payloads"), os.path.join(out_dir, "payload_files"),
+    return jsonlines.write_pieces(
+        pieces, ["bug_id", "copy"], ["place", "bug_when", "comment_id", "body"],
+        F.when(F.col("item"), _json("body")).otherwise(F.col("body")),
+        os.path.join(out_dir, "payloads"), os.path.join(out_dir, "payload_lines"),
     )
-    return issues.select("bug_id")
+
+
+def _accepted(issues: DataFrame) -> DataFrame:
+    return issues.filter(F.size("reasons") == 0)
+
+
+def write_documents(inp: TrackerInput, out_dir: str, options: Options = DEFAULT) -> DataFrame:
+    """Write the import documents to ``out_dir``/payloads, as JSON Lines in ascending bug_id order, and
+    return their bug_ids.
+
+    A bug's comments stay rows of their own until they are written, so that no task holds a whole
+    document, however many comments it has.
+    """
+    issues, comments = _write_parts(inp, out_dir, options)
+    _write_lines(_accepted(issues), comments, out_dir)
+    return _accepted(issues).select("bug_id")
 
 
 def run_table_migration(
@@ -259,18 +282,17 @@ def run_table_migration(
 ) -> DataFrame:
     """Run a table migration into ``out_dir`` and return its documents (bug_id, document).
 
-    Writes ``outcomes/`` (bug_id, document, reasons: one pass over the inputs), then from it
-    ``payloads/`` (JSON Lines in ascending bug_id order), ``rejects/`` (bug_id, reason),
-    ``attachments/`` (one file for each attachment link of a document whose attachment has
-    exactly one stored blob, whichever bug it belongs to) and
-    ``attachment_manifest/``.
+    Writes ``payloads/`` (JSON Lines in ascending bug_id order, from which the returned documents are
+    read), ``rejects/`` (bug_id, reason), ``attachments/`` (one file for each attachment link of a
+    document whose attachment has exactly one stored blob, whichever bug it belongs to) and
+    ``attachment_manifest/``. The tables ``issues/``, ``comments/`` and ``payload_lines/`` hold the parts
+    of the documents and their places in the files.
     """
-    outcomes = write_outcomes(inp, os.path.join(out_dir, "outcomes"), options)
-    parts = split_outcomes(outcomes)
-    docs = parts.documents.select("bug_id", "document")
-    jsonlines.write_ordered(docs, "bug_id", "document", os.path.join(out_dir, "payloads"))
-    parts.rejects.write.mode("errorifexists").parquet(os.path.join(out_dir, "rejects"))
-    accepted = docs.select(F.col("bug_id").alias("_d"))
+    issues, comments = _write_parts(inp, out_dir, options)
+    lines = _write_lines(_accepted(issues), comments, out_dir)
+    rejects = issues.select("bug_id", F.explode("reasons").alias("reason"))
+    rejects.write.mode("errorifexists").parquet(os.path.join(out_dir, "rejects"))
+    accepted = _accepted(issues).select(F.col("bug_id").alias("_d"))
     attachment_files.write_attachment_files(
         spark,
         inp.longdescs.join(accepted, F.col("bug_id") == F.col("_d"), "left_semi"),
@@ -282,7 +304,7 @@ def run_table_migration(
         options,
         same_bug=False,
     )
-    return docs
+    return jsonlines.read_lines(lines, os.path.join(out_dir, "payloads"), "bug_id", "document")
 
 
 def build_import_payloads(inp: TrackerInput, options: Options = DEFAULT) -> DataFrame:

@@ -1,8 +1,10 @@
 """Table migration: documents agree with their parts, files round-trip, nothing is lost."""
 
+import datetime as dt
 import glob
 import json
 import os
+from dataclasses import fields
 
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from bugferry import jobs, workspace
 from bugferry.operators import comments, render
 from bugferry.options import Options
 from bugferry.plans import table_migration as tm
+from bugferry.sinks import jsonlines
+from bugferry.sources.schemas import DECLARED
 from bugferry.sources.tables import Tables
 
 
@@ -70,6 +74,30 @@ def test_documents_are_written_without_gathering_their_comments(spark, sf001):
         assert (bugs, lines) == ([r.bug_id for r in want], [r.document for r in want])
 
 
+def test_no_stored_row_holds_a_whole_document(spark, monkeypatch):
+    """Many comments of one bug stay apart until they are returned. All rows are made up."""
+    monkeypatch.setattr(jsonlines, "LONG_LINE", 10_000, raising=False)
+    at = dt.datetime(2020, 1, 1)
+    bug = {"component_id": 1, "reporter": 1, "creation_ts": at, "short_desc": "é"}
+    comments = [{"comment_id": i, "bug_id": 3 if i else 4, "who": 1, "bug_when": at, "thetext": f"é\n{i}" * 20} for i in range(300)]
+    tables = {
+        "bugs": [{**bug, "bug_id": 2}, {**bug, "bug_id": 3}, {**bug, "bug_id": 4}, {**bug, "bug_id": 5, "reporter": 9}],
+        "longdescs": comments,
+        "profiles": [{"userid": 1, "login_name": "a@e.invalid", "realname": "A"}],
+        "components": [{"id": 1, "name": "c"}],
+    }
+    names = [f.name for f in fields(tm.TrackerInput)]
+    inp = tm.TrackerInput(*[spark.createDataFrame(tables.get(n, []), DECLARED[n]) for n in names])
+    out = workspace.run_dir(spark, "test_many_comments")
+    got = {r.bug_id: json.loads(r.document) for r in tm.run_table_migration(spark, inp, out).collect()}
+    texts = {b: [c["body"].split("\n\n", 1)[1].strip() for c in d["comments"]] for b, d in got.items()}
+    assert texts == {2: [], 3: [c["thetext"] for c in comments[1:]], 4: [comments[0]["thetext"]]}
+    assert [tuple(r) for r in spark.read.parquet(os.path.join(out, "rejects")).collect()] == [(5, "reporter_not_found")]
+    stored = [t for t in os.listdir(out) if glob.glob(os.path.join(out, t, "*.parquet"))]
+    rows = [len(str(r)) for t in stored for r in spark.read.parquet(os.path.join(out, t)).collect()]
+    assert len(rows) > 300 and max(rows) < 2_000
+
+
 def test_attachment_files_hold_the_blob_bytes(spark, sf001):
     t = Tables(spark, sf001)
     out = workspace.run_dir(spark, "test_files")
