@@ -74,28 +74,43 @@ def test_documents_are_written_without_gathering_their_comments(spark, sf001):
         assert (bugs, lines) == ([r.bug_id for r in want], [r.document for r in want])
 
 
-def test_no_stored_row_holds_a_whole_document(spark, monkeypatch):
-    """Many comments of one bug stay apart until they are returned. All rows are made up."""
-    monkeypatch.setattr(jsonlines, "LONG_LINE", 10_000, raising=False)
+def _many_comments(spark):
+    """Made-up tables: bug 3 has 299 comments, bug 4 one, and the reporter of bug 5 is missing."""
     at = dt.datetime(2020, 1, 1)
     bug = {"component_id": 1, "reporter": 1, "creation_ts": at, "short_desc": "é"}
-    comments = [{"comment_id": i, "bug_id": 3 if i else 4, "who": 1, "bug_when": at, "thetext": f"é\n{i}" * 20} for i in range(300)]
     tables = {
         "bugs": [{**bug, "bug_id": 2}, {**bug, "bug_id": 3}, {**bug, "bug_id": 4}, {**bug, "bug_id": 5, "reporter": 9}],
-        "longdescs": comments,
+        "longdescs": [
+            {"comment_id": i, "bug_id": 3 if i else 4, "who": 1, "bug_when": at, "thetext": f"é\n{i}" * 20} for i in range(300)
+        ],
         "profiles": [{"userid": 1, "login_name": "a@e.invalid", "realname": "A"}],
         "components": [{"id": 1, "name": "c"}],
     }
-    names = [f.name for f in fields(tm.TrackerInput)]
-    inp = tm.TrackerInput(*[spark.createDataFrame(tables.get(n, []), DECLARED[n]) for n in names])
+    return tm.TrackerInput(*[spark.createDataFrame(tables.get(f.name, []), DECLARED[f.name]) for f in fields(tm.TrackerInput)])
+
+
+def _check_run(spark, inp, bugs):
+    """Documents have all comments in order, yet no row of a stored table holds a whole long one."""
     out = workspace.run_dir(spark, "test_many_comments")
     got = {r.bug_id: json.loads(r.document) for r in tm.run_table_migration(spark, inp, out).collect()}
     texts = {b: [c["body"].split("\n\n", 1)[1].strip() for c in d["comments"]] for b, d in got.items()}
-    assert texts == {2: [], 3: [c["thetext"] for c in comments[1:]], 4: [comments[0]["thetext"]]}
+    all_texts = {2: [], 3: [f"é\n{i}" * 20 for i in range(1, 300)], 4: ["é\n0" * 20]}
+    assert texts == {b: all_texts[b] for b in bugs}
     assert [tuple(r) for r in spark.read.parquet(os.path.join(out, "rejects")).collect()] == [(5, "reporter_not_found")]
     stored = [t for t in os.listdir(out) if glob.glob(os.path.join(out, t, "*.parquet"))]
     rows = [len(str(r)) for t in stored for r in spark.read.parquet(os.path.join(out, t)).collect()]
-    assert len(rows) > 300 and max(rows) < 2_000
+    assert rows and max(rows) < 2_000
+
+
+def test_no_stored_row_holds_a_whole_document(spark, monkeypatch):
+    monkeypatch.setattr(jsonlines, "LONG_LINE", 10_000, raising=False)
+    _check_run(spark, _many_comments(spark), [2, 3, 4])
+
+
+def test_a_resumed_run_stores_no_whole_document_either(spark):
+    body = "(Original Bugzilla Bug ID: [4](https://tracker.example.invalid/show_bug.cgi?id=4))\n"
+    issues = spark.createDataFrame([{"id": 1, "number": 1, "body": body, "page": 0, "pos": 0}], DECLARED["issues"])
+    _check_run(spark, tm.restrict_to_unimported(_many_comments(spark), issues), [2, 3])
 
 
 def test_attachment_files_hold_the_blob_bytes(spark, sf001):
