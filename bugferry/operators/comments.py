@@ -6,6 +6,8 @@ Blobs never enter these plans; only the file writer joins them, late.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,14 +108,16 @@ def comment_body(options: Options) -> Column:
     )
 
 
-def attach_and_render(with_author: DataFrame, attachments: DataFrame, options: Options = DEFAULT) -> DataFrame:
+def attach_and_render(
+    with_author: DataFrame, attachments: DataFrame, options: Options = DEFAULT, more: Sequence[Column] = ()
+) -> DataFrame:
     """Comments that already carry their ``author`` display, rendered with their attachment
-    block: comment_id, bug_id, bug_when, body."""
+    block: comment_id, bug_id, bug_when, body and the columns ``more``."""
     aid = F.when(F.col("type") == 5, text.trimmed_id(F.col("extra_data")))
     att = attachment_records(attachments).withColumnRenamed("isprivate", "att_private")
     # Most comments announce nothing (null _ref); they are spread by comment_id.
     j = rows.left_join_spread(with_author.withColumn("_ref", aid), att, "_ref", "_aid", F.col("comment_id"))
-    return j.select("comment_id", "bug_id", "bug_when", comment_body(options).alias("body"))
+    return j.select("comment_id", "bug_id", "bug_when", comment_body(options).alias("body"), *more)
 
 
 def author_displays(profiles: DataFrame) -> DataFrame:
@@ -125,9 +129,13 @@ def rendered_comments(
     attachments: DataFrame,
     profiles: DataFrame,
     options: Options = DEFAULT,
+    authorless: bool = False,
+    more: Sequence[Column] = (),
 ) -> DataFrame:
     """Published comments of selected bugs whose author is found, with their bodies.
 
+    With ``authorless``, comments whose author is missing stay too, without a body. ``more`` are further
+    columns, made from those of ``longdescs`` and ``_uid``, the author found.
     Keeps bug_when for ordering. comment_id is the comments' key (scan_comments checks it),
     so rows are not regrouped by it.
     """
@@ -135,8 +143,8 @@ def rendered_comments(
         (F.col("bug_id") >= F.lit(options.min_bug_id)) & published(F.col("isprivate"), options)
     )
     # A few shared accounts write many comments: adaptive execution splits their rows.
-    with_author = c.join(author_displays(profiles), F.col("who") == F.col("_uid"), "inner")
-    return attach_and_render(with_author, attachments, options)
+    with_author = c.join(author_displays(profiles), F.col("who") == F.col("_uid"), "left" if authorless else "inner")
+    return attach_and_render(with_author, attachments, options, more)
 
 
 def render_comments(

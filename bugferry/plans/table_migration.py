@@ -61,14 +61,9 @@ def _kept_comments(inp: TrackerInput, options: Options) -> DataFrame:
     )
 
 
-def _bad_authors(kept: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The bugs with a comment whose author is missing."""
-    users = profiles.select(F.col("userid").alias("_uid")).distinct()
-    return (
-        kept.join(users, F.col("who") == F.col("_uid"), "left_anti")
-        .select(F.col("bug_id").alias("_bad"))
-        .distinct()
-    )
+def _bad_authors(comments: DataFrame) -> DataFrame:
+    """The bugs with a comment whose author is missing, that is, whose ``_uid`` is null."""
+    return comments.filter(F.col("_uid").isNull()).select(F.col("bug_id").alias("_bad")).distinct()
 
 
 def _reasons(*more: Column) -> Column:
@@ -105,7 +100,8 @@ def plan_outcomes(inp: TrackerInput, options: Options = DEFAULT) -> DataFrame:
     bugs = _bug_level(inp, options)
 
     kept = _kept_comments(inp, options)
-    bad_authors = _bad_authors(kept, inp.profiles)
+    users = inp.profiles.select(F.col("userid").alias("_uid")).distinct()
+    bad_authors = _bad_authors(kept.join(users, F.col("who") == F.col("_uid"), "left"))
 
     comments = rendered_comments(inp.longdescs, inp.attachments, inp.profiles, options)
     # Every document holds all its comment texts, so a bug whose texts alone pass the limit
@@ -212,7 +208,8 @@ def _write_parts(inp: TrackerInput, out_dir: str, options: Options) -> tuple[Dat
 
     ``issues``: bug_id, copy (tells bugs apart whose bug_id is the same), start (the document up to its
     comments, null if rejected), reasons (as in ``plan_outcomes``). ``comments``: as ``rendered_comments``, with
-    the bytes of their JSON text.
+    the bytes of their JSON text and of their source text; those whose author is missing are there without a body.
+    The source comments are read once.
     """
     spark = inp.bugs.sparkSession
 
@@ -221,11 +218,14 @@ def _write_parts(inp: TrackerInput, out_dir: str, options: Options) -> tuple[Dat
         df.write.mode("errorifexists").parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
-    rendered = rendered_comments(inp.longdescs, inp.attachments, inp.profiles, options)
+    more = [F.col("_uid"), F.octet_length("thetext").alias("text_bytes")]
+    rendered = rendered_comments(
+        _kept_comments(inp, options), inp.attachments, inp.profiles, options, authorless=True, more=more
+    )
     comments = kept(rendered.withColumn("bytes", F.octet_length(_json("body"))), "comments")
-    sizes = comments.groupBy(F.col("bug_id").alias("_cbug")).agg(F.sum(F.col("bytes") + 1).alias("_bytes"))
-    of_bugs = _kept_comments(inp, options)
-    texts = of_bugs.groupBy(F.col("bug_id").alias("_tbug")).agg(F.sum(F.octet_length("thetext")).alias("_texts"))
+    sizes = comments.groupBy(F.col("bug_id").alias("_cbug")).agg(
+        F.sum(F.col("bytes") + 1).alias("_bytes"), F.sum("text_bytes").alias("_texts")
+    )
     start = F.concat(F.lit('{"issue":'), _json(_issue(options)), F.lit(',"comments":['))
     # The last comment has no comma after it.
     size = F.octet_length("start") + F.coalesce(F.col("_bytes") - 1, F.lit(0)) + 2
@@ -234,10 +234,9 @@ def _write_parts(inp: TrackerInput, out_dir: str, options: Options) -> tuple[Dat
     too_large = F.coalesce(F.col("_texts") > limit, F.lit(False)) | (sound & (size > limit))
     bugs = (
         _bug_level(inp, options)
-        .join(_bad_authors(of_bugs, inp.profiles), F.col("bug_id") == F.col("_bad"), "left")
+        .join(_bad_authors(comments), F.col("bug_id") == F.col("_bad"), "left")
         .select("bug_id", F.monotonically_increasing_id().alias("copy"), start.alias("start"), _reasons().alias("reasons"))
         .join(sizes, F.col("bug_id") == F.col("_cbug"), "left")
-        .join(texts, F.col("bug_id") == F.col("_tbug"), "left")
         .withColumn("reasons", F.when(too_large, F.array_append("reasons", F.lit("document_too_large"))).otherwise(F.col("reasons")))
     )
     issues = kept(bugs.select("bug_id", "copy", F.when(sound, F.col("start")).alias("start"), "reasons"), "issues")

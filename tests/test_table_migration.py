@@ -113,6 +113,35 @@ def test_a_resumed_run_stores_no_whole_document_either(spark):
     _check_run(spark, tm.restrict_to_unimported(_many_comments(spark), issues), [2, 3])
 
 
+def test_comment_texts_are_read_once(spark):
+    inp = _many_comments(spark)
+    read = spark.sparkContext.accumulator(0)
+
+    def text(value):
+        read.add(1)
+        return value
+
+    inp.longdescs = inp.longdescs.withColumn("thetext", F.udf(text, "string").asNondeterministic()("thetext"))
+    written = tm.write_documents(inp, workspace.run_dir(spark, "test_read_once"))
+    assert sorted(r.bug_id for r in written.collect()) == [2, 3, 4]
+    assert read.value == 300
+
+
+def test_missing_authors_and_long_texts_are_both_reported(spark):
+    """Also for bugs that repeat and comments without any author id; missing authors' texts count as well."""
+    inp = _many_comments(spark)
+    rows = [(900, 2, 9, "a" * 5000), (901, 2, None, None), (902, 4, None, "b"), (903, None, 9, "c" * 5000)]
+    added = spark.createDataFrame(rows, "comment_id bigint, bug_id bigint, who bigint, thetext string")
+    inp.longdescs = inp.longdescs.unionByName(added, allowMissingColumns=True)
+    inp.bugs = inp.bugs.unionByName(inp.bugs.filter("bug_id = 4"))
+    out, options = workspace.run_dir(spark, "test_rejects"), Options(max_document_bytes=4000)
+    assert tm.run_table_migration(spark, inp, out, options).count() == 0
+    got = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out, "rejects")).collect())
+    author, large = "comment_author_not_found", "document_too_large"
+    assert got == [(2, author), (2, large), (3, large), (4, author), (4, author), (5, "reporter_not_found")]
+    assert got == sorted(tuple(r) for r in tm.plan_table_migration(inp, options).rejects.collect())
+
+
 def test_attachment_files_hold_the_blob_bytes(spark, sf001):
     t = Tables(spark, sf001)
     out = workspace.run_dir(spark, "test_files")
