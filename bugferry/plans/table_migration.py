@@ -247,10 +247,10 @@ def _write_lines(issues: DataFrame, comments: DataFrame, out_dir: str) -> DataFr
     """Write the documents of ``issues`` to ``out_dir``/payloads and return where each one lies."""
     # Both tables grow with the bugs, but their files may look small enough to broadcast.
     own = comments.join(issues.select("bug_id", "copy").hint("merge"), "bug_id")
+    ends = [F.struct(F.lit(k).alias("place"), body.alias("body")) for k, body in ((0, F.col("start")), (2, F.lit("]}\n")))]
     pieces = (
         own.select("bug_id", "copy", F.lit(1).alias("place"), "bug_when", "comment_id", "body")
-        .unionByName(issues.select("bug_id", "copy", F.lit(0).alias("place"), F.col("start").alias("body")), True)
-        .unionByName(issues.select("bug_id", "copy", F.lit(2).alias("place"), F.lit("]}\n").alias("body")), True)
+        .unionByName(issues.select("bug_id", "copy", F.inline(F.array(*ends))), True)
         .withColumn("item", F.col("place") == 1)
     )
     return jsonlines.write_pieces(

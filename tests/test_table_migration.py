@@ -127,6 +127,19 @@ def test_comment_texts_are_read_once(spark):
     assert read.value == 300
 
 
+def test_both_ends_of_documents_come_from_one_scan(spark, monkeypatch):
+    """What is written reads the comments once, and the issues once for the join and once for their texts."""
+    write, scans = jsonlines.write_pieces, []
+
+    def counted(pieces, *more):
+        scans.append(pieces._jdf.queryExecution().analyzed().collectLeaves().size())
+        return write(pieces, *more)
+
+    monkeypatch.setattr(jsonlines, "write_pieces", counted)
+    tm.write_documents(_many_comments(spark), workspace.run_dir(spark, "test_scans"))
+    assert scans == [3]
+
+
 def test_missing_authors_and_long_texts_are_both_reported(spark):
     """Also for bugs that repeat and comments without any author id; missing authors' texts count as well."""
     inp = _many_comments(spark)
